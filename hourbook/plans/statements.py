@@ -31,7 +31,7 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """One self-contained SELECT over the input tables."""
     relations = ",\n".join(f"{used} AS (\n{_FILES[used].read_text()})" for used in _in_order_of_use(name))
-    text = f"WITH RECURSIVE {relations}\nSELECT * FROM {name}"
+    text = f"WITH {relations}\nSELECT * FROM {name}"
     return _CALL.sub(lambda call: _SHORTHANDS[call[1]].format(*call[2].split(", ")), text)
 
 
