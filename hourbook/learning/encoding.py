@@ -55,8 +55,8 @@ TERMS = FeatureSet(categories=(), bias=False)
 CATEGORIES = FeatureSet(text=None, bias=False)
 
 
-def input_cells(rows: DataFrame, keep: Sequence[str], features: FeatureSet = ALL_FEATURES) -> DataFrame:
-    """One row of `keep`, `feature`, `token` and `count` per row and input that it holds.
+def with_cells(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
+    """Add `cells`, the row's inputs as an array of `feature`, `token` and `count`. A null category has a null token.
 
     Terms are counted inside the row, as runs in its sorted tokens, so this needs no shuffle.
     """
@@ -64,15 +64,22 @@ def input_cells(rows: DataFrame, keep: Sequence[str], features: FeatureSet = ALL
     def cell(feature: str, token: str, count: str = "1") -> str:
         return f"named_struct('feature', '{feature}', 'token', {token}, 'count', {count})"
 
-    blocks = [f"array({cell(name, f'CAST({name} AS string)')})" for name in features.categories]
+    fixed = [cell(name, f"CAST({name} AS string)") for name in features.categories]
     if features.bias:
-        blocks.append(f"array({cell(BIAS, repr(''))})")
+        fixed.append(cell(BIAS, "''"))
+    cells = f"array({', '.join(fixed)})"
     if features.text:
         run_ends = "array_remove(transform(_tokens, (token, i) -> if(token <=> get(_tokens, i + 1), -1, i)), -1)"
         rows = rows.withColumn("_tokens", F.sort_array(tokenize(features.text))).withColumn("_ends", F.expr(run_ends))
         term = cell(TERM, "_tokens[last]", "last - coalesce(get(_ends, run - 1), -1)")
-        blocks.append(f"transform(_ends, (last, run) -> {term})")
-    return rows.select(*keep, F.expr(f"inline(concat({', '.join(blocks)}))")).where(F.col("token").isNotNull())
+        cells = f"concat({cells}, transform(_ends, (last, run) -> {term}))"
+    return rows.withColumn("cells", F.expr(cells)).drop("_tokens", "_ends")
+
+
+def input_cells(rows: DataFrame, keep: Sequence[str], features: FeatureSet = ALL_FEATURES) -> DataFrame:
+    """One row of `keep`, `feature`, `token` and `count` per row and input that it holds."""
+    # A plain `inline` would make Spark compute the array a second time, to filter out empty ones.
+    return with_cells(rows, features).select(*keep, F.inline_outer("cells")).where(F.col("token").isNotNull())
 
 
 def smooth_idf(doc_freq: Column, documents: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.learning.encoding import BIAS, TERM
@@ -36,9 +36,12 @@ def per_owner_classifiers(train: DataFrame, test: DataFrame, owner_models: Table
 def compare_feature_blocks(train: DataFrame, test: DataFrame) -> DataFrame:
     """Predict `test` with three models: from the text alone, from the categories alone, and from both."""
     variants = F.explode(F.lit(["text", "categories", "both"]))
-    block = F.when(F.col("feature") == TERM, "text").otherwise("categories")
-    use_cell = (F.col("feature") == BIAS) | F.col("variant").isin(block, "both")
-    models = TrainingData.of(train.withColumn("variant", variants), "variant", use_cell=use_cell).fit()
+
+    def in_variant(feature: Column) -> Column:
+        block = F.when(feature == TERM, "text").otherwise("categories")
+        return (feature == BIAS) | F.col("variant").isin(block, "both")
+
+    models = TrainingData.of(train.withColumn("variant", variants), "variant", use_feature=in_variant).fit()
     widths = models.weights.groupBy("variant").agg(F.count_if(F.col("feature") != BIAS).alias("input_count"))
     predicted = models.predict(test.withColumn("variant", variants), [*EXAMPLE_KEY, "label"])
     # One row per variant.

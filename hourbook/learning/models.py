@@ -82,7 +82,8 @@ class LinearModels:
         Terms are summed apart from the other inputs, so that they can be scaled to unit length in the
         same pass that finds this `text_length`.
         """
-        valued = matched.withColumns(
+        # Unknown inputs add nothing, but the bias cell keeps a row whose model does not exist.
+        valued = matched.where(F.col("weights").isNotNull() | (F.col("feature") == BIAS)).withColumns(
             {
                 "term_value": F.when(F.col("feature") == TERM, F.col("count") * F.col("idf")),
                 "other_value": F.when(F.col("feature") != TERM, 1.0),

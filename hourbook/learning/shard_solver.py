@@ -22,6 +22,7 @@ _STIFFNESS = 2.0
 
 _INPUT_ORDER = [("feature", "ascending"), ("token", "ascending")]
 
+POSTINGS_SCHEMA = "shard int, feature string, token string, rows array<int>, counts array<int>, label_nos array<int>"
 PROPOSAL_SCHEMA = (
     "shard int, feature string, token string, idf double, settled boolean,"
     " stiffness double, weights array<float>, duals array<float>"
@@ -45,13 +46,24 @@ class Step(NamedTuple):
     is_last: bool
 
 
+def invert_shard(examples: pa.Table, key: str) -> pa.Table:
+    """Turn a shard's examples with their `cells` into its inputs with the `rows` that hold each."""
+    examples = examples.sort_by("shuffled")
+    rows = pc.list_parent_indices(examples["cells"]).cast(pa.int32())
+    cells = pa.Table.from_struct_array(pc.list_flatten(examples["cells"])).append_column("row", rows)
+    for name in (key, "shard", "label_no"):
+        cells = cells.append_column(name, examples[name].take(rows))
+    by_input = cells.filter(cells["token"].is_valid()).group_by([key, "shard", "feature", "token"], use_threads=False)
+    listed = ("row", "count", "label_no")
+    return by_input.aggregate([(name, "list") for name in listed]).rename_columns({f"{name}_list": f"{name}s" for name in listed})
+
+
 class _Shard:
     """A shard's examples as a sparse matrix in row order, with the dual variable of each."""
 
     def __init__(self, inputs: pa.Table, step: Step):
-        postings = inputs["postings"].combine_chunks()
-        row, count, label_no = (field.to_numpy() for field in postings.flatten().flatten())
-        column = pc.list_parent_indices(postings).to_numpy()
+        row, count, label_no = (pc.list_flatten(inputs[name]).to_numpy() for name in ("rows", "counts", "label_nos"))
+        column = pc.list_parent_indices(inputs["rows"]).to_numpy()
         value = count * inputs["idf"].to_numpy()[column]
         in_text = inputs["is_term"].to_numpy()[column]
         value[in_text] /= np.sqrt(np.bincount(row, value**2 * in_text))[row[in_text]]
