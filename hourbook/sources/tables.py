@@ -48,6 +48,11 @@ class SourceTable:
     path: str
     schema: str
 
+    def exists(self) -> bool:
+        """Whether there is anything at the table's path."""
+        file_system, path = _file_system(self.spark, self.path)
+        return file_system.exists(path)
+
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self.spark.read.schema(self.schema).parquet(self.path)
