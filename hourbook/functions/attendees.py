@@ -20,7 +20,7 @@ def attendee_list(attendees: Column) -> Column:
 
 def nth_attendee(attendees: Column, position: int) -> Column:
     """The e-mail address at a zero-based position; empty if there is none."""
-    return F.coalesce(F.get(attendees, position)["email"], F.lit(""))
+    return F.coalesce(F.get(attendees["email"], position), F.lit(""))
 
 
 def own_response(attendees: Column) -> Column:
@@ -29,4 +29,4 @@ def own_response(attendees: Column) -> Column:
     An event without guests counts as accepted. A list that does not name the owner gives null.
     """
     position = F.array_position(attendees["is_self"], True).cast("int") - 1
-    return F.when(attendees.isNull(), ACCEPTED).otherwise(F.get(attendees, position)["response_status"])
+    return F.when(attendees.isNull(), ACCEPTED).otherwise(F.get(attendees["response_status"], position))

@@ -106,9 +106,9 @@ def offset_text(text: ColumnOrName) -> Column:
 
 
 def zoned_instant(wall_clock: ColumnOrName, zone: ColumnOrName) -> Column:
-    """The instant of a wall-clock time in a zone; null if Spark does not know the zone.
+    """The instant of a wall-clock time in a zone, which Spark must know.
 
     A skipped time moves forward by the length of the gap, and a repeated time takes the earlier instant.
     """
     fields = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
-    return F.try_make_timestamp_ltz(*(F.extract(F.lit(field), wall_clock) for field in fields), zone)
+    return F.make_timestamp_ltz(*(F.extract(F.lit(field), wall_clock) for field in fields), zone)

@@ -19,6 +19,8 @@ _EPOCHS = 3
 _LONE_STEPS = 5
 # How firmly a weight is tied to its anchor, per unit of its input's Euclidean norm in the shard.
 _STIFFNESS = 2.0
+# Over-relaxation: how much further than its own solution a shard proposes to move while iterations remain.
+_OVERSHOOT = 0.5
 
 _INPUT_ORDER = [("feature", "ascending"), ("token", "ascending")]
 
@@ -89,7 +91,9 @@ class _Shard:
 
         This is dual coordinate descent (Hsieh et al., 2008), resumed from the duals of the last call.
         """
-        give = (self.is_free / (self.penalty + stiffness[:, None]))[:, :, None]
+        # The intercept is not penalised, except while it has no anchor to keep the steps finite.
+        penalty = self.penalty * ~(self.is_bias & (stiffness > 0))[:, None]
+        give = (self.is_free / (penalty + stiffness[:, None]))[:, :, None]
         pushes = [np.bincount(self.column, self.value * dual[self.row]) for dual in self.duals.reshape(len(self.starts), -1).T]
         push = np.stack(pushes, axis=1).reshape(-1, *self.duals.shape[1:])
         weights = give * (stiffness[:, None, None] * anchor + push)
@@ -146,7 +150,10 @@ def advance_shard(inputs: pa.Table, previous: pa.Table | None, step: Step) -> pa
         consensus, dissent = np.zeros((2, len(inputs), *shard.duals.shape[1:]))
         consensus[is_shared] = shard.unpack(previous["consensus"])
         dissent[is_shared] = shard.unpack(previous["weights"]) - consensus[is_shared]
-        proposals = shard.solve(consensus - dissent, shard.stiffness * is_shared) + dissent
+        weights = shard.solve(consensus - dissent, shard.stiffness * is_shared)
+        proposals = weights + dissent
+        if not step.is_last:
+            proposals += _OVERSHOOT * (weights - consensus)
 
     is_done = is_lone or step.is_last
     is_sent = is_shared | is_done

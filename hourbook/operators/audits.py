@@ -47,10 +47,9 @@ def near_miss_entries(pending: DataFrame, entries: DataFrame, tolerance_seconds:
     timeline = ["owner_id", "folded"]
     folded = fold_title("summary").alias("folded")
     titled = materialize(pending.dropna(subset="summary").select(*EVENT_KEY, "start_tm", "summary", folded))
+    typed = logging_entries(entries).select("owner_id", folded, F.col("start_tm").alias("at"), "entry_id", "summary")
     marks = (
-        logging_entries(entries)
-        .select("owner_id", folded, F.col("start_tm").alias("at"), "entry_id", "summary")
-        .join(titled.select(*timeline).distinct(), timeline, "left_semi")
+        join_null_safe(typed, titled.select(*timeline).distinct(), timeline, "left_semi")
         .dropDuplicates(["entry_id"])
         .groupBy(*timeline, "at")
         .agg(F.count("*").alias("entries"), F.min(F.struct("at", "entry_id", "summary")).alias("entry"))

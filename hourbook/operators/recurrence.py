@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import zoneinfo
 from datetime import UTC, datetime, timedelta
-from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.times import MICROS_PER_SECOND, parse_instant, plus_micros, seconds_between, zoned_instant
@@ -16,16 +14,19 @@ from hourbook.operators.matching import with_logged_flag
 
 SERIES_KEY = ["owner_id", "series_id"]
 
+# IANA names that Java resolves without listing them.
+_UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
-@cache
-def _iana_zones() -> str:
-    """The IANA zone names as an SQL list. Spark alone would also accept offsets and abbreviations."""
-    return ", ".join(f"'{zone}'" for zone in sorted(zoneinfo.available_timezones()))
 
+def _iana_zones(spark: SparkSession) -> str:
+    """The IANA zone names that Java knows, as an SQL list. Spark would also accept offsets and abbreviations."""
+    listed = spark._jvm.String.join(" ", spark._jvm.java.time.ZoneId.getAvailableZoneIds()).split()
+    return ", ".join(f"'{zone}'" for zone in (*listed, *_UNLISTED_ZONES) if not zone.startswith("SystemV/"))
 
-def series_defect() -> Column:
+
+def series_defect(spark: SparkSession) -> Column:
     """Why a series cannot be expanded; null if it can."""
-    known_zone = F.expr(f"time_zone IN ({_iana_zones()})") & zoned_instant("first_start", "time_zone").isNotNull()
+    known_zone = F.expr(f"time_zone IN ({_iana_zones(spark)})")
     return (
         F.when(F.col("first_start").isNull(), "no_start")
         .when(F.coalesce("every_days", F.lit(0)) < 1, "no_step")
@@ -36,7 +37,8 @@ def series_defect() -> Column:
 
 def invalid_series(series: DataFrame) -> DataFrame:
     """The series that `expand_series` leaves out, each with its `reason`."""
-    return series.withColumn("reason", series_defect()).dropna(subset="reason").dropDuplicates(SERIES_KEY)
+    judged = series.withColumn("reason", series_defect(series.sparkSession))
+    return judged.dropna(subset="reason").dropDuplicates(SERIES_KEY)
 
 
 def expand_series(series: DataFrame, horizon: datetime) -> DataFrame:
@@ -50,7 +52,7 @@ def expand_series(series: DataFrame, horizon: datetime) -> DataFrame:
     wall_clock = F.col("first_start") + F.make_dt_interval(F.col("occurrence_no") * F.col("every_days"))
     length = F.col("length_minutes").cast("bigint") * 60 * MICROS_PER_SECOND
     return (
-        series.where(series_defect().isNull() & (F.col("first_start") <= until))
+        series.where(series_defect(series.sparkSession).isNull() & (F.col("first_start") <= until))
         .dropDuplicates(SERIES_KEY)
         .withColumn("occurrence_no", F.explode(F.sequence(F.lit(0), last_no)))
         .withColumn("start_tm", zoned_instant(wall_clock, "time_zone"))

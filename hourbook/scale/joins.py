@@ -14,7 +14,11 @@ _BUCKET_BITS = (30, 34, 38, 42, 63)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns that both sides share, with null equal to null. The left side's keys are kept."""
+    """Join on columns that both sides share, with null equal to null. The left side's keys are kept.
+
+    This is also the join to use against an aggregate by the same keys. A plain join would reuse the
+    aggregate's partitioning, and adaptive execution could then not split a hot key on the other side.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

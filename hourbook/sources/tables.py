@@ -18,21 +18,16 @@ from hourbook.scale.joins import join_null_safe
 _SNAPSHOT = "snapshot"
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """`rows` with exactly the columns of `schema`: absent ones become null and others are dropped."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in schema
-        )
-    )
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    sources = {name: name if name in rows.columns else "NULL" for name in fields.names}
+    return rows.selectExpr(*(f"CAST({sources[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer removes from the plans that use it."""
-    nothing = spark.range(0).select().limit(0)
-    return conform(nothing, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return conform(spark.range(0).select().limit(0), schema)
 
 
 def _file_system(spark: SparkSession, location: str):
@@ -110,16 +105,19 @@ class Table:
         elif all(part.tag != f"batch{batch_id}" for part in self._parts()):
             self._write(rows, f"batch{batch_id}")
 
+    def read_around(self, rows: DataFrame, column: str) -> DataFrame:
+        """The table within the range that the materialized `rows` span in `column`; other files are skipped."""
+        span = value_range(rows, column)
+        return self.read().where(F.col(column).between(*span) if span else F.lit(False))
+
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of the materialized `rows` whose `keys` the table does not hold yet.
 
-        The table is only read within the range that `rows` span in the first key, which must not be null.
+        The first key limits how much of the table is read. It should follow time and must not be null.
         """
-        has_rows = self.base is not None or self._parts()
-        span = value_range(rows, keys[0]) if has_rows else None
-        if span is None:
+        if self.base is None and not self._parts():
             return rows
-        held = self.read().where(F.col(keys[0]).between(*span)).select(*keys).distinct()
+        held = self.read_around(rows, keys[0]).select(*keys).distinct()
         return materialize(join_null_safe(rows, held, keys, "left_anti"))
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -2,4 +2,6 @@
 
 Polls and entries can arrive days late and more than once, and all of them must count exactly once.
 So no stream drops rows by a watermark, and no result depends on how the input is cut into batches.
+Running aggregates keep their state in Spark's state store. The other streams remember through the
+tables that they write, and read back only the stretch of time that a batch touches.
 """

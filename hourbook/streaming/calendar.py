@@ -12,7 +12,7 @@ from hourbook.operators.events import EVENT_KEY, flatten_events, is_eligible, st
 from hourbook.sources.inputs import Inputs
 from hourbook.sources.pages import BAD_PAGE, LOADED, NO_ID, PAGE
 from hourbook.sources.tables import KeyedTable, Table
-from hourbook.streaming.job import StreamJob
+from hourbook.streaming.job import SIGHTING_KEY, StreamJob, drop_repeats
 
 
 class PageIngest(StreamJob):
@@ -68,10 +68,9 @@ class CurrentEvents(StreamJob):
             start_instant().alias("start_tm"),
             is_eligible().alias("is_eligible"),
         )
+        polls = self.inputs.event_polls.stream(files_per_batch)
         return (
-            self.inputs.event_polls.stream(files_per_batch)
-            .select(*EVENT_KEY, "sighting_id", "polled_at", version.alias("version"))
-            .dropDuplicates(["sighting_id"])
+            drop_repeats(polls.select(*EVENT_KEY, *SIGHTING_KEY, version.alias("version")), "sighting_id")
             .groupBy(*EVENT_KEY)
             .agg(
                 F.max("version").alias("current"),
@@ -104,12 +103,13 @@ class SightingPredictions(StreamJob):
         self.predictions = Table(self.spark, f"{folder}/sighting_predictions", schema)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        polls = self.inputs.event_polls.stream(files_per_batch)
-        return flatten_events(polls, "sighting_id", "polled_at").dropDuplicates(["sighting_id"])
+        return flatten_events(self.inputs.event_polls.stream(files_per_batch), *SIGHTING_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        assigned = batch.withColumn("model_id", model_current_at(self.store.history(), "polled_at"))
-        predicted = self.store.fetch_for(assigned).predict(assigned, ["sighting_id", *EVENT_KEY, "polled_at"])
+        unseen = self.predictions.missing(batch, SIGHTING_KEY)
+        assigned = unseen.withColumn("model_id", model_current_at(self.store.history(), "polled_at"))
+        models = self.store.fetch_for(assigned)
+        predicted = models.predict(assigned.dropDuplicates(SIGHTING_KEY), [*SIGHTING_KEY, *EVENT_KEY])
         self.predictions.append(predicted, batch_id)
 
     def result(self) -> DataFrame:

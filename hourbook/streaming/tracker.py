@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.times import plus_hours, utc_date
-from hourbook.operators.entries import SYNC_TOOL, timed_entries
+from hourbook.operators.entries import SYNC_TOOL, parse_entries
 from hourbook.operators.events import flatten_events, is_eligible, start_instant
 from hourbook.operators.examples import EXAMPLE_KEY, complete_entries, is_complete_event, with_labels
 from hourbook.operators.lookback import TRAINING_LOOKBACK_HOURS
@@ -15,7 +15,7 @@ from hourbook.scale.checkpoints import materialize
 from hourbook.scale.joins import join_null_safe
 from hourbook.sources.inputs import Inputs
 from hourbook.sources.tables import KeyedTable, Table
-from hourbook.streaming.job import StreamJob
+from hourbook.streaming.job import StreamJob, drop_repeats
 
 # The time between two scheduled syncs.
 SYNC_INTERVAL_HOURS = 4
@@ -35,10 +35,11 @@ class ProjectHours(StreamJob):
         self.totals = KeyedTable(self.spark, f"{folder}/project_hours", schema, ["work_day", "project_id"])
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        entries = self.inputs.time_entries.stream(files_per_batch).where("duration >= 0 AND pid IS NOT NULL")
+        entries = parse_entries(self.inputs.time_entries.stream(files_per_batch))
+        counted = entries.where("start_tm IS NOT NULL AND duration >= 0 AND pid IS NOT NULL")
         by_sync = F.when(F.col("created_with") == SYNC_TOOL, F.col("duration")).otherwise(0)
         return (
-            timed_entries(entries)
+            drop_repeats(counted.select("entry_id", "start_tm", "pid", "duration", "created_with"), "entry_id")
             .groupBy(utc_date("start_tm").alias("work_day"), F.col("pid").alias("project_id"))
             .agg(
                 F.count("*").alias("entry_count"),
@@ -55,36 +56,49 @@ class ProjectHours(StreamJob):
 
 
 class LabelMatches(StreamJob):
-    """Joins the stream of sightings with the stream of entries into examples; either side may come first."""
+    """Matches the stream of sightings with the stream of entries into examples; either side may come first.
+
+    A stream-stream join without a watermark would keep both sides in state for good, and all rows of a
+    busy slot in one task. So both sides go to tables, and each batch is joined with the other side's.
+    """
 
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
-        schema = """
-            owner_id bigint, event_id string, entry_id bigint, start_tm timestamp, summary string,
-            duration bigint, label string
-        """
-        self.examples = Table(self.spark, f"{folder}/label_matches", schema)
+        slot, label = "start_tm timestamp, summary string", "duration bigint, label string"
+        seen = f"owner_id bigint, event_id string, {slot}, first_poll timestamp, last_poll timestamp"
+        example = f"owner_id bigint, event_id string, entry_id bigint, {slot}, {label}"
+        self.seen = Table(self.spark, f"{folder}/label_sightings", seen)
+        self.labels = Table(self.spark, f"{folder}/label_entries", f"owner_id bigint, entry_id bigint, {slot}, {label}, logged_at timestamp")
+        self.examples = Table(self.spark, f"{folder}/label_matches", example)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        sightings = (
-            flatten_events(self.inputs.event_polls.stream(files_per_batch), "polled_at")
-            .where(is_complete_event())
-            .select(*SLOT, "event_id", "polled_at")
-            .dropDuplicates()
-        )
+        sightings = flatten_events(self.inputs.event_polls.stream(files_per_batch), "polled_at").where(is_complete_event())
         entries = complete_entries(self.inputs.time_entries.stream(files_per_batch))
-        labels = (
-            with_labels(entries, self.inputs.projects.read(), self.inputs.project_aliases.read())
-            .select(*SLOT, "entry_id", "duration", "label", "logged_at")
-            .dropDuplicates(["entry_id"])
-        )
-        close_in_time = F.col("logged_at").between(
-            plus_hours("polled_at", -TRAINING_LOOKBACK_HOURS), plus_hours("polled_at", TRAINING_LOOKBACK_HOURS)
+        return sightings.select(*SLOT, "event_id", "polled_at").unionByName(
+            entries.select(*SLOT, "entry_id", "duration", "pid", "logged_at"), allowMissingColumns=True
         )
-        return sightings.join(labels, SLOT).where(close_in_time).dropDuplicates(EXAMPLE_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.examples.append(batch, batch_id)
+        # Within one training window's length, an entry is close to some poll if it is close to their span.
+        seen = materialize(
+            batch.dropna(subset="event_id")
+            .groupBy(*SLOT, "event_id", F.window("polled_at", f"{TRAINING_LOOKBACK_HOURS} hours"))
+            .agg(F.min("polled_at").alias("first_poll"), F.max("polled_at").alias("last_poll"))
+            .drop("window")
+        )
+        named = with_labels(batch.dropna(subset="entry_id"), self.inputs.projects.read(), self.inputs.project_aliases.read())
+        labels = materialize(named.select(*self.labels.schema.names).distinct())
+        self.seen.append(seen, batch_id)
+
+        pairs = labels.join(self.seen.read_around(labels, "start_tm"), SLOT).unionByName(
+            seen.join(self.labels.read_around(seen, "start_tm"), SLOT)
+        )
+        close_in_time = F.col("logged_at").between(
+            plus_hours("first_poll", -TRAINING_LOOKBACK_HOURS), plus_hours("last_poll", TRAINING_LOOKBACK_HOURS)
+        )
+        matches = materialize(pairs.where(close_in_time).select(*self.examples.schema.names).distinct())
+        self.examples.append_missing(matches, ["start_tm", *EXAMPLE_KEY])
+        self.labels.append(labels, batch_id)
 
     def result(self) -> DataFrame:
         return self.examples.read()

@@ -11,7 +11,7 @@ from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",

@@ -116,7 +116,9 @@ def add_rows(folder: Path | str, **tables: list[dict]) -> None:
     for name, rows in tables.items():
         path = Path(sources[name].path)
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(sources[name].schema)), path / f"{uuid.uuid4()}.parquet")
+        # Spark ignores hidden files, so a running stream never sees a half-written one.
+        pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(sources[name].schema)), path / ".incoming")
+        (path / ".incoming").rename(path / f"{uuid.uuid4()}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
