@@ -135,13 +135,14 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--input", required=True, help="folder of input tables")
         added.add_argument("--output", required=handler is not _query, help="folder for what is written")
         if timed:
-            added.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="the run's time (default: now)")
+            added.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="default: now")
         return added
 
     command("sync", _sync, timed=True).add_argument("--lookback-hours", help="8 if absent or unreadable")
     command("backfill", _backfill, timed=True)
     command("replay", _replay)
-    command("export", _export, timed=True).add_argument("--wrap-days", action="store_true", help="durations modulo a day")
+    export = command("export", _export, timed=True)
+    export.add_argument("--wrap-days", action="store_true", help="write durations modulo one day")
     retrain = command("retrain", _retrain, timed=True)
     retrain.add_argument("--lookback-hours", type=int, default=TRAINING_LOOKBACK_HOURS)
     retrain.add_argument("--trials", type=int, default=TRIAL_BUDGET, help="tuning budget; 0 turns tuning off")

@@ -14,7 +14,9 @@ from hourbook.operators.matching import unlogged_events
 from hourbook.operators.uploads import REQUEST_SCHEMA, is_uploaded, upload_requests
 from hourbook.sources.tables import JsonTable, Table
 
-_REJECTED = "owner_id bigint, event_id string, start_text string, stop_text string, predicted_name string, reason string"
+_REJECTED = """
+    owner_id bigint, event_id string, start_text string, stop_text string, predicted_name string, reason string
+"""
 
 
 class RequestExport:
@@ -24,10 +26,13 @@ class RequestExport:
         self.requests = JsonTable(spark, f"{folder}/upload_requests", REQUEST_SCHEMA)
         self.rejected = Table(spark, f"{folder}/rejected_requests", _REJECTED)
 
-    def run(self, events: DataFrame, entries: DataFrame, store: ModelStore, as_of: datetime, wrap_days: bool = False) -> None:
+    def run(
+        self, events: DataFrame, entries: DataFrame, store: ModelStore, as_of: datetime, wrap_days: bool = False
+    ) -> None:
         """Export the unlogged events that started before `as_of`. `wrap_days` drops whole days from durations."""
-        time_text = (F.col("event_start.date_time").alias("start_text"), F.col("event_end.date_time").alias("stop_text"))
-        pending = unlogged_events(events_started_before(events, as_of), entries, *time_text)
+        start_text = F.col("event_start.date_time").alias("start_text")
+        stop_text = F.col("event_end.date_time").alias("stop_text")
+        pending = unlogged_events(events_started_before(events, as_of), entries, start_text, stop_text)
         attempts = attempt_uploads(pending, store, "start_text", "stop_text")
         self.rejected.replace(attempts.where(~is_uploaded()))
         self.requests.replace(upload_requests(attempts, wrap_days))

@@ -110,10 +110,10 @@ def tfidf_weights(rows: DataFrame, vocabulary: DataFrame, keep: Sequence[str]) -
 
     The `keep` columns must identify a row.
     """
-    counts = input_cells(rows, keep, TERMS).select(*keep, F.col("token").alias("term"), F.col("count").alias("term_count"))
+    counts = input_cells(rows, keep, TERMS).withColumnsRenamed({"token": "term", "count": "term_count"})
     product = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keep)))
-    return counts.join(broadcast_if_small(vocabulary), "term").withColumn("weight", product / length)
+    return counts.drop("feature").join(broadcast_if_small(vocabulary), "term").withColumn("weight", product / length)
 
 
 def fit_categories(train: DataFrame) -> DataFrame:
@@ -158,7 +158,8 @@ def feature_matrix(rows: DataFrame, train: DataFrame, keep: Sequence[str]) -> Da
     dictionary = materialize(fit_categories(train).select("feature", "category", "slot"))
 
     def block(cells: DataFrame, name: str, index: Column, value: Column) -> DataFrame:
-        return cells.select(*keep, index.alias("feature_index"), F.lit(name).alias("block"), value.alias("feature_value"))
+        cell = {"feature_index": index, "block": F.lit(name), "feature_value": value}
+        return cells.withColumns(cell).select(*keep, *cell)
 
     text = block(tfidf_weights(rows, vocabulary, keep), "text", F.col("term_index"), F.col("weight"))
     slots = _category_slots(rows, dictionary, keep, "inner")

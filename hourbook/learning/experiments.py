@@ -27,7 +27,7 @@ def per_owner_classifiers(train: DataFrame, test: DataFrame, owner_models: Table
     owner_models.replace(data.fit().to_stored())
     models = LinearModels.from_stored(owner_models.read(), "owner_id")
     sizes = data.sizes.select(
-        "owner_id", F.col("example_count").alias("train_count"), F.array_size("label_names").alias("label_count")
+        "owner_id", F.col("example_count").alias("train_count"), F.array_size("model_labels").alias("label_count")
     )
     predicted = models.predict(test, ["event_id", "entry_id", "label"]).join(sizes, "owner_id")
     return predicted.select(*EXAMPLE_KEY, "label", "train_count", "label_count", "predicted_name")
@@ -69,4 +69,5 @@ def walk_forward(
     served = examples.where(F.col("start_tm") < until).withColumn("run_at", latest_run).dropna(subset="run_at")
     predicted = models.predict(served.withColumn("run_no", run_no), [*EXAMPLE_KEY, "run_at", "label"])
     counts = F.lit([train_counts.get(number, 0) for number in range(len(runs) + 1)]).cast("array<bigint>")
-    return predicted.select(*EXAMPLE_KEY, "run_at", counts[F.col("run_no")].alias("train_count"), "label", "predicted_name")
+    train_count = counts[F.col("run_no")].alias("train_count")
+    return predicted.select(*EXAMPLE_KEY, "run_at", train_count, "label", "predicted_name")

@@ -21,6 +21,15 @@ def collect_labels(rows: DataFrame, labels: Column) -> list[str]:
     return sorted(label for (label,) in collect_bounded(distinct, MAX_LABELS, "labels"))
 
 
+def _label_array(labels: Sequence[str]) -> Column:
+    return F.lit(list(labels)).cast("array<string>")
+
+
+def label_no(labels: Sequence[str], label: Column) -> Column:
+    """The zero-based position of `label` among `labels`."""
+    return F.array_position(_label_array(labels), label).cast("int") - 1
+
+
 @dataclass(frozen=True)
 class LinearModels:
     """Any number of classifiers, told apart by the column `key`.
@@ -45,7 +54,7 @@ class LinearModels:
 
     def to_stored(self) -> DataFrame:
         """The inverse of `from_stored`. Zero weights are left out, apart from intercepts."""
-        pairs = F.arrays_zip(self.label_array, "weights").cast("array<struct<label: string, weight: double>>")
+        pairs = F.arrays_zip(_label_array(self.labels), "weights").cast("array<struct<label: string, weight: double>>")
         is_bias = F.col("feature") == BIAS
         kept = F.filter(pairs, lambda pair: pair["weight"].isNotNull() & (is_bias | (pair["weight"] != 0)))
         return self.weights.withColumn("weights", kept)
@@ -54,11 +63,6 @@ class LinearModels:
         """The one model with this key."""
         return replace(self, weights=self.weights.where(F.col(self.key) == key_value))
 
-    @property
-    def label_array(self) -> Column:
-        """`labels` as a literal."""
-        return F.lit(list(self.labels)).cast("array<string>")
-
     @cached_property
     def _lookup(self) -> DataFrame:
         return broadcast_if_small(self.weights)
@@ -99,9 +103,10 @@ class LinearModels:
             F.expr(f"array({', '.join(scores)})").alias("scores"), F.expr(text_length).alias("text_length")
         )
         best = F.array_max("scores")
+        best_no = F.array_position("scores", best).cast("int") - 1
         return summed.select(
             *group,
-            F.get(self.label_array, F.array_position("scores", best).cast("int") - 1).alias("predicted_name"),
+            F.get(_label_array(self.labels), best_no).alias("predicted_name"),
             best.alias("score"),
             (best - F.get(F.sort_array("scores", asc=False), 1)).alias("margin"),
             "text_length",
@@ -116,7 +121,7 @@ class LinearModels:
         predicted = self.best_labels(self.match_inputs(rows, keep), row)
         matched = self.match_inputs(rows.join(predicted, row), [*keep, "predicted_name", "text_length"])
         value = F.when(F.col("feature") == TERM, F.col("count") * F.col("idf") / F.col("text_length")).otherwise(1.0)
-        weight = F.get("weights", F.array_position(self.label_array, F.col("predicted_name")).cast("int") - 1)
+        weight = F.get("weights", label_no(self.labels, F.col("predicted_name")))
         strongest_first = Window.partitionBy(*row).orderBy(F.desc("contribution"), *INPUT)
         return (
             matched.withColumn("contribution", value * weight)

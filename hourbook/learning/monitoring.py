@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.times import utc_date, utc_week
 from hourbook.learning.encoding import BIAS, INPUT, fit_vocabulary, tfidf_weights
-from hourbook.learning.metrics import confusion_counts, fold_name, score_grid
+from hourbook.learning.metrics import accuracy_by, confusion_counts, fold_name, score_grid
 from hourbook.learning.store import ModelStore, model_current_at, predict_with_newest, with_newest_models
 from hourbook.operators.events import EVENT_KEY
 from hourbook.operators.examples import EXAMPLE_KEY
@@ -21,7 +21,8 @@ _RANKING_DECIMALS = 6
 def stored_model_scores(folded: DataFrame, store: ModelStore) -> DataFrame:
     """The newest model's score grid over each fold and the held-out examples."""
     examples = folded.withColumn("subset", F.coalesce(fold_name(), "split"))
-    return score_grid(confusion_counts(predict_with_newest(examples, store, [*EXAMPLE_KEY, "label", "subset"]), "subset"))
+    predicted = predict_with_newest(examples, store, [*EXAMPLE_KEY, "label", "subset"])
+    return score_grid(confusion_counts(predicted, "subset"))
 
 
 def backtest(examples: DataFrame, store: ModelStore) -> DataFrame:
@@ -29,12 +30,15 @@ def backtest(examples: DataFrame, store: ModelStore) -> DataFrame:
     history = store.history()
     served = examples.withColumns({"model_id": model_current_at(history, "start_tm"), "work_day": utc_date("start_tm")})
     models = store.fetch([version.model_id for version in history])
-    return (
-        models.predict(served.dropna(subset="model_id"), [*EXAMPLE_KEY, "label", "work_day"])
-        .groupBy("model_id", "work_day")
-        .agg(F.count("*").alias("example_count"), F.count_if(F.col("label") == F.col("predicted_name")).alias("correct_count"))
-        .withColumn("accuracy", F.col("correct_count") / F.col("example_count"))
-    )
+    predicted = models.predict(served.dropna(subset="model_id"), [*EXAMPLE_KEY, "label", "work_day"])
+    return accuracy_by(predicted, "model_id", "work_day")
+
+
+def margin_calibration(examples: DataFrame, store: ModelStore, band_width: float = 0.25) -> DataFrame:
+    """The newest model's accuracy by margin, which shows below what margin a prediction needs checking."""
+    predicted = predict_with_newest(examples, store, [*EXAMPLE_KEY, "label"])
+    banded = predicted.withColumn("margin_from", F.floor(F.col("margin") / band_width) * band_width)
+    return accuracy_by(banded, "margin_from")
 
 
 def prediction_changes(features: DataFrame, store: ModelStore) -> DataFrame:

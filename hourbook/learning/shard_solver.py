@@ -57,7 +57,8 @@ def invert_shard(examples: pa.Table, key: str) -> pa.Table:
         cells = cells.append_column(name, examples[name].take(rows))
     by_input = cells.filter(cells["token"].is_valid()).group_by([key, "shard", "feature", "token"], use_threads=False)
     listed = ("row", "count", "label_no")
-    return by_input.aggregate([(name, "list") for name in listed]).rename_columns({f"{name}_list": f"{name}s" for name in listed})
+    postings = by_input.aggregate([(name, "list") for name in listed])
+    return postings.rename_columns({f"{name}_list": f"{name}s" for name in listed})
 
 
 class _Shard:
@@ -93,10 +94,9 @@ class _Shard:
         """
         # The intercept is not penalised, except while it has no anchor to keep the steps finite.
         penalty = self.penalty * ~(self.is_bias & (stiffness > 0))[:, None]
+        # How far a weight gives way to a unit of force.
         give = (self.is_free / (penalty + stiffness[:, None]))[:, :, None]
-        pushes = [np.bincount(self.column, self.value * dual[self.row]) for dual in self.duals.reshape(len(self.starts), -1).T]
-        push = np.stack(pushes, axis=1).reshape(-1, *self.duals.shape[1:])
-        weights = give * (stiffness[:, None, None] * anchor + push)
+        weights = give * (stiffness[:, None, None] * anchor + self._push())
 
         moves = self.value[:, None, None] * give[self.column]
         curvature = np.maximum(np.add.reduceat(self.value[:, None, None] * moves, self.starts), 1e-12)
@@ -113,6 +113,12 @@ class _Shard:
                 weights[self.column[cells]] = touched + moves[cells] * change
         return weights
 
+    def _push(self) -> np.ndarray:
+        """How hard the examples push on each weight: the sum of their values times their duals."""
+        machines = self.duals.reshape(len(self.starts), -1).T
+        pushes = [np.bincount(self.column, self.value * duals[self.row]) for duals in machines]
+        return np.stack(pushes, axis=1).reshape(-1, *self.duals.shape[1:])
+
     def unpack(self, lists: pa.ChunkedArray) -> np.ndarray:
         """Rows of weights over all labels as an array over this model's labels."""
         flat = pc.list_flatten(lists).to_numpy().astype(np.float64)

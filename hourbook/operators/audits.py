@@ -110,7 +110,8 @@ def double_counted_time(entries: DataFrame) -> DataFrame:
     """Blocks of one owner's entries that are linked by overlaps, and the time that they count twice."""
     spans = (
         timed_entries(entries)
-        .select("owner_id", "entry_id", floor_to_second("start_tm").alias("start"), floor_to_second("stop_tm").alias("stop"))
+        .withColumns({"start": floor_to_second("start_tm"), "stop": floor_to_second("stop_tm")})
+        .select("owner_id", "entry_id", "start", "stop")
         .where(F.col("stop") > F.col("start"))
     )
     opens_block = F.col("covered_until").isNull() | (F.col("start") >= F.col("covered_until"))

@@ -4,7 +4,8 @@ WITH valid AS (
     WHERE first_start IS NOT NULL AND every_days >= 1 AND length_minutes IS NOT NULL
         AND time_zone IN (SELECT name FROM pg_timezone_names())
 ), numbered AS (
-    SELECT *, unnest(range(date_diff('day', first_start, TIMESTAMP '2025-07-01') // every_days + 1))::INT AS occurrence_no
+    SELECT
+        *, unnest(range(date_diff('day', first_start, TIMESTAMP '2025-07-01') // every_days + 1))::INT AS occurrence_no
     FROM valid
 ), timed AS (
     SELECT

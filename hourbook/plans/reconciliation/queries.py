@@ -23,7 +23,8 @@ def unlogged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_events_to_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted event with the entries logged for it, scheduled beside logged time."""
     inputs = Inputs(spark, data_dir)
-    return matching.match_events_to_entries(inputs.calendar_events.read(), inputs.time_entries.read(), inputs.projects.read())
+    events, entries = inputs.calendar_events.read(), inputs.time_entries.read()
+    return matching.match_events_to_entries(events, entries, inputs.projects.read())
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,15 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each person's events are filtered out and why, await logging, or become examples."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.event_funnel(inputs.calendar_events.read(), inputs.time_entries.read(), inputs.projects.read())
+    events, entries = inputs.calendar_events.read(), inputs.time_entries.read()
+    return reconciliation.event_funnel(events, entries, inputs.projects.read())
 
 
 def weekly_timesheet(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each person's weekly time per project: what is logged, plus the pending time that the model assigns."""
     inputs = Inputs(spark, data_dir)
-    predicted = predict_with_newest(pending_events(inputs, as_of), ModelStore.of(inputs), [*EVENT_KEY, "start_tm", "end_tm"])
+    pending = pending_events(inputs, as_of)
+    predicted = predict_with_newest(pending, ModelStore.of(inputs), [*EVENT_KEY, "start_tm", "end_tm"])
     return reconciliation.weekly_timesheet(
         inputs.time_entries.read(), predicted, inputs.projects.read(), inputs.project_aliases.read()
     )

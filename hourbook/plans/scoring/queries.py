@@ -49,6 +49,12 @@ def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.backtest(all_examples(inputs), ModelStore.of(inputs))
 
 
+def margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the newest model is right at each margin, for choosing which predictions to check by hand."""
+    inputs = Inputs(spark, data_dir)
+    return monitoring.margin_calibration(all_examples(inputs), ModelStore.of(inputs))
+
+
 def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the last model release changed: the events that it assigns to another project."""
     inputs = Inputs(spark, data_dir)

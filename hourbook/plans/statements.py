@@ -14,7 +14,8 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 # Instants are plain timestamps in UTC, so that the connection's time zone does not matter.
 _SHORTHANDS = {
     "instant": (
-        r"CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)')"
+        "CASE WHEN regexp_full_match({0},"
+        r" '\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)')"
         " THEN make_timestamp(epoch_us(TRY_CAST({0} AS TIMESTAMPTZ))) END"
     ),
     "utc": "make_timestamp(epoch_us({0}))",

@@ -8,4 +8,5 @@ LEFT JOIN entries t
     AND coalesce(t.pid, t.duration) IS NOT NULL
 WHERE sighting_id IS NOT NULL
 GROUP BY s.owner_id, event_id, s.start_tm, summary
-HAVING (first_logged_at IS NULL OR first_logged_at > due_at) AND due_at <= (SELECT max(utc(p.polled_at)) FROM event_polls p)
+HAVING (first_logged_at IS NULL OR first_logged_at > due_at)
+    AND due_at <= (SELECT max(utc(p.polled_at)) FROM event_polls p)

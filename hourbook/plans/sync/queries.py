@@ -64,11 +64,14 @@ def backfill_time_entries(spark: SparkSession, data_dir: str, as_of: datetime =
 def replay_scheduled_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off all scheduler messages, and show each run's attempts."""
     inputs = Inputs(spark, data_dir)
-    attempts = replay(inputs.sync_triggers.read(), inputs.calendar_events.read(), _new_ledger(inputs), ModelStore.of(inputs))
+    triggers, events = inputs.sync_triggers.read(), inputs.calendar_events.read()
+    attempts = replay(triggers, events, _new_ledger(inputs), ModelStore.of(inputs))
     return attempts.select("trigger_id", *EVENT_KEY, "start_tm", "model_id", "predicted_name", "pid", "status")
 
 
-def export_entry_payloads(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, wrap_days: bool = False) -> DataFrame:
+def export_entry_payloads(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, wrap_days: bool = False
+) -> DataFrame:
     """Write one JSON upload request per missing entry, and show the requests as read back."""
     inputs = Inputs(spark, data_dir)
     export = RequestExport(spark, scratch_folder(spark, "export"))

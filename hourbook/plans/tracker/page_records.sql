@@ -4,8 +4,8 @@ WITH checked AS (
 ), numbered AS (
     SELECT
         *,
-        unnest(CASE WHEN json_type(document) IN ('ARRAY', 'NULL') THEN range(json_array_length(document)::BIGINT) ELSE [-1] END)::INT
-            AS record_no
+        json_type(document) IN ('ARRAY', 'NULL') AS is_good,
+        unnest(CASE WHEN is_good THEN range(json_array_length(document)::BIGINT) ELSE [-1] END)::INT AS record_no
     FROM checked
 ), fields AS (
     SELECT

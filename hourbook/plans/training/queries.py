@@ -66,7 +66,9 @@ def tune_classifier(spark: SparkSession, data_dir: str, budget: int = TRIAL_BUDG
     return trial_report(spark, tune(_folded_train(spark, data_dir), budget))
 
 
-def retrain_and_register(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, trials: int = TRIAL_BUDGET) -> DataFrame:
+def retrain_and_register(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, trials: int = TRIAL_BUDGET
+) -> DataFrame:
     """Run the nightly retraining, then predict its examples with the model fetched back from the store."""
     inputs = Inputs(spark, data_dir)
     retrainer = Retrainer(inputs, scratch_folder(spark, "retraining"))
@@ -74,7 +76,8 @@ def retrain_and_register(spark: SparkSession, data_dir: str, as_of: datetime = A
     if run is None:
         return empty_frame(spark, _RETRAINED)
     example = [*EXAMPLE_KEY, "label", "split"]
-    final = predict_with_newest(run.examples, retrainer.store, example).withColumnRenamed("predicted_name", "final_prediction")
+    predicted = predict_with_newest(run.examples, retrainer.store, example)
+    final = predicted.withColumnRenamed("predicted_name", "final_prediction")
     holdout = run.holdout.select(*EXAMPLE_KEY, F.col("predicted_name").alias("holdout_prediction"))
     return final.join(holdout, EXAMPLE_KEY, "left").select(*example, "holdout_prediction", "final_prediction")
 
@@ -91,8 +94,9 @@ def walk_forward_retraining(
     """Retrain on every weekday night of a period, and predict the examples up to the next night."""
     inputs = Inputs(spark, data_dir)
     runs = retraining_runs(first_day, last_day)
+    until = runs[-1] + timedelta(days=1)
     store = ModelStore.at(spark, scratch_folder(spark, "models"))
-    return experiments.walk_forward(all_examples(inputs), inputs.projects.read(), store, runs, runs[-1] + timedelta(days=1))
+    return experiments.walk_forward(all_examples(inputs), inputs.projects.read(), store, runs, until)
 
 
 def compare_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

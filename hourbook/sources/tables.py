@@ -76,28 +76,54 @@ class Table:
     Every write goes to a new subfolder, and readers only see subfolders that Spark has marked with
     `_SUCCESS`. Nothing is overwritten, renamed or deleted. A table has one writer at a time.
 
-    With a `base`, the table starts out with that source's rows without copying them.
+    With a `base`, the table starts out with that source's rows without copying them. `sorted_by` names
+    a column that is never null and roughly follows time: files are sorted by it, so that looking up a
+    few new rows skips most of them.
     """
 
     file_format = "parquet"
     write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, base: SourceTable | Table | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        base: SourceTable | Table | None = None,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.base = base
+        self.sorted_by = sorted_by
 
     def read(self) -> DataFrame:
         """The rows committed so far. Later writes do not change the returned frame."""
         parts = self._parts()
         snapshots = [index for index, part in enumerate(parts) if part.tag == _SNAPSHOT]
-        live = [part.path for part in parts[max(snapshots, default=0) :]]
-        rows = self.spark.read.load(live, self.file_format, self.schema) if live else empty_frame(self.spark, self.schema)
+        if parts:
+            live = [part.path for part in parts[max(snapshots, default=0) :]]
+            rows = self.spark.read.load(live, self.file_format, self.schema)
+        else:
+            rows = empty_frame(self.spark, self.schema)
         if self.base is None or snapshots:
             return rows
         return conform(self.base.read(), self.schema).unionByName(rows)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The table within the range that the materialized `rows` span in the `sorted_by` column."""
+        if self.sorted_by is None:
+            return self.read()
+        span = value_range(rows, self.sorted_by)
+        return self.read().where(F.col(self.sorted_by).between(*span) if span else F.lit(False))
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of the materialized `rows` whose `keys` the table does not hold yet."""
+        if self.base is None and not self._parts():
+            return rows
+        return materialize(join_null_safe(rows, self.read_around(rows).select(*keys).distinct(), keys, "left_anti"))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add all of `rows` or none. A `batch_id` that is already committed is skipped."""
         if batch_id is None:
@@ -105,21 +131,6 @@ class Table:
         elif all(part.tag != f"batch{batch_id}" for part in self._parts()):
             self._write(rows, f"batch{batch_id}")
 
-    def read_around(self, rows: DataFrame, column: str) -> DataFrame:
-        """The table within the range that the materialized `rows` span in `column`; other files are skipped."""
-        span = value_range(rows, column)
-        return self.read().where(F.col(column).between(*span) if span else F.lit(False))
-
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of the materialized `rows` whose `keys` the table does not hold yet.
-
-        The first key limits how much of the table is read. It should follow time and must not be null.
-        """
-        if self.base is None and not self._parts():
-            return rows
-        held = self.read_around(rows, keys[0]).select(*keys).distinct()
-        return materialize(join_null_safe(rows, held, keys, "left_anti"))
-
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the `missing` rows, if there are any. Doing so again changes nothing."""
         new_rows = self.missing(conform(rows, self.schema), keys)
@@ -136,8 +147,10 @@ class Table:
 
     def _write(self, rows: DataFrame, tag: str) -> None:
         number = max((part.number for part in self._parts()), default=0) + 1
-        part = f"{self.path}/{number:08d}-{tag}-{uuid.uuid4().hex}"
-        conform(rows, self.schema).write.save(part, self.file_format, **self.write_options)
+        rows = conform(rows, self.schema)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        rows.write.save(f"{self.path}/{number:08d}-{tag}-{uuid.uuid4().hex}", self.file_format, **self.write_options)
 
     def _parts(self) -> list[_Part]:
         file_system, markers = _file_system(self.spark, f"{self.path}/*-*-*/_SUCCESS")
@@ -159,16 +172,20 @@ class JsonTable(Table):
 class KeyedTable(Table):
     """A table with one current row per key, for streams that keep revising their results.
 
-    An upsert writes only the changed rows; `read` picks each key's latest, and `compact` drops the rest.
+    An upsert writes only the changed rows and `read` picks each key's latest. Every `compact_every`
+    batches the table is compacted, which bounds the outdated rows that readers must skip.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 100):
         super().__init__(spark, path, f"{schema}, _batch_id bigint")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the rows for their keys, as of a micro-batch. Replaying the batch changes nothing."""
         self.append(rows.withColumn("_batch_id", F.lit(batch_id)), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current row of every key."""

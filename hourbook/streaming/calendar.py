@@ -12,7 +12,7 @@ from hourbook.operators.events import EVENT_KEY, flatten_events, is_eligible, st
 from hourbook.sources.inputs import Inputs
 from hourbook.sources.pages import BAD_PAGE, LOADED, NO_ID, PAGE
 from hourbook.sources.tables import KeyedTable, Table
-from hourbook.streaming.job import SIGHTING_KEY, StreamJob, drop_repeats
+from hourbook.streaming.job import StreamJob, drop_repeats
 
 
 class PageIngest(StreamJob):
@@ -21,7 +21,8 @@ class PageIngest(StreamJob):
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
         self.loader = PageLoader.for_events(self.spark, folder)
-        self.received = Table(self.spark, f"{folder}/received_pages", "page_id bigint, owner_id bigint, fetched_at timestamp")
+        schema = "page_id bigint, owner_id bigint, fetched_at timestamp"
+        self.received = Table(self.spark, f"{folder}/received_pages", schema)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return self.inputs.event_pages.stream(files_per_batch)
@@ -70,7 +71,7 @@ class CurrentEvents(StreamJob):
         )
         polls = self.inputs.event_polls.stream(files_per_batch)
         return (
-            drop_repeats(polls.select(*EVENT_KEY, *SIGHTING_KEY, version.alias("version")), "sighting_id")
+            drop_repeats(polls.select(*EVENT_KEY, "sighting_id", "polled_at", version.alias("version")), "sighting_id")
             .groupBy(*EVENT_KEY)
             .agg(
                 F.max("version").alias("current"),
@@ -100,17 +101,17 @@ class SightingPredictions(StreamJob):
             sighting_id bigint, owner_id bigint, event_id string, polled_at timestamp,
             model_id bigint, predicted_name string, score double
         """
-        self.predictions = Table(self.spark, f"{folder}/sighting_predictions", schema)
+        self.predictions = Table(self.spark, f"{folder}/sighting_predictions", schema, sorted_by="polled_at")
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return flatten_events(self.inputs.event_polls.stream(files_per_batch), *SIGHTING_KEY)
+        return flatten_events(self.inputs.event_polls.stream(files_per_batch), "sighting_id", "polled_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self.predictions.missing(batch, SIGHTING_KEY)
+        unseen = self.predictions.missing(batch, ["sighting_id"])
         assigned = unseen.withColumn("model_id", model_current_at(self.store.history(), "polled_at"))
         models = self.store.fetch_for(assigned)
-        predicted = models.predict(assigned.dropDuplicates(SIGHTING_KEY), [*SIGHTING_KEY, *EVENT_KEY])
-        self.predictions.append(predicted, batch_id)
+        predicted = models.predict(assigned.dropDuplicates(["sighting_id"]), ["sighting_id", *EVENT_KEY, "polled_at"])
+        self.predictions.append(predicted)
 
     def result(self) -> DataFrame:
         return self.predictions.read()

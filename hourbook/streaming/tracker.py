@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.times import plus_hours, utc_date
@@ -11,6 +11,7 @@ from hourbook.operators.events import flatten_events, is_eligible, start_instant
 from hourbook.operators.examples import EXAMPLE_KEY, complete_entries, is_complete_event, with_labels
 from hourbook.operators.lookback import TRAINING_LOOKBACK_HOURS
 from hourbook.operators.matching import SLOT, logging_entries
+from hourbook.scale.bounds import value_range
 from hourbook.scale.checkpoints import materialize
 from hourbook.scale.joins import join_null_safe
 from hourbook.sources.inputs import Inputs
@@ -64,19 +65,21 @@ class LabelMatches(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
+
+        def table(name: str, schema: str) -> Table:
+            return Table(self.spark, f"{folder}/{name}", f"owner_id bigint, {schema}", sorted_by="start_tm")
+
         slot, label = "start_tm timestamp, summary string", "duration bigint, label string"
-        seen = f"owner_id bigint, event_id string, {slot}, first_poll timestamp, last_poll timestamp"
-        example = f"owner_id bigint, event_id string, entry_id bigint, {slot}, {label}"
-        self.seen = Table(self.spark, f"{folder}/label_sightings", seen)
-        self.labels = Table(self.spark, f"{folder}/label_entries", f"owner_id bigint, entry_id bigint, {slot}, {label}, logged_at timestamp")
-        self.examples = Table(self.spark, f"{folder}/label_matches", example)
+        self.seen = table("label_sightings", f"event_id string, {slot}, first_poll timestamp, last_poll timestamp")
+        self.labels = table("label_entries", f"entry_id bigint, {slot}, {label}, logged_at timestamp")
+        self.examples = table("label_matches", f"event_id string, entry_id bigint, {slot}, {label}")
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        sightings = flatten_events(self.inputs.event_polls.stream(files_per_batch), "polled_at").where(is_complete_event())
+        features = flatten_events(self.inputs.event_polls.stream(files_per_batch), "polled_at")
+        sightings = features.where(is_complete_event()).select(*SLOT, "event_id", "polled_at")
         entries = complete_entries(self.inputs.time_entries.stream(files_per_batch))
-        return sightings.select(*SLOT, "event_id", "polled_at").unionByName(
-            entries.select(*SLOT, "entry_id", "duration", "pid", "logged_at"), allowMissingColumns=True
-        )
+        logged = entries.select(*SLOT, "entry_id", "duration", "pid", "logged_at")
+        return sightings.unionByName(logged, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Within one training window's length, an entry is close to some poll if it is close to their span.
@@ -86,18 +89,20 @@ class LabelMatches(StreamJob):
             .agg(F.min("polled_at").alias("first_poll"), F.max("polled_at").alias("last_poll"))
             .drop("window")
         )
-        named = with_labels(batch.dropna(subset="entry_id"), self.inputs.projects.read(), self.inputs.project_aliases.read())
-        labels = materialize(named.select(*self.labels.schema.names).distinct())
-        self.seen.append(seen, batch_id)
+        projects, aliases = self.inputs.projects.read(), self.inputs.project_aliases.read()
+        labelled = with_labels(batch.dropna(subset="entry_id"), projects, aliases)
+        labels = materialize(labelled.select(*self.labels.schema.names).distinct())
 
-        pairs = labels.join(self.seen.read_around(labels, "start_tm"), SLOT).unionByName(
-            seen.join(self.labels.read_around(seen, "start_tm"), SLOT)
+        # The batch's sightings are stored before the join and its entries after it, so they meet just once.
+        self.seen.append(seen, batch_id)
+        pairs = labels.join(self.seen.read_around(labels), SLOT).unionByName(
+            seen.join(self.labels.read_around(seen), SLOT)
         )
         close_in_time = F.col("logged_at").between(
             plus_hours("first_poll", -TRAINING_LOOKBACK_HOURS), plus_hours("last_poll", TRAINING_LOOKBACK_HOURS)
         )
         matches = materialize(pairs.where(close_in_time).select(*self.examples.schema.names).distinct())
-        self.examples.append_missing(matches, ["start_tm", *EXAMPLE_KEY])
+        self.examples.append_missing(matches, EXAMPLE_KEY)
         self.labels.append(labels, batch_id)
 
     def result(self) -> DataFrame:
@@ -116,7 +121,7 @@ class OverdueEvents(StreamJob):
         event = "owner_id bigint, event_id string, start_tm timestamp, summary string"
         alert = f"{event}, first_seen timestamp, due_at timestamp, first_logged_at timestamp, is_open boolean"
         # Per batch, when each event was first seen and, with a null `event_id`, when each slot was first logged.
-        self.first_times = Table(self.spark, f"{folder}/overdue_first_times", f"{event}, at timestamp")
+        self.first_times = Table(self.spark, f"{folder}/overdue_times", f"{event}, at timestamp", sorted_by="start_tm")
         self.clock = Table(self.spark, f"{folder}/overdue_clock", "polled_at timestamp")
         self.alerts = KeyedTable(self.spark, f"{folder}/overdue_alerts", alert, [*SLOT, "event_id"])
 
@@ -136,23 +141,16 @@ class OverdueEvents(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         news = batch.dropna(subset="at")
         self.first_times.append(_earliest(news), batch_id)
-        batch_clock = batch.agg(F.max("polled_at").alias("polled_at"))
-        old_clock = self.clock.read().agg(F.max("polled_at")).scalar()
-        new_clock = F.greatest(old_clock, batch_clock.scalar())
-
-        known = self.first_times.read()
-        due_at = plus_hours("at", SYNC_INTERVAL_HOURS)
-        newly_due = known.dropna(subset="event_id").where((due_at <= new_clock) & ~(due_at <= old_clock).eqNullSafe(True))
-        affected = news.select(*SLOT).union(newly_due.select(*SLOT)).distinct()
-        times = materialize(_earliest(join_null_safe(known, affected, SLOT, "left_semi")))
-
-        seen = times.dropna(subset="event_id").withColumn("due_at", due_at).withColumnRenamed("at", "first_seen")
-        logged = times.where(F.col("event_id").isNull()).select(*SLOT, F.col("at").alias("first_logged_at"))
-        logged_in_time = (F.col("first_logged_at") <= F.col("due_at")).eqNullSafe(True)
-        judged = join_null_safe(seen.where(F.col("due_at") <= new_clock), logged, SLOT, "left")
-        self.alerts.upsert(judged.withColumn("is_open", ~logged_in_time), batch_id)
+        old_clock = _latest_poll(self.clock.read())
+        new_clock = F.greatest(old_clock, _latest_poll(batch))
+
+        passed = F.col("at").between(*(plus_hours(clock, -SYNC_INTERVAL_HOURS) for clock in (old_clock, new_clock)))
+        newly_due = self.first_times.read().dropna(subset="event_id").where(passed)
+        affected = materialize(news.select(*SLOT).union(newly_due.select(*SLOT)).distinct())
+        known = join_null_safe(self.first_times.read_around(affected), affected, SLOT, "left_semi")
+        self.alerts.upsert(_judge(materialize(_earliest(known)), new_clock), batch_id)
         # The clock goes last, so that a replayed batch finds the same deadlines newly passed.
-        self.clock.append(batch_clock, batch_id)
+        self.clock.replace(self.spark.range(1, numPartitions=1).select(new_clock.alias("polled_at")))
 
     def result(self) -> DataFrame:
         return self.alerts.read().where("is_open").drop("is_open")
@@ -160,3 +158,17 @@ class OverdueEvents(StreamJob):
 
 def _earliest(times: DataFrame) -> DataFrame:
     return times.groupBy(*SLOT, "event_id").agg(F.min("at").alias("at"))
+
+
+def _latest_poll(rows: DataFrame) -> Column:
+    span = value_range(rows, "polled_at")
+    return span[1] if span else F.lit(None).cast("timestamp")
+
+
+def _judge(first_times: DataFrame, clock: Column) -> DataFrame:
+    """The alert, open or not, of each event whose deadline `clock` has reached."""
+    seen = first_times.dropna(subset="event_id").withColumnRenamed("at", "first_seen")
+    due = seen.withColumn("due_at", plus_hours("first_seen", SYNC_INTERVAL_HOURS)).where(F.col("due_at") <= clock)
+    logged = first_times.where(F.col("event_id").isNull()).select(*SLOT, F.col("at").alias("first_logged_at"))
+    is_open = F.col("first_logged_at").isNull() | (F.col("first_logged_at") > F.col("due_at"))
+    return join_null_safe(due, logged, SLOT, "left").withColumn("is_open", is_open)

@@ -80,7 +80,7 @@ class _Maker(random.Random):
         }
 
     def series(self, number: int) -> dict:
-        starts = ["2025-03-01T00:00", "2025-03-01T00:00", "2025-03-02T02:30", "2025-03-23T02:30:00.5", "2025-07-01", None]
+        starts = ["2025-03-01", "2025-03-01", "2025-03-02T02:30", "2025-03-23T02:30:00.5", "2025-07-01", None]
         ends = [None, None, "2025-04-06T02:30", "2025-02-01", "2030-01-01"]
         first_start, repeat_until = (text and datetime.fromisoformat(text) for text in map(self.choice, (starts, ends)))
         zones = ["UTC", "Europe/Budapest", "America/New_York", "Australia/Sydney"] * 3
@@ -102,7 +102,8 @@ class _Maker(random.Random):
 
     def model(self, model_id: int, hours_ago: int) -> dict[str, list]:
         terms = [("term", word, 1 + self.random()) for word in ("standup", "plan", "review", "café", "budget", "tail")]
-        categories = [("summary", ""), ("first_attendee", ""), ("color_id", "99"), ("start_hour", "9"), ("summary", "plan")]
+        categories = [("summary", ""), ("first_attendee", ""), ("color_id", "99"), ("start_hour", "9")]
+        categories.append(("summary", "plan"))
         weights = {key: {label: self.gauss() for label in self.sample(LABELS, 3)} for key in terms + categories}
         weights["bias", ""] = {label: self.gauss(0, 0.2) for label in LABELS}
         saved = projects("Delivery", "Resourcing", "Old", "Internal", "Internal", "Older", "Oldest", "Learning ")

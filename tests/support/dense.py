@@ -30,7 +30,7 @@ class DenseProblem:
         text = self.matrix[:, is_term] * self.idf[is_term]
         self.matrix[:, is_term] = text / np.maximum(np.linalg.norm(text, axis=1, keepdims=True), 1e-12)
         self.labels = sorted({example["label"] for example in examples})
-        self.targets = np.array([[1 if example["label"] == label else -1 for label in self.labels] for example in examples])
+        self.targets = np.where(np.array([[example["label"]] for example in examples]) == self.labels, 1, -1)
 
     def weight_matrix(self, published: list[dict]) -> np.ndarray:
         """Rows of `label`, `feature`, `token` and `weight` as a matrix with one column per label."""

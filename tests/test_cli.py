@@ -10,11 +10,12 @@ from tests.support.rows import add_rows, entry, event, projects, sighting
 
 def test_retrain_then_sync_then_stream_without_any_given_model(spark, tmp_path, output, capsys):
     titles = {"2025-04-15T09:00:00Z": "Standup", "2025-04-15T11:00:00Z": "Hiring"}
+    logged = [event(title, start, title) for start, title in titles.items()]
     add_rows(
         tmp_path / "inputs",
         projects=projects("Delivery", "Resourcing"),
         project_aliases=[],
-        calendar_events=[*(event(title, start, title) for start, title in titles.items()), event("a", "11:00", "Hiring")],
+        calendar_events=[*logged, event("a", "11:00", "Hiring")],
         time_entries=[entry(pid, start, title, pid=pid) for pid, (start, title) in enumerate(titles.items(), 1)],
         event_polls=[sighting(1, "16:00", event("a", "11:00", "Hiring")), sighting(2, "16:00", event("b", "09:00"))],
     )

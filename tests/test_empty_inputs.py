@@ -25,8 +25,8 @@ LEARNING_QUERIES = [
 @pytest.fixture(scope="module")
 def nothing_logged(tmp_path_factory):
     standup = event("a", "09:00")
-    tables = {"calendar_events": [standup], "event_polls": [sighting(1, "10:00", standup)], "projects": projects("Delivery")}
-    return write_tables(tmp_path_factory.mktemp("nothing-logged"), **tables)
+    tables = {"calendar_events": [standup], "event_polls": [sighting(1, "10:00", standup)]}
+    return write_tables(tmp_path_factory.mktemp("nothing-logged"), projects=projects("Delivery"), **tables)
 
 
 @pytest.mark.parametrize("name", LEARNING_QUERIES)

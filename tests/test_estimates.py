@@ -35,9 +35,10 @@ def test_logging_delays(spark, data_dir):
         if pair["end_tm"]:
             exact[pair["created_with"]].append(int((pair["logged_at"] - pair["end_tm"]) / timedelta(seconds=1)))
     found = records(approx_logging_delays(spark, data_dir))
-    assert {row["created_with"]: row["pair_count"] for row in found} == {tool: len(each) for tool, each in exact.items()}
+    assert {row["created_with"] for row in found} == set(exact)
     for row in found:
         delays = exact[row["created_with"]]
+        assert row["pair_count"] == len(delays)
         for percent in (50, 90, 99):
             estimate = row[f"p{percent}_seconds"]
             assert estimate in delays
@@ -61,5 +62,6 @@ def test_frequent_unlogged_titles(spark, data_dir):
 
 def test_frequent_titles_among_far_more_than_the_sketch_can_track(spark):
     common = F.floor(F.pow(F.rand(1), 4) * 2_000)
-    titles = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -common).otherwise(F.col("id")).cast("string").alias("summary"))
+    title = F.when(F.col("id") % 3 == 0, -common).otherwise(F.col("id"))
+    titles = spark.range(300_000).select(title.cast("string").alias("summary"))
     check_titles(records(frequent_titles(titles)), Counter(titles.toArrow()["summary"].to_pylist()))

@@ -76,7 +76,8 @@ def test_the_newest_of_three_examples_is_held_out(week, split):
 
 
 def test_matching_is_exact(make_inputs):
-    almost = [entry(1, "09:00:01"), entry(2, "09:00", "standup"), entry(3, "09:00", "Standup "), entry(4, "09:00", None)]
+    other_titles = [entry(no, "09:00", title) for no, title in enumerate(["standup", "Standup ", None])]
+    almost = [entry(4, "09:00:01"), *other_titles]
     unusable = [entry(5, "09:00", owner_id=2), entry(6, "09:00", pid=None, duration=None)]
     events = [event("a", "09:00"), event("a", "09:00"), event("twin", "09:00"), event("blank", "09:00", "")]
     inputs = make_inputs(calendar_events=events, time_entries=almost + unusable)
@@ -106,9 +107,10 @@ def test_a_wholly_absent_column_gets_its_default_but_a_single_null_stays(spark):
 
 def test_the_event_window_is_open_and_the_entry_window_closed(spark):
     window = Lookback(at("16:00"), 8)
-    events = [event("over", "07:30"), event("ending", "07:30:01"), event("starting", "15:59:59"), event("ahead", "16:00")]
+    events = [event(start, start, minutes=30) for start in ("07:30", "07:30:01", "15:59:59", "16:00")]
     entries = [entry(no, start) for no, start in enumerate(["04:59:59", "05:00", "16:00", "16:00:00.5"])]
-    assert values(events_in_lookback(frame(events, schemas.CALENDAR_EVENTS), window), "event_id") == ["ending", "starting"]
+    fetched = events_in_lookback(frame(events, schemas.CALENDAR_EVENTS), window)
+    assert values(fetched, "event_id") == ["07:30:01", "15:59:59"]
     assert values(entries_in_lookback(frame(entries, schemas.TIME_ENTRIES), window), "entry_id") == [1, 2]
 
 
@@ -134,7 +136,8 @@ def test_a_series_keeps_its_local_hour_and_invalid_ones_are_set_aside(spark):
     }
     changes = [{}, {"first_start": None}, {"every_days": 0}, {"length_minutes": None}]
     changes += [{"time_zone": zone} for zone in ("Custom/Office", "PST", "localtime", "SystemV/EST5")]
-    series = frame([{**weekly, "series_id": str(no), **change} for no, change in enumerate(changes)], schemas.EVENT_SERIES)
+    rows = [{**weekly, "series_id": str(no), **change} for no, change in enumerate(changes)]
+    series = frame(rows, schemas.EVENT_SERIES)
     assert [start.hour for start in values(expand_series(series, datetime(2022, 1, 1)), "start_tm")] == [8, 7, 7]
     assert expand_series(series, datetime(2021, 4, 5, 9)).count() == 2
     reasons = [reason for _, reason in values(invalid_series(series), "series_id", "reason")]

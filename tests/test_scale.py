@@ -36,7 +36,8 @@ def test_a_single_group_is_ranked_in_even_slices(spark, many_slices):
 
 
 def test_look_around_counts_a_simultaneous_mark_as_earlier(many_slices):
-    probes = frame([(1, time, no) for no, time in enumerate([5, 10, 10, 15, 30])] + [(2, 10, 5)], "key int, at int, no int")
+    times = [(1, 5), (1, 10), (1, 10), (1, 15), (1, 30), (2, 10)]
+    probes = frame([(*probe, no) for no, probe in enumerate(times)], "key int, at int, no int")
     marks = frame([(1, 10, 1), (1, 20, 2), (3, 0, 4)], "key int, at int, value int")
     found = look_around(probes, marks, ["key"], "at", so_far=before(F.sum, "value"), ahead=after(F.min, "value"))
     expected = [(0, None, 1), (1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 3, None), (5, None, None)]
@@ -56,7 +57,12 @@ def test_points_meet_exactly_the_spans_that_contain_them(spark):
         "at",
         ("first", "last"),
     )
-    expected = [(p, s) for key, time, p in points for other, first, last, s in spans if key == other and first <= time <= last]
+    expected = [
+        (point, span)
+        for key, time, point in points
+        for span_key, first, last, span in spans
+        if key == span_key and first <= time <= last
+    ]
     assert values(pairs, "point", "span") == expected
 
 
@@ -78,7 +84,9 @@ def test_collecting_too_much_fails_instead_of_truncating(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"

@@ -13,7 +13,8 @@ from tests.support.rows import at, event, frame, keyword_model, model, projects,
 
 
 def test_a_term_in_every_document_keeps_some_weight(spark):
-    texts = frame([(1, "team sync"), (2, "Team review REVIEW"), (3, "team plan"), (4, "sync unseen")], "no int, event_text string")
+    rows = [(1, "team sync"), (2, "Team review REVIEW"), (3, "team plan"), (4, "sync unseen")]
+    texts = frame(rows, "no int, event_text string")
     found = values(tfidf_weights(texts, fit_vocabulary(texts.where("no < 4")), ["no"]), "no", "term", "weight")
     expected = {
         (1, "sync"): 0.861037,
@@ -42,7 +43,8 @@ def test_scores_margins_and_ties(make_inputs):
         ("start_hour", "9"): {"Z": 7.0},
     }
     long_body = "filler " * 30_000 + "last"
-    events = [event("long", "10:00", "Plan, plan", description=long_body), event("tie", "10:00", None), event("nine", "09:00")]
+    long_event = event("long", "10:00", "Plan, plan", description=long_body)
+    events = [long_event, event("tie", "10:00", None), event("nine", "09:00")]
     inputs = make_inputs(**model(1, "00:00", weights, []), calendar_events=events)
     predicted = predict_with_newest(event_features(inputs.calendar_events.read()), ModelStore.of(inputs), EVENT_KEY)
     assert values(predicted, "event_id", "predicted_name", "score", "margin") == [

@@ -1,10 +1,7 @@
 """A stream's result does not depend on arrival order, batches, repeated deliveries or restarts."""
 
-from datetime import date
-
 import pytest
 
-from hourbook.jobs.retrain import Retrainer
 from hourbook.sources.inputs import Inputs
 from hourbook.streaming.calendar import CurrentEvents, PageIngest, SightingPredictions
 from hourbook.streaming.sync import LogOnce, RetrainAndLog, UnloggedSightings
@@ -58,7 +55,8 @@ def test_each_piece_of_work_is_logged_once_from_one_of_its_sightings(spark, tmp_
 
 def test_a_running_stream_picks_up_a_new_model(make_inputs, tmp_path, output):
     standup = event("a", "09:00")
-    inputs = make_inputs(**keyword_model(1, "08:00"), event_polls=[sighting(1, "07:00", standup), sighting(2, "10:00", standup)])
+    polls = [sighting(1, "07:00", standup), sighting(2, "10:00", standup)]
+    inputs = make_inputs(**keyword_model(1, "08:00"), event_polls=polls)
     job = SightingPredictions(inputs, output)
     query = job.start(interval="100 milliseconds")
     try:
@@ -81,17 +79,24 @@ def test_an_alert_opens_when_the_clock_passes_and_a_late_entry_withdraws_it(make
     assert job.catch_up().isEmpty()
 
 
-def test_the_loop_learns_from_its_own_entries_and_switches_models(make_inputs, output):
+def test_the_loop_learns_from_its_own_entries_and_switches_models(make_inputs, tmp_path, output):
     titles = {"2025-04-10T09:00:00Z": "Standup", "2025-04-10T11:00:00Z": "Hiring"}
-    friday, monday = event("friday", "2025-04-11T11:00:00Z", "Hiring zebra"), event("monday", "2025-04-14T09:00:00Z")
-    tuesday = event("tuesday", "2025-04-15T11:00:00Z", "Zebra")
+    polled = {
+        11: event("friday", "2025-04-11T11:00:00Z", "Hiring zebra"),
+        14: event("monday", "2025-04-14T09:00:00Z"),
+        15: event("tuesday", "2025-04-15T11:00:00Z", "Zebra"),
+    }
+    polls = [sighting(day, f"2025-04-{day}T12:00:00Z", seen) for day, seen in polled.items()]
     inputs = make_inputs(
         projects=projects("Delivery", "Resourcing"),
-        calendar_events=[*(event(title, start, title) for start, title in titles.items()), friday, monday, tuesday],
+        calendar_events=[*(event(title, start, title) for start, title in titles.items()), *polled.values()],
         time_entries=[entry(pid, start, title, pid=pid) for pid, (start, title) in enumerate(titles.items(), 1)],
-        event_polls=[sighting(day, f"2025-04-{day}T12:00:00Z", seen) for day, seen in [(11, friday), (14, monday), (15, tuesday)]],
+        event_polls=polls[:1],
     )
-    job = RetrainAndLog(inputs, output, first_night=date(2025, 4, 11))
+    job = RetrainAndLog(inputs, output)
+    assert job.catch_up().isEmpty() and job.waiting.read().count() == 1
+
+    add_rows(tmp_path / "inputs", event_polls=polls[1:])
     with crash_at(job.ledger.written, committed=True):
         job.catch_up()
     friday_night, monday_night = at("2025-04-11T20:00:00Z"), at("2025-04-14T20:00:00Z")
@@ -100,6 +105,6 @@ def test_the_loop_learns_from_its_own_entries_and_switches_models(make_inputs, o
         ("monday", friday_night, "Delivery"),
         ("tuesday", monday_night, "Resourcing"),
     ]
-    store = Retrainer(inputs, output).store
+    store = job.store
     assert [version.stored_at for version in store.history()] == [friday_night, monday_night]
     assert values(store.features.read().where("token = 'zebra'"), "model_id") == [store.latest().model_id]

@@ -17,7 +17,7 @@ def test_a_failed_or_unfinished_write_stays_invisible(spark, output):
     assert table.read().isEmpty()
     table.append(spark.range(2))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id"))
     unmarked = spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{output}/00000002-snapshot-unfinished")
     table.append(spark.range(2, 3))
@@ -33,7 +33,7 @@ def test_a_batch_is_committed_once(spark, output):
 
 def test_append_missing_skips_known_keys_and_writes_nothing_without_news(spark, output):
     ddl = "id int, name string"
-    table = Table(spark, output, ddl)
+    table = Table(spark, output, ddl, sorted_by="id")
     for rows in ([(1, None), (2, "b")], [(1, None), (1, "a")], [(2, "b")], []):
         table.append_missing(frame(rows, ddl), ["id", "name"])
     assert values(table.read(), "id", "name") == [(1, None), (1, "a"), (2, "b")]
@@ -53,10 +53,10 @@ def test_a_table_starts_from_its_base_until_it_is_replaced(spark, make_inputs, o
 
 def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, output):
     ddl = "name string, total int"
-    table = KeyedTable(spark, output, ddl, ["name"])
+    table = KeyedTable(spark, output, ddl, ["name"], compact_every=2)
     table.upsert(frame([("a", 1), ("b", 1), (None, 1)], ddl), 0)
     table.upsert(frame([("a", None)], ddl), 1)
-    table.compact()
+    assert any(Path(output).glob("*-snapshot-*"))
     table.upsert(frame([("a", 9)], ddl), 1)
     table.upsert(frame([(None, 3)], ddl), 2)
     assert values(table.read(), "name", "total") == [(None, 3), ("a", None), ("b", 1)]
