@@ -1,7 +1,9 @@
 """Ready-made queries. Each is a function of a session and a folder of input tables that returns a DataFrame.
 
-Queries that run a job write its tables to a new folder under `spark.checkpoint.dir` and leave the inputs
-as they are. Beside each area's `queries.py` lie SQL files that define the same results; see `statements`.
+Queries that run a job leave the inputs as they are and write to `output_dir`, by default a new folder
+under `spark.checkpoint.dir`. Given the same `output_dir` again, they carry on from what is there.
+
+Beside each area's `queries.py` lie SQL files that define the same results; see `statements`.
 """
 
 from datetime import UTC, datetime

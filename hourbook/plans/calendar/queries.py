@@ -15,10 +15,10 @@ from hourbook.operators import events, lookback, recurrence
 from hourbook.operators.events import EVENT_KEY, end_instant, start_instant
 from hourbook.operators.lookback import TRAINING_LOOKBACK_HOURS, Lookback
 from hourbook.plans import AS_OF
+from hourbook.plans.shared import output_table
 from hourbook.scale.checkpoints import scratch_folder
 from hourbook.sources import schemas
 from hourbook.sources.inputs import Inputs
-from hourbook.sources.tables import Table
 
 # The wall-clock time up to which endless series are expanded.
 HORIZON = datetime(2025, 7, 1)
@@ -42,10 +42,12 @@ def events_in_lookback(
     return events.event_times(fetched, events.exclusion_reason().alias("exclusion_reason"))
 
 
-def expand_recurring_events(spark: SparkSession, data_dir: str, horizon: datetime = HORIZON) -> DataFrame:
+def expand_recurring_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: datetime = HORIZON
+) -> DataFrame:
     """The single occurrences of all recurring series. Invalid series are set aside in a table."""
     series = Inputs(spark, data_dir).event_series.read()
-    set_aside = Table(spark, scratch_folder(spark, "invalid-series"), f"{schemas.EVENT_SERIES}, reason string")
+    set_aside = output_table(spark, output_dir, "invalid_series", f"{schemas.EVENT_SERIES}, reason string")
     set_aside.replace(recurrence.invalid_series(series))
     return recurrence.expand_series(series, horizon)
 
@@ -60,9 +62,9 @@ def series_occurrence_status(
     )
 
 
-def ingest_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_event_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw calendar responses, and show what became of each item and each bad page."""
-    loader = PageLoader.for_events(spark, scratch_folder(spark, "ingest"))
+    loader = PageLoader.for_events(spark, output_dir or scratch_folder(spark))
     loader.load(Inputs(spark, data_dir).event_pages.read())
     return loader.outcomes().select(
         "page_id",
@@ -81,10 +83,10 @@ def ingest_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_polled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_polled_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the polls into the stored calendar, and show each event's winning version."""
     inputs = Inputs(spark, data_dir)
-    merge = EventMerge(spark, scratch_folder(spark, "merge"), inputs.calendar_events)
+    merge = EventMerge(spark, output_dir or scratch_folder(spark), inputs.calendar_events)
     merge.run(inputs.event_polls.read())
     return merge.events.read().select(
         *EVENT_KEY,

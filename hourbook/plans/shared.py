@@ -1,15 +1,22 @@
-"""The two data sets that most queries start from."""
+"""What the queries share: the data sets that most start from, and where their tables go."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.operators.examples import labelled_examples, split_train_test, with_folds, with_recency, with_split
 from hourbook.operators.lookback import events_started_before
 from hourbook.operators.matching import unlogged_events
+from hourbook.scale.checkpoints import scratch_folder
 from hourbook.sources.inputs import Inputs
+from hourbook.sources.tables import Table
+
+
+def output_table(spark: SparkSession, output_dir: str | None, name: str, schema: str) -> Table:
+    """A table in `output_dir`, or without one, in a new folder on shared storage."""
+    return Table(spark, f"{output_dir or scratch_folder(spark)}/{name}", schema)
 
 
 def pending_events(inputs: Inputs, before: datetime | None = None) -> DataFrame:

@@ -14,53 +14,57 @@ from hourbook.streaming.sync import LogOnce, RetrainAndLog, UnloggedSightings
 from hourbook.streaming.tracker import LabelMatches, OverdueEvents, ProjectHours
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-    return job(Inputs(spark, data_dir), scratch_folder(spark, "stream"), **options).catch_up()
+def _catch_up(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, **options: object
+) -> DataFrame:
+    return job(Inputs(spark, data_dir), output_dir or scratch_folder(spark), **options).catch_up()
 
 
-def stream_unlogged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unlogged_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sightings of recent accepted events that have no time entry."""
-    return _catch_up(UnloggedSightings, spark, data_dir)
+    return _catch_up(UnloggedSightings, spark, data_dir, output_dir)
 
 
-def stream_log_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_once(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sync as a stream: each pending event is predicted and written once."""
-    return _catch_up(LogOnce, spark, data_dir)
+    return _catch_up(LogOnce, spark, data_dir, output_dir)
 
 
-def stream_retrain_and_log(spark: SparkSession, data_dir: str, first_night: date = date(2025, 4, 11)) -> DataFrame:
+def stream_retrain_and_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_night: date = date(2025, 4, 11)
+) -> DataFrame:
     """The sync as a stream that retrains on every weekday night from `first_night` on.
 
     Shows each logged or quarantined event with the night on which its model was trained.
     """
-    return _catch_up(RetrainAndLog, spark, data_dir, first_night=first_night)
+    return _catch_up(RetrainAndLog, spark, data_dir, output_dir, first_night=first_night)
 
 
-def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An account of every calendar response: whether it was bad, and how many items were loaded."""
-    return _catch_up(PageIngest, spark, data_dir)
+    return _catch_up(PageIngest, spark, data_dir, output_dir)
 
 
-def stream_current_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current state of every polled event, with when and how often it was seen."""
-    return _catch_up(CurrentEvents, spark, data_dir)
+    return _catch_up(CurrentEvents, spark, data_dir, output_dir)
 
 
-def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_switch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each eligible sighting's project, by the model that was current when it was polled."""
-    return _catch_up(SightingPredictions, spark, data_dir)
+    return _catch_up(SightingPredictions, spark, data_dir, output_dir)
 
 
-def stream_label_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The labelled examples found by matching the stream of sightings with the stream of entries."""
-    return _catch_up(LabelMatches, spark, data_dir)
+    return _catch_up(LabelMatches, spark, data_dir, output_dir)
 
 
-def stream_overdue_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alerts on accepted events that had no entry one sync interval after a poll first saw them."""
-    return _catch_up(OverdueEvents, spark, data_dir)
+    return _catch_up(OverdueEvents, spark, data_dir, output_dir)
 
 
-def stream_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_project_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running daily totals of logged time per project, and how much of it the sync wrote."""
-    return _catch_up(ProjectHours, spark, data_dir)
+    return _catch_up(ProjectHours, spark, data_dir, output_dir)

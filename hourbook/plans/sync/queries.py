@@ -25,56 +25,66 @@ NIGHT_BEFORE = datetime(2025, 4, 15, 20, tzinfo=UTC)
 _ATTEMPT = [*EVENT_KEY, "start_tm", "end_tm", "description", "duration", "model_id", "predicted_name", "pid", "status"]
 
 
-def _new_ledger(inputs: Inputs) -> EntryLedger:
-    return EntryLedger(inputs.spark, scratch_folder(inputs.spark, "ledger"), inputs.time_entries)
+def _ledger(inputs: Inputs, output_dir: str | None) -> EntryLedger:
+    return EntryLedger(inputs.spark, output_dir or scratch_folder(inputs.spark), inputs.time_entries)
 
 
 def auto_log_events(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback_hours: int | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    lookback_hours: int | str | None = None,
 ) -> DataFrame:
     """Run one sync with the newest stored model, and show what became of each pending event."""
     inputs = Inputs(spark, data_dir)
-    attempts = sync(inputs.calendar_events.read(), _new_ledger(inputs), ModelStore.of(inputs), as_of, lookback_hours)
-    return attempts.select(*_ATTEMPT)
+    events, ledger = inputs.calendar_events.read(), _ledger(inputs, output_dir)
+    return sync(events, ledger, ModelStore.of(inputs), as_of, lookback_hours).select(*_ATTEMPT)
 
 
 def retrain_then_log(
-    spark: SparkSession, data_dir: str, retrain_at: datetime = NIGHT_BEFORE, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retrain_at: datetime = NIGHT_BEFORE,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """One day's cycle from an empty model store: retrain at night, then sync with that model."""
     inputs = Inputs(spark, data_dir)
-    retrainer = Retrainer(inputs, scratch_folder(spark, "retraining"))
+    retrainer = Retrainer(inputs, output_dir or scratch_folder(spark))
     events = inputs.calendar_events.read()
     if retrainer.run(retrain_at, trials=0) is None:
         # With nothing to learn from there is no model, so no event can be logged yet.
         events = events.where(F.lit(False))
-    return sync(events, _new_ledger(inputs), retrainer.store, as_of).select(*_ATTEMPT).drop("model_id")
+    return sync(events, _ledger(inputs, output_dir), retrainer.store, as_of).select(*_ATTEMPT).drop("model_id")
 
 
-def backfill_time_entries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def backfill_time_entries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Run the sync over all past events and return the completed time-entry table."""
     inputs = Inputs(spark, data_dir)
-    ledger = _new_ledger(inputs)
+    ledger = _ledger(inputs, output_dir)
     backfill(inputs.calendar_events.read(), ledger, ModelStore.of(inputs), as_of)
     key = ["owner_id", "entry_id", "event_id"]
     entries = parse_entries(ledger.entries.read()).dropDuplicates(key)
     return entries.select(*key, "start_tm", "stop_tm", "description", "duration", "pid", "created_with")
 
 
-def replay_scheduled_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_scheduled_syncs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work off all scheduler messages, and show each run's attempts."""
     inputs = Inputs(spark, data_dir)
     triggers, events = inputs.sync_triggers.read(), inputs.calendar_events.read()
-    attempts = replay(triggers, events, _new_ledger(inputs), ModelStore.of(inputs))
+    attempts = replay(triggers, events, _ledger(inputs, output_dir), ModelStore.of(inputs))
     return attempts.select("trigger_id", *EVENT_KEY, "start_tm", "model_id", "predicted_name", "pid", "status")
 
 
 def export_entry_payloads(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, wrap_days: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF, wrap_days: bool = False
 ) -> DataFrame:
     """Write one JSON upload request per missing entry, and show the requests as read back."""
     inputs = Inputs(spark, data_dir)
-    export = RequestExport(spark, scratch_folder(spark, "export"))
+    export = RequestExport(spark, output_dir or scratch_folder(spark))
     export.run(inputs.calendar_events.read(), inputs.time_entries.read(), ModelStore.of(inputs), as_of, wrap_days)
     return (
         export.requests.read()

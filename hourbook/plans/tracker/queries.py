@@ -32,17 +32,17 @@ def entries_in_lookback(
     return normalize_entries(fetched).select("entry_id", "owner_id", *_ENTRY)
 
 
-def ingest_entry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_entry_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw tracker responses, and show each record and each bad page."""
-    loader = PageLoader.for_entries(spark, scratch_folder(spark, "ingest"))
+    loader = PageLoader.for_entries(spark, output_dir or scratch_folder(spark))
     loader.load(Inputs(spark, data_dir).entry_pages.read())
     return parse_entries(loader.outcomes()).select("page_id", "record_no", "owner_id", "outcome", "entry_id", *_ENTRY)
 
 
-def merge_fetched_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_fetched_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the fetched records into the stored entries, and show each entry's winning version."""
     inputs = Inputs(spark, data_dir)
-    merge = EntryMerge(spark, scratch_folder(spark, "merge"), inputs.time_entries)
+    merge = EntryMerge(spark, output_dir or scratch_folder(spark), inputs.time_entries)
     merge.run(inputs.entry_pages.read())
     return parse_entries(merge.entries.read()).select("entry_id", "owner_id", "merge_action", *_ENTRY, "logged_at")
 

@@ -17,11 +17,11 @@ from hourbook.learning.validation import TRIAL_BUDGET, cross_validate, trial_rep
 from hourbook.operators.examples import EXAMPLE_KEY, split_train_test
 from hourbook.operators.schedule import retraining_runs
 from hourbook.plans import AS_OF
-from hourbook.plans.shared import all_examples, folded_examples, train_and_test
+from hourbook.plans.shared import all_examples, folded_examples, output_table, train_and_test
 from hourbook.scale.checkpoints import materialize, scratch_folder
 from hourbook.sources import schemas
 from hourbook.sources.inputs import Inputs
-from hourbook.sources.tables import Table, empty_frame
+from hourbook.sources.tables import empty_frame
 
 _RETRAINED = """
     owner_id bigint, event_id string, entry_id bigint, label string, split string,
@@ -34,29 +34,29 @@ def _folded_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(train)
 
 
-def train_project_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_project_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the shared classifier, save it, and predict the held-out examples with the saved copy."""
     inputs = Inputs(spark, data_dir)
     train, test = train_and_test(inputs)
-    store = ModelStore.at(spark, scratch_folder(spark, "models"))
+    store = ModelStore.at(spark, output_dir or scratch_folder(spark))
     store.register(train_classifier(train), inputs.projects.read(), AS_OF)
     return predict_with_newest(test, store, [*EXAMPLE_KEY, "label"]).select(*EXAMPLE_KEY, "label", "predicted_name")
 
 
-def fit_final_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_final_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the classifier on all examples, held-out ones included, and publish its weights as a table."""
     model = train_classifier(all_examples(Inputs(spark, data_dir)))
     schema = "label string, feature string, token string, idf double, weight double"
-    published = Table(spark, scratch_folder(spark, "weights"), schema)
+    published = output_table(spark, output_dir, "final_weights", schema)
     published.replace(model.to_stored().select(*INPUT, "idf", F.inline("weights")))
     return published.read()
 
 
-def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every train example with a model of the other two folds. The fold scores go to a table."""
     predicted = cross_validate(_folded_train(spark, data_dir))
     predicted = materialize(predicted.select(*EXAMPLE_KEY, "fold", "label", "predicted_name"))
-    report = Table(spark, scratch_folder(spark, "fold-scores"), SCORE_GRID_SCHEMA)
+    report = output_table(spark, output_dir, "fold_scores", SCORE_GRID_SCHEMA)
     report.replace(fold_report(confusion_counts(predicted, "fold")))
     return predicted
 
@@ -67,11 +67,15 @@ def tune_classifier(spark: SparkSession, data_dir: str, budget: int = TRIAL_BUDG
 
 
 def retrain_and_register(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, trials: int = TRIAL_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    trials: int = TRIAL_BUDGET,
 ) -> DataFrame:
     """Run the nightly retraining, then predict its examples with the model fetched back from the store."""
     inputs = Inputs(spark, data_dir)
-    retrainer = Retrainer(inputs, scratch_folder(spark, "retraining"))
+    retrainer = Retrainer(inputs, output_dir or scratch_folder(spark))
     run = retrainer.run(as_of, trials=trials)
     if run is None:
         return empty_frame(spark, _RETRAINED)
@@ -82,20 +86,24 @@ def retrain_and_register(
     return final.join(holdout, EXAMPLE_KEY, "left").select(*example, "holdout_prediction", "final_prediction")
 
 
-def per_owner_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_owner_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and store one private classifier per person, and predict that person's held-out examples."""
-    owner_models = Table(spark, scratch_folder(spark, "owner-models"), f"owner_id bigint, {schemas.MODEL_INPUT}")
+    owner_models = output_table(spark, output_dir, "owner_models", f"owner_id bigint, {schemas.MODEL_INPUT}")
     return experiments.per_owner_classifiers(*train_and_test(Inputs(spark, data_dir)), owner_models)
 
 
 def walk_forward_retraining(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 4, 9), last_day: date = date(2025, 4, 15)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = date(2025, 4, 9),
+    last_day: date = date(2025, 4, 15),
 ) -> DataFrame:
     """Retrain on every weekday night of a period, and predict the examples up to the next night."""
     inputs = Inputs(spark, data_dir)
     runs = retraining_runs(first_day, last_day)
     until = runs[-1] + timedelta(days=1)
-    store = ModelStore.at(spark, scratch_folder(spark, "models"))
+    store = ModelStore.at(spark, output_dir or scratch_folder(spark))
     return experiments.walk_forward(all_examples(inputs), inputs.projects.read(), store, runs, until)
 
 
