@@ -14,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Sweeps over the examples per step, and the steps taken by a model that fits in a single shard.
+# Sweeps over the examples per solve.
 _EPOCHS = 3
-_LONE_STEPS = 5
+# Solves, each anchored at the one before, that a shard runs before it hears from others, or if there are none.
+_OPENING_SOLVES = 2
+_LONE_SOLVES = 10
 # How firmly a weight is tied to its anchor, per unit of its input's Euclidean norm in the shard.
 _STIFFNESS = 2.0
 # Over-relaxation: how much further than its own solution a shard proposes to move while iterations remain.
@@ -61,8 +63,28 @@ def invert_shard(examples: pa.Table, key: str) -> pa.Table:
     return postings.rename_columns({f"{name}_list": f"{name}s" for name in listed})
 
 
+class _Block:
+    """A few consecutive examples, and the `inputs` that any of them holds."""
+
+    def __init__(self, row: np.ndarray, column: np.ndarray, value: np.ndarray):
+        self.examples = slice(row[0], row[-1] + 1)
+        self.inputs, own_column = np.unique(column, return_inverse=True)
+        self._cells, self._value = (row - row[0], own_column), value
+
+    def matrix(self) -> np.ndarray:
+        """The examples by the block's inputs. It is built on demand, so that a shard stays sparse in memory."""
+        matrix = np.zeros((self.examples.stop - self.examples.start, len(self.inputs)), np.float32)
+        matrix[self._cells] = self._value
+        return matrix
+
+
+def _times(matrix: np.ndarray, stack: np.ndarray) -> np.ndarray:
+    """The matrix product along the first axis of `stack`."""
+    return (matrix @ stack.reshape(len(stack), -1)).reshape(len(matrix), *stack.shape[1:])
+
+
 class _Shard:
-    """A shard's examples as a sparse matrix in row order, with the dual variable of each."""
+    """A shard's examples in blocks, with one dual variable per example and machine."""
 
     def __init__(self, inputs: pa.Table, step: Step):
         row, count, label_no = (pc.list_flatten(inputs[name]).to_numpy() for name in ("rows", "counts", "label_nos"))
@@ -70,18 +92,22 @@ class _Shard:
         value = count * inputs["idf"].to_numpy()[column]
         in_text = inputs["is_term"].to_numpy()[column]
         value[in_text] /= np.sqrt(np.bincount(row, value**2 * in_text))[row[in_text]]
-        order = np.argsort(row, kind="stable")
-        self.row, self.column, self.value = row[order], column[order], value[order]
-        self.starts = np.flatnonzero(np.diff(self.row, prepend=-1))
-
-        self.is_bias = inputs["model_labels"].is_valid().to_numpy()
-        self.labels = np.array(inputs["model_labels"].drop_null()[0].as_py())
-        self.targets = np.where(label_no[order][self.starts, None] == self.labels, 1.0, -1.0)
-        self.duals = np.zeros((len(self.starts), len(step.settings), len(self.labels)))
+
+        by_row = np.argsort(row, kind="stable")
+        row_starts = np.flatnonzero(np.diff(row[by_row], prepend=-1))
+        # Common inputs stiffen with the root of the shard's size, so that many examples can share a step.
+        block_rows = int(np.sqrt(len(row_starts)) / 2) + 1
+        block_cells = np.split(by_row, row_starts[block_rows::block_rows])
+        self.blocks = [_Block(row[cells], column[cells], value[cells]) for cells in block_cells]
+
+        self.is_bias = pc.list_value_length(inputs["model_labels"]).to_numpy() > 0
+        self.labels = pc.list_flatten(inputs["model_labels"]).to_numpy()
+        self.targets = np.where(label_no[by_row[row_starts], None, None] == self.labels, 1, -1).astype(np.float32)
+        self.duals = np.zeros((len(row_starts), len(step.settings), len(self.labels)), np.float32)
         self.stiffness = _STIFFNESS * np.sqrt(np.bincount(column, value**2))
 
-        # A weight's penalty is divided among the shards that hold its input.
-        share = inputs["example_count"].to_numpy() / inputs["holders"].to_numpy()
+        # A weight's penalty is divided among the shards that hold its input. The intercept has none.
+        share = inputs["example_count"].to_numpy() / inputs["holders"].to_numpy() * ~self.is_bias
         self.penalty = np.outer(share, [settings.regularisation for settings in step.settings])
         self.is_free = ~np.outer(self.is_bias, [not settings.fit_intercept for settings in step.settings])
         self.random = np.random.default_rng(step.seed)
@@ -90,35 +116,32 @@ class _Shard:
     def solve(self, anchor: np.ndarray | float, stiffness: np.ndarray) -> np.ndarray:
         """Weights that nearly minimise hinge loss + penalty + `stiffness` x squared distance from `anchor`.
 
-        This is dual coordinate descent (Hsieh et al., 2008), resumed from the duals of the last call.
+        This is dual coordinate descent (Hsieh et al., 2008) on a block of examples at a time, resumed from
+        the duals of the last call. An example's step is shortened by its overlap with the rest of its
+        block, so that their simultaneous steps cannot overshoot.
         """
-        # The intercept is not penalised, except while it has no anchor to keep the steps finite.
-        penalty = self.penalty * ~(self.is_bias & (stiffness > 0))[:, None]
-        # How far a weight gives way to a unit of force.
-        give = (self.is_free / (penalty + stiffness[:, None]))[:, :, None]
-        weights = give * (stiffness[:, None, None] * anchor + self._push())
-
-        moves = self.value[:, None, None] * give[self.column]
-        curvature = np.maximum(np.add.reduceat(self.value[:, None, None] * moves, self.starts), 1e-12)
-        lowest, highest = np.minimum(self.targets, 0), np.maximum(self.targets, 0)
-        bounds = [*self.starts.tolist(), len(self.row)]
+        # How far a weight gives way to a unit of force from the anchor or the examples.
+        give = (self.is_free / (self.penalty + stiffness[:, None]))[:, :, None].astype(np.float32)
+        weights = np.zeros((len(give), *self.duals.shape[1:]), np.float32)
+        weights += give * stiffness[:, None, None] * anchor
+        visits = []
+        for block in self.blocks:
+            matrix, own_give = block.matrix(), give.take(block.inputs, axis=0)
+            weights[block.inputs] += own_give * _times(matrix.T, self.duals[block.examples])
+            overlap = _times(matrix * matrix.sum(axis=0), own_give)
+            visits.append((block, own_give, 1 / np.maximum(overlap, 1e-12)))
+
         for _ in range(_EPOCHS):
-            for example in self.random.permutation(len(self.starts)).tolist():
-                cells = slice(bounds[example], bounds[example + 1])
-                touched, dual = weights.take(self.column[cells], axis=0), self.duals[example]
-                score = (self.value[cells] @ touched.reshape(len(touched), -1)).reshape(dual.shape)
-                wanted = dual + (self.targets[example] - score) / curvature[example]
-                change = np.minimum(np.maximum(wanted, lowest[example]), highest[example]) - dual
-                dual += change
-                weights[self.column[cells]] = touched + moves[cells] * change
+            self.random.shuffle(visits)
+            for block, own_give, step_size in visits:
+                matrix, touched = block.matrix(), weights.take(block.inputs, axis=0)
+                targets, duals = self.targets[block.examples], self.duals[block.examples]
+                wanted = duals + step_size * (targets - _times(matrix, touched))
+                change = targets * (targets * wanted).clip(0, 1) - duals
+                duals += change
+                weights[block.inputs] = touched + own_give * _times(matrix.T, change)
         return weights
 
-    def _push(self) -> np.ndarray:
-        """How hard the examples push on each weight: the sum of their values times their duals."""
-        machines = self.duals.reshape(len(self.starts), -1).T
-        pushes = [np.bincount(self.column, self.value * duals[self.row]) for duals in machines]
-        return np.stack(pushes, axis=1).reshape(-1, *self.duals.shape[1:])
-
     def unpack(self, lists: pa.ChunkedArray) -> np.ndarray:
         """Rows of weights over all labels as an array over this model's labels."""
         flat = pc.list_flatten(lists).to_numpy().astype(np.float64)
@@ -144,12 +167,10 @@ def advance_shard(inputs: pa.Table, previous: pa.Table | None, step: Step) -> pa
     is_lone = inputs["shard_count"][0].as_py() == 1
     is_shared = ((inputs["holders"].to_numpy() > 1) | shard.is_bias) & (not is_lone)
 
-    if is_lone:
+    if previous is None:
         proposals = 0.0
-        for _ in range(_LONE_STEPS):
+        for _ in range(_LONE_SOLVES if is_lone else _OPENING_SOLVES):
             proposals = shard.solve(proposals, shard.stiffness)
-    elif previous is None:
-        proposals = shard.solve(0.0, np.zeros_like(shard.stiffness))
     else:
         previous = previous.sort_by(_INPUT_ORDER)
         shard.duals[:] = pc.list_flatten(previous["duals"]).to_numpy().reshape(shard.duals.shape)
