@@ -11,11 +11,12 @@ from hourbook.functions.times import wrap_to_day
 from hourbook.jobs.export import RequestExport
 from hourbook.jobs.ledger import EntryLedger
 from hourbook.jobs.retrain import Retrainer
-from hourbook.jobs.sync import backfill, replay, sync
+from hourbook.jobs.sync import attempt_uploads, backfill, replay, sync
 from hourbook.learning.store import ModelStore
 from hourbook.operators.entries import parse_entries
 from hourbook.operators.events import EVENT_KEY
 from hourbook.plans import AS_OF
+from hourbook.plans.shared import pending_events
 from hourbook.scale.checkpoints import scratch_folder
 from hourbook.sources.inputs import Inputs
 
@@ -71,6 +72,12 @@ def backfill_time_entries(
     return entries.select(*key, "start_tm", "stop_tm", "description", "duration", "pid", "created_with")
 
 
+def entry_write_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """A dry run of the backfill: whether each past pending event can be logged, and if not, why."""
+    inputs = Inputs(spark, data_dir)
+    return attempt_uploads(pending_events(inputs, as_of), ModelStore.of(inputs))
+
+
 def replay_scheduled_syncs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work off all scheduler messages, and show each run's attempts."""
     inputs = Inputs(spark, data_dir)

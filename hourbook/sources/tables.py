@@ -15,6 +15,9 @@ from hourbook.scale.bounds import value_range
 from hourbook.scale.checkpoints import materialize
 from hourbook.scale.joins import join_null_safe
 
+# A large backlog is worked off in batches of this many files, so that a stop loses little work.
+DEFAULT_FILES_PER_BATCH = 10_000
+
 _SNAPSHOT = "snapshot"
 
 
@@ -54,9 +57,8 @@ class SourceTable:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's present and future files as a stream."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = files_per_batch or DEFAULT_FILES_PER_BATCH
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", limit)
         file_system, path = _file_system(self.spark, self.path)
         if file_system.getFileStatus(path).isDirectory():
             return reader.parquet(self.path)
