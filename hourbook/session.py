@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from hourbook.scale.checkpoints import is_local
+
 # These must be known when Spark starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -30,8 +32,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. A recommended setting applies unless `settings` or the cluster sets it otherwise."""
     builder = SparkSession.builder.appName("hourbook").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    recommended, configured = dict(RECOMMENDED_SETTINGS), spark.sparkContext.getConf()
+    if is_local(spark):
+        recommended["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in recommended.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark

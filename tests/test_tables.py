@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from hourbook.sources.tables import KeyedTable, Table
 from tests.support.compare import values
