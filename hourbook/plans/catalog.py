@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 AREAS = ("sync", "calendar", "tracker", "reconciliation", "schedule", "examples", "training", "scoring", "streams")
 
 
-def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every area's `queries` module."""
-    modules = [import_module(f"hourbook.plans.{area}.queries") for area in AREAS]
+def catalog(areas: Sequence[str] = AREAS) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the areas' `queries` modules."""
+    modules = [import_module(f"hourbook.plans.{area}.queries") for area in areas]
     return {
         name: function
         for module in modules

@@ -35,6 +35,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     recommended, configured = dict(RECOMMENDED_SETTINGS), spark.sparkContext.getConf()
     if is_local(spark):
         recommended["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        recommended["spark.sql.files.openCostInBytes"] = "1m"
     for name, value in recommended.items():
         if not configured.contains(name):
             spark.conf.set(name, value)

@@ -50,9 +50,9 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
-    assert actual.columns == expected.column_names
-    found, wanted = values(actual, *actual.columns), values(expected, *actual.columns)
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+    assert actual.schema.names == expected.column_names
+    found, wanted = values(actual, *expected.column_names), values(expected, *expected.column_names)
     differences = [pair for pair in zip(found, wanted) if not all(map(_same, *pair))]
     assert not differences, f"found {differences[0][0]}, expected {differences[0][1]}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"

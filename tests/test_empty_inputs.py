@@ -2,9 +2,9 @@
 
 import pytest
 
-from hourbook.plans.catalog import catalog
 from tests.support.compare import values
 from tests.support.rows import event, projects, sighting, write_tables
+from tests.support.running import run_queries
 
 LEARNING_QUERIES = [
     "assemble_features",
@@ -29,11 +29,16 @@ def nothing_logged(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("nothing-logged"), projects=projects("Delivery"), **tables)
 
 
+@pytest.fixture(scope="module")
+def runs(spark, nothing_logged):
+    return run_queries(spark, nothing_logged, [*LEARNING_QUERIES, "approx_feature_widths"])
+
+
 @pytest.mark.parametrize("name", LEARNING_QUERIES)
-def test_no_examples_give_no_rows(spark, nothing_logged, name):
-    assert catalog()[name](spark, nothing_logged).collect() == []
+def test_no_examples_give_no_rows(runs, name):
+    assert len(runs[name].result()) == 0
 
 
-def test_every_feature_has_a_width_even_without_examples(spark, nothing_logged):
-    widths = catalog()["approx_feature_widths"](spark, nothing_logged)
+def test_every_feature_has_a_width_even_without_examples(runs):
+    widths = runs["approx_feature_widths"].result()
     assert values(widths, "value_count", "distinct_estimate") == [(0, 0)] * 14

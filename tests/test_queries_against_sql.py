@@ -6,22 +6,39 @@ from hourbook.plans.catalog import catalog
 from hourbook.plans.statements import has_statement
 from hourbook.scale.bounds import BROADCAST_LIMIT_SETTING
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.running import run_queries
 
-EXACT_QUERIES = [name for name in catalog() if has_statement(name)]
+pytestmark = pytest.mark.parametrize("name", [name for name in catalog() if has_statement(name)])
 
 
-def check(spark, data_dir, name):
-    expected = run_sql(data_dir, name)
+def selected_names(request):
+    """The queries of those selected tests that use the requesting fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_queries(spark, sample_dir, selected_names(request))
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    """Planned as for large tables: nothing is broadcast by size, and groups straddle partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_LIMIT_SETTING, -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return run_queries(session, awkward_dir, selected_names(request))
+
+
+def check(run, expected):
     assert len(expected) > 0
-    assert_same_rows(catalog()[name](spark, data_dir), expected)
+    assert_same_rows(run.result(), expected)
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+def test_on_sample_tables(sample_runs, sample_dir, name):
+    check(sample_runs[name], run_sql(sample_dir, name))
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_awkward_tables_planned_like_large_ones(spark, awkward_dir, configure, many_slices, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: -1})
-    check(spark, awkward_dir, name)
+def test_on_awkward_tables(awkward_runs, awkward_dir, name):
+    check(awkward_runs[name], run_sql(awkward_dir, name))
