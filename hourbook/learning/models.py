@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourbook.learning.encoding import ALL_FEATURES, BIAS, INPUT, TERM, FeatureSet, input_cells
-from hourbook.scale.bounds import broadcast_if_small, collect_bounded
+from hourbook.scale.bounds import broadcast_if_small, collect_bounded, is_small
+from hourbook.scale.checkpoints import materialize
 
 MAX_LABELS = 2_000
 
@@ -64,13 +65,24 @@ class LinearModels:
         return replace(self, weights=self.weights.where(F.col(self.key) == key_value))
 
     @cached_property
-    def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.weights)
+    def _is_small(self) -> bool:
+        return is_small(self.weights)
+
+    def narrowed_to(self, rows: DataFrame) -> LinearModels:
+        """Models that score the materialized `rows` as these do, for when the rows are few and the models large.
+
+        The weights are scanned for the inputs that the rows hold, instead of being shuffled whole.
+        """
+        if self._is_small or not is_small(rows.select(self.key, *self.features.columns)):
+            return self
+        model_input = [self.key, *INPUT]
+        held = materialize(input_cells(rows, [self.key], self.features).select(*model_input).distinct())
+        return replace(self, weights=materialize(self.weights.join(broadcast_if_small(held), model_input, "left_semi")))
 
     def match_inputs(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The cells of `rows` with the `idf` and `weights` of the row's model; both null for unknown inputs."""
         cells = input_cells(rows, [*keep, self.key], self.features)
-        return cells.join(self._lookup, [self.key, *INPUT], "left")
+        return cells.join(F.broadcast(self.weights) if self._is_small else self.weights, [self.key, *INPUT], "left")
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Score each row with the model that its `key` column names.

@@ -78,8 +78,9 @@ class ModelStore:
         return self.fetch([model_id for (model_id,) in wanted])
 
     def predict(self, model_id: int, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Score all of `rows` with one stored model; see `LinearModels.predict`."""
-        return self.fetch([model_id]).predict(rows.withColumn("model_id", F.lit(model_id).cast("bigint")), keep)
+        """Score the materialized `rows` with one stored model; see `LinearModels.predict`."""
+        assigned = rows.withColumn("model_id", F.lit(model_id).cast("bigint"))
+        return self.fetch([model_id]).narrowed_to(assigned).predict(assigned, keep)
 
     def register(self, model: LinearModels, projects: DataFrame, stored_at: datetime) -> ModelVersion:
         """Add one model and its project list as a new version.

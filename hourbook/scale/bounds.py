@@ -10,16 +10,19 @@ BROADCAST_LIMIT_SETTING = "spark.hourbook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure `rows` and mark them for broadcast if they fit the limit.
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether `rows` fit the broadcast limit.
 
-    Larger inputs are left to a shuffle join, whose hot keys adaptive execution splits. Measuring reads
-    the rows once, so pass a stored or materialized frame, with no nesting beyond arrays of numbers.
+    This reads the rows once, so pass a stored or materialized frame, with no nesting beyond arrays of numbers.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = " + ".join(_field_bytes(field) for field in rows.schema)
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= limit else rows
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark small `rows` for broadcast. Others are left to a shuffle join, whose hot keys adaptive execution splits."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def _field_bytes(field: StructField) -> str:

@@ -113,6 +113,10 @@ class Table:
             return rows
         return conform(self.base.read(), self.schema).unionByName(rows)
 
+    def is_written(self) -> bool:
+        """Whether any write has been committed."""
+        return bool(self._parts())
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The table within the range that the materialized `rows` span in the `sorted_by` column."""
         if self.sorted_by is None:
@@ -122,7 +126,7 @@ class Table:
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of the materialized `rows` whose `keys` the table does not hold yet."""
-        if self.base is None and not self._parts():
+        if self.base is None and not self.is_written():
             return rows
         return materialize(join_null_safe(rows, self.read_around(rows).select(*keys).distinct(), keys, "left_anti"))
 

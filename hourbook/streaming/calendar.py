@@ -109,7 +109,7 @@ class SightingPredictions(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self.predictions.missing(batch, ["sighting_id"])
         assigned = unseen.withColumn("model_id", model_current_at(self.store.history(), "polled_at"))
-        models = self.store.fetch_for(assigned)
+        models = self.store.fetch_for(assigned).narrowed_to(assigned)
         predicted = models.predict(assigned.dropDuplicates(["sighting_id"]), ["sighting_id", *EVENT_KEY, "polled_at"])
         self.predictions.append(predicted)
 

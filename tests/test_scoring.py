@@ -7,6 +7,7 @@ from hourbook.learning.metrics import METRICS, fold_report
 from hourbook.learning.store import ModelStore, predict_with_newest
 from hourbook.operators.events import EVENT_KEY, event_features
 from hourbook.plans.catalog import catalog
+from hourbook.scale.bounds import BROADCAST_LIMIT_SETTING
 from tests.support.compare import records, values
 from tests.support.crashes import crash_at
 from tests.support.rows import at, event, frame, keyword_model, model, projects, write_tables
@@ -54,6 +55,15 @@ def test_scores_margins_and_ties(make_inputs):
     ]
 
 
+def test_a_large_model_is_narrowed_to_the_inputs_of_a_small_batch(make_inputs, configure):
+    weights = {("bias", ""): {"a": 0.0, "b": 0.1}, **{("term", f"word{no}"): {"a": float(no)} for no in range(500)}}
+    inputs = make_inputs(**model(1, "00:00", weights, []), calendar_events=[event("e", "09:00", "word7 unknown")])
+    rows, store = event_features(inputs.calendar_events.read()), ModelStore.of(inputs)
+    configure({BROADCAST_LIMIT_SETTING: 5_000})
+    assert values(store.fetch([1]).narrowed_to(rows.selectExpr("*", "1 AS model_id")).weights, "token") == ["", "word7"]
+    assert values(store.predict(1, rows, EVENT_KEY), "predicted_name", "score") == [("a", 7.0)]
+
+
 def test_metrics_of_a_known_confusion_matrix(spark):
     counts = [(0, "a", "a", 3), (0, "a", "b", 1), (0, "b", "b", 1), (0, "b", "c", 1), (1, "a", "a", 2)]
     report = fold_report(frame(counts, "fold int, label string, predicted_name string, example_count bigint"))
