@@ -7,7 +7,7 @@ the constant bias. A *cell* says how often one row holds one input.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +41,6 @@ class FeatureSet:
 
     text: str | None = "event_text"
     categories: tuple[str, ...] = CATEGORICAL_FEATURES
-    bias: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -50,9 +49,8 @@ class FeatureSet:
 
 
 ALL_FEATURES = FeatureSet()
-TERMS_AND_CATEGORIES = FeatureSet(bias=False)
-TERMS = FeatureSet(categories=(), bias=False)
-CATEGORIES = FeatureSet(text=None, bias=False)
+TERMS = FeatureSet(categories=())
+CATEGORIES = FeatureSet(text=None)
 
 
 def with_cells(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
@@ -64,9 +62,7 @@ def with_cells(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFram
     def cell(feature: str, token: str, count: str = "1") -> str:
         return f"named_struct('feature', '{feature}', 'token', {token}, 'count', {count})"
 
-    fixed = [cell(name, f"CAST({name} AS string)") for name in features.categories]
-    if features.bias:
-        fixed.append(cell(BIAS, "''"))
+    fixed = [cell(BIAS, "''"), *(cell(name, f"CAST({name} AS string)") for name in features.categories)]
     cells = f"array({', '.join(fixed)})"
     if features.text:
         run_ends = "array_remove(transform(_tokens, (token, i) -> if(token <=> get(_tokens, i + 1), -1, i)), -1)"
@@ -82,94 +78,72 @@ def input_cells(rows: DataFrame, keep: Sequence[str], features: FeatureSet = ALL
     return with_cells(rows, features).select(*keep, F.inline_outer("cells")).where(F.col("token").isNotNull())
 
 
-def smooth_idf(doc_freq: Column, documents: Column) -> Column:
-    """Inverse document frequency, smoothed and shifted so that a term in every document weighs 1."""
-    return F.log((1 + documents) / (1 + doc_freq)) + 1
+def input_idf(documents: Column) -> Column:
+    """A term's inverse document frequency from its `doc_freq`, and 1 for any other input.
 
-
-def fit_vocabulary(train: DataFrame) -> DataFrame:
-    """Every `term` of the training texts with its `doc_freq`, `total_count` and `idf`."""
-    counted = materialize(
-        input_cells(train, [], FeatureSet(categories=()))
-        .groupBy(*INPUT)
-        .agg(F.count("*").alias("doc_freq"), F.sum("count").alias("total_count"))
-    )
-    documents = counted.where(F.col("feature") == BIAS).select("doc_freq").scalar()
-    return counted.where(F.col("feature") == TERM).select(
-        F.col("token").alias("term"), "doc_freq", "total_count", smooth_idf(F.col("doc_freq"), documents).alias("idf")
-    )
-
-
-def with_term_index(vocabulary: DataFrame) -> DataFrame:
-    """Number the terms from 0 in code point order."""
-    return with_position(vocabulary, [], ["term"], "term_index")
-
-
-def tfidf_weights(rows: DataFrame, vocabulary: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each row's known terms with their vocabulary columns, `term_count` and unit-length `weight`.
-
-    The `keep` columns must identify a row.
+    It is smoothed and shifted, so that a term in all `documents` still weighs 1.
     """
-    counts = input_cells(rows, keep, TERMS).withColumnsRenamed({"token": "term", "count": "term_count"})
-    product = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keep)))
-    return counts.drop("feature").join(broadcast_if_small(vocabulary), "term").withColumn("weight", product / length)
-
+    return F.when(F.col("feature") == TERM, F.log((1 + documents) / (1 + F.col("doc_freq"))) + 1).otherwise(1.0)
 
-def fit_categories(train: DataFrame) -> DataFrame:
-    """Every value of each categorical feature with its `example_count`, one-hot `slot` and `category_index`.
-
-    Slots number all values from 0; the index numbers them within their feature, in code point order.
-    """
-    counted = (
-        input_cells(train, [], CATEGORIES)
-        .groupBy("feature", F.col("token").alias("category"))
-        .agg(F.count("*").alias("example_count"))
-    )
-    block = F.array_position(F.lit(list(CATEGORICAL_FEATURES)), F.col("feature"))
-    slots = with_position(counted, [], [block, "category"], "slot")
-    # One row per feature.
-    block_starts = F.broadcast(slots.groupBy("feature").agg(F.min("slot").alias("block_start")))
-    indexed = slots.join(block_starts, "feature").withColumn("category_index", F.col("slot") - F.col("block_start"))
-    return indexed.drop("block_start")
-
-
-def _category_slots(rows: DataFrame, dictionary: DataFrame, keep: Sequence[str], how: str) -> DataFrame:
-    slots = broadcast_if_small(dictionary.select("feature", F.col("category").alias("token"), "slot"))
-    # The bias cell matches no slot, but keeps a row without any value in a left join.
-    return input_cells(rows, keep, FeatureSet(text=None)).join(slots, INPUT, how)
-
-
-def one_hot_slots(rows: DataFrame, dictionary: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each row's ascending `slots` and the encoding's `width`. A value unseen in training sets no slot."""
-    dictionary = materialize(dictionary.select("feature", "category", "slot"))
-    return (
-        _category_slots(rows, dictionary, keep, "left")
-        .groupBy(*keep)
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-        .withColumn("width", F.lit(dictionary.count()).cast("bigint"))
-    )
 
+@dataclass(frozen=True)
+class Encoder:
+    """The `inputs` seen in training, each with its `doc_freq`, `total_count` and `idf`. There is no size limit."""
+
+    features: FeatureSet
+    inputs: DataFrame
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: FeatureSet = ALL_FEATURES) -> Encoder:
+        """Count the inputs of `train` in one pass; the bias cells count its rows along the way."""
+        counted = materialize(
+            input_cells(train, [], features)
+            .groupBy(*INPUT)
+            .agg(F.count("*").alias("doc_freq"), F.sum("count").alias("total_count"))
+        )
+        documents = counted.where(F.col("feature") == BIAS).select("doc_freq").scalar()
+        return cls(features, counted.where(F.col("feature") != BIAS).withColumn("idf", input_idf(documents)))
+
+    def numbered(self) -> Encoder:
+        """Give the inputs an `index` from 0: terms first, then each category's block, in code point order."""
+        block = F.array_position(F.lit([TERM, *self.features.categories]), F.col("feature"))
+        return replace(self, inputs=materialize(with_position(self.inputs, [], [block, "token"], "index")))
+
+    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each row's known inputs with their `count` and `value`. The `keep` columns must identify a row.
+
+        A category has value 1. A row's terms have their counts times idf, scaled together to unit length.
+        """
+        product = F.when(F.col("feature") == TERM, F.col("count") * F.col("idf"))
+        length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keep)))
+        return self._matched(rows, keep, "inner").withColumn("value", F.coalesce(product / length, F.lit(1.0)))
+
+    def slots(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each row's ascending input indexes as `slots`, with the `width` of this `numbered` encoder."""
+        return (
+            self._matched(rows, keep, "left")
+            .groupBy(*keep)
+            .agg(F.sort_array(F.collect_list("index")).alias("slots"))
+            .withColumn("width", F.lit(self.inputs.count()).cast("bigint"))
+        )
 
-def feature_matrix(rows: DataFrame, train: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The non-zero cells of `rows` under encoders fitted on `train`: the text block, then the categories."""
-    rows = materialize(rows.select(*keep, *ALL_FEATURES.columns))
-    vocabulary = materialize(with_term_index(fit_vocabulary(train)))
-    dictionary = materialize(fit_categories(train).select("feature", "category", "slot"))
+    def _matched(self, rows: DataFrame, keep: Sequence[str], how: str) -> DataFrame:
+        return input_cells(rows, keep, self.features).join(broadcast_if_small(self.inputs), INPUT, how)
 
-    def block(cells: DataFrame, name: str, index: Column, value: Column) -> DataFrame:
-        cell = {"feature_index": index, "block": F.lit(name), "feature_value": value}
-        return cells.withColumns(cell).select(*keep, *cell)
 
-    text = block(tfidf_weights(rows, vocabulary, keep), "text", F.col("term_index"), F.col("weight"))
-    slots = _category_slots(rows, dictionary, keep, "inner")
-    return text.unionByName(block(slots, "category", F.col("slot") + vocabulary.count(), F.lit(1.0)))
+def with_index_in_feature(numbered_inputs: DataFrame, name: str) -> DataFrame:
+    """Add each input's zero-based position within the block of its own feature."""
+    # One row per feature.
+    block_starts = F.broadcast(numbered_inputs.groupBy("feature").agg(F.min("index").alias("block_start")))
+    located = numbered_inputs.join(block_starts, "feature")
+    return located.withColumn(name, F.col("index") - F.col("block_start")).drop("block_start")
 
 
 def estimate_feature_widths(train: DataFrame) -> DataFrame:
-    """Per feature, the exact number of values and a HyperLogLog estimate of the distinct ones (within 1%)."""
+    """Per feature, the exact number of values and a HyperLogLog estimate of the distinct ones (0.4% typical error)."""
+    cells = input_cells(train, []).where(F.col("feature") != BIAS)
     # Values are hashed first because the sketch would skip the empty string.
-    values = input_cells(train, [], TERMS_AND_CATEGORIES).select("feature", "count", F.xxhash64("token").alias("hash"))
+    values = cells.select("feature", "count", F.xxhash64("token").alias("hash"))
     every_feature = train.sparkSession.range(1).select(
         F.explode(F.lit([TERM, *CATEGORICAL_FEATURES])).alias("feature"), F.lit(0).alias("count")
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions.times import utc_date, utc_week
-from hourbook.learning.encoding import BIAS, INPUT, fit_vocabulary, tfidf_weights
+from hourbook.learning.encoding import BIAS, INPUT, TERMS, Encoder
 from hourbook.learning.metrics import accuracy_by, confusion_counts, fold_name, score_grid
 from hourbook.learning.store import ModelStore, model_current_at, predict_with_newest, with_newest_models
 from hourbook.operators.events import EVENT_KEY
-from hourbook.operators.examples import EXAMPLE_KEY
+from hourbook.operators.examples import EXAMPLE_KEY, with_folds, with_recency
 from hourbook.operators.uploads import project_targets
 from hourbook.scale.checkpoints import materialize
 
@@ -18,11 +18,12 @@ from hourbook.scale.checkpoints import materialize
 _RANKING_DECIMALS = 6
 
 
-def stored_model_scores(folded: DataFrame, store: ModelStore) -> DataFrame:
+def stored_model_scores(examples: DataFrame, store: ModelStore) -> DataFrame:
     """The newest model's score grid over each fold and the held-out examples."""
-    examples = folded.withColumn("subset", F.coalesce(fold_name(), "split"))
-    predicted = predict_with_newest(examples, store, [*EXAMPLE_KEY, "label", "subset"])
-    return score_grid(confusion_counts(predicted, "subset"))
+    # Scoring comes first, so that the texts need not be shuffled to find the folds.
+    predicted = predict_with_newest(examples, store, [*EXAMPLE_KEY, "label", "start_tm"])
+    subsets = with_folds(with_recency(predicted)).withColumn("subset", F.coalesce(fold_name(), "split"))
+    return score_grid(confusion_counts(subsets, "subset"))
 
 
 def backtest(examples: DataFrame, store: ModelStore) -> DataFrame:
@@ -119,9 +120,10 @@ def outdated_project_targets(features: DataFrame, store: ModelStore, projects: D
 def project_keywords(train: DataFrame, length: int = 20) -> DataFrame:
     """The `length` terms with the greatest total TF-IDF weight in each label's examples."""
     totals = (
-        tfidf_weights(train, fit_vocabulary(train), [*EXAMPLE_KEY, "label"])
-        .groupBy("label", "term")
-        .agg(F.sum("weight").alias("total_weight"), F.count("*").alias("example_count"))
+        Encoder.fit(train, TERMS)
+        .encode(train, [*EXAMPLE_KEY, "label"])
+        .groupBy("label", F.col("token").alias("term"))
+        .agg(F.sum("value").alias("total_weight"), F.count("*").alias("example_count"))
     )
     heaviest_first = Window.partitionBy("label").orderBy(F.round("total_weight", _RANKING_DECIMALS).desc(), "term")
     return (

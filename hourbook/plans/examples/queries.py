@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourbook.learning import encoding, monitoring
+from hourbook.learning.encoding import CATEGORIES, TERM, TERMS, Encoder
 from hourbook.operators import examples
 from hourbook.operators.events import ATTENDEE_COLUMNS, EVENT_KEY
 from hourbook.operators.examples import EXAMPLE_KEY, split_train_test, with_recency, with_split
@@ -59,36 +61,39 @@ def nightly_training_windows(
 def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of the training texts with its index, frequencies and inverse document frequency."""
     train, _ = train_and_test(Inputs(spark, data_dir))
-    vocabulary = encoding.with_term_index(encoding.fit_vocabulary(train))
-    return vocabulary.select("term", "term_index", "doc_freq", "total_count", "idf")
+    terms = Encoder.fit(train, TERMS).numbered().inputs
+    return terms.selectExpr("token AS term", "index AS term_index", "doc_freq", "total_count", "idf")
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's text as term counts and unit-length TF-IDF weights."""
     split = with_split(all_examples(Inputs(spark, data_dir)))
     train, _ = split_train_test(split)
-    weights = encoding.tfidf_weights(split, encoding.fit_vocabulary(train), [*EXAMPLE_KEY, "split"])
-    return weights.select(*EXAMPLE_KEY, "term", "split", "term_count", "weight")
+    cells = Encoder.fit(train, TERMS).encode(split, [*EXAMPLE_KEY, "split"])
+    return cells.selectExpr(*EXAMPLE_KEY, "token AS term", "split", "count AS term_count", "value AS weight")
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted distinct values of every categorical feature in the train examples."""
     train, _ = train_and_test(Inputs(spark, data_dir))
-    return encoding.fit_categories(train).select("feature", "category", "category_index", "example_count")
+    categories = encoding.with_index_in_feature(Encoder.fit(train, CATEGORIES).numbered().inputs, "category_index")
+    return categories.selectExpr("feature", "token AS category", "category_index", "doc_freq AS example_count")
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's categorical features as one-hot slots."""
     split = with_split(all_examples(Inputs(spark, data_dir)))
     train, _ = split_train_test(split)
-    return encoding.one_hot_slots(split, encoding.fit_categories(train), [*EXAMPLE_KEY, "split"])
+    return Encoder.fit(train, CATEGORIES).numbered().slots(split, [*EXAMPLE_KEY, "split"])
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse scoring matrix of the pending events, under encoders fitted on the train examples."""
     inputs = Inputs(spark, data_dir)
     train, _ = train_and_test(inputs)
-    return encoding.feature_matrix(pending_events(inputs), train, EVENT_KEY)
+    cells = Encoder.fit(train).numbered().encode(pending_events(inputs), EVENT_KEY)
+    in_blocks = cells.withColumn("block", F.when(F.col("feature") == TERM, "text").otherwise("category"))
+    return in_blocks.selectExpr(*EVENT_KEY, "index AS feature_index", "block", "value AS feature_value")
 
 
 def approx_feature_widths(spark: SparkSession, data_dir: str) -> DataFrame:

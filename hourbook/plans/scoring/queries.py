@@ -13,7 +13,7 @@ from hourbook.operators import uploads
 from hourbook.operators.events import EVENT_KEY, event_features
 from hourbook.operators.examples import EXAMPLE_KEY
 from hourbook.plans import AS_OF
-from hourbook.plans.shared import all_examples, folded_examples, pending_events
+from hourbook.plans.shared import all_examples, pending_events
 from hourbook.sources.inputs import Inputs
 
 
@@ -34,7 +34,7 @@ def resolve_project_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's accuracy, recall, precision, F1, kappa and MCC on each fold and on the holdout."""
     inputs = Inputs(spark, data_dir)
-    return monitoring.stored_model_scores(folded_examples(inputs), ModelStore.of(inputs))
+    return monitoring.stored_model_scores(all_examples(inputs), ModelStore.of(inputs))
 
 
 def project_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

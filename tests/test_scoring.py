@@ -2,7 +2,7 @@
 
 import pytest
 
-from hourbook.learning.encoding import ALL_FEATURES, fit_categories, fit_vocabulary, one_hot_slots, tfidf_weights
+from hourbook.learning.encoding import TERMS, Encoder, FeatureSet
 from hourbook.learning.metrics import METRICS, fold_report
 from hourbook.learning.store import ModelStore, predict_with_newest
 from hourbook.operators.events import EVENT_KEY, event_features
@@ -16,7 +16,7 @@ from tests.support.rows import at, event, frame, keyword_model, model, projects,
 def test_a_term_in_every_document_keeps_some_weight(spark):
     rows = [(1, "team sync"), (2, "Team review REVIEW"), (3, "team plan"), (4, "sync unseen")]
     texts = frame(rows, "no int, event_text string")
-    found = values(tfidf_weights(texts, fit_vocabulary(texts.where("no < 4")), ["no"]), "no", "term", "weight")
+    found = values(Encoder.fit(texts.where("no < 4"), TERMS).encode(texts, ["no"]), "no", "token", "value")
     expected = {
         (1, "sync"): 0.861037,
         (1, "team"): 0.508542,
@@ -30,9 +30,8 @@ def test_a_term_in_every_document_keeps_some_weight(spark):
 
 
 def test_the_empty_string_is_a_category_and_unseen_values_set_no_slot(spark):
-    ddl = "no int, " + ", ".join(f"{name} string" for name in ALL_FEATURES.columns)
-    rows = frame([{"no": no, "creator": creator} for no, creator in enumerate(["", "a", "z", None])], ddl)
-    encoded = one_hot_slots(rows, fit_categories(rows.where("no < 2")), ["no"])
+    rows = frame(list(enumerate(["", "a", "z", None])), "no int, creator string")
+    encoded = Encoder.fit(rows.where("no < 2"), FeatureSet(None, ("creator",))).numbered().slots(rows, ["no"])
     assert values(encoded, "no", "slots", "width") == [(0, (0,), 2), (1, (1,), 2), (2, (), 2), (3, (), 2)]
 
 
