@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions.text import tokenize
 from hourbook.operators.events import ATTENDEE_COLUMNS
-from hourbook.scale.bounds import broadcast_if_small
+from hourbook.scale.bounds import broadcast_if_small, collect_bounded
 from hourbook.scale.checkpoints import materialize
 from hourbook.scale.ordered import with_position
 
@@ -47,6 +49,10 @@ class FeatureSet:
         """Every column that is read, once."""
         return [name for name in dict.fromkeys((self.text, *self.categories)) if name]
 
+    def covers(self, other: FeatureSet) -> bool:
+        """Whether these features give every input that `other` gives."""
+        return other.text in (None, self.text) and set(other.categories) <= set(self.categories)
+
 
 ALL_FEATURES = FeatureSet()
 TERMS = FeatureSet(categories=())
@@ -105,9 +111,22 @@ class Encoder:
         return cls(features, counted.where(F.col("feature") != BIAS).withColumn("idf", input_idf(documents)))
 
     def numbered(self) -> Encoder:
-        """Give the inputs an `index` from 0: terms first, then each category's block, in code point order."""
-        block = F.array_position(F.lit([TERM, *self.features.categories]), F.col("feature"))
-        return replace(self, inputs=materialize(with_position(self.inputs, [], [block, "token"], "index")))
+        """Number the inputs from 0 in code point order: `position` within their feature, and `index` overall.
+
+        The terms come first, then one block per categorical feature.
+        """
+        positioned = with_position(self.inputs, ["feature"], ["token"], "position")
+        names = F.lit(list(self.block_sizes))
+        starts = F.lit([0, *accumulate(self.block_sizes.values())]).cast("array<bigint>")
+        block_start = F.element_at(starts, F.array_position(names, F.col("feature")).cast("int"))
+        return replace(self, inputs=materialize(positioned.withColumn("index", block_start + F.col("position"))))
+
+    @cached_property
+    def block_sizes(self) -> dict[str, int]:
+        """The number of inputs of each feature, in the order of the blocks."""
+        names = [TERM, *self.features.categories]
+        sizes = dict(collect_bounded(self.inputs.groupBy("feature").count(), len(names), "features"))
+        return {name: sizes.get(name, 0) for name in names}
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each row's known inputs with their `count` and `value`. The `keep` columns must identify a row.
@@ -124,21 +143,13 @@ class Encoder:
             self._matched(rows, keep, "left")
             .groupBy(*keep)
             .agg(F.sort_array(F.collect_list("index")).alias("slots"))
-            .withColumn("width", F.lit(self.inputs.count()).cast("bigint"))
+            .withColumn("width", F.lit(sum(self.block_sizes.values())).cast("bigint"))
         )
 
     def _matched(self, rows: DataFrame, keep: Sequence[str], how: str) -> DataFrame:
         return input_cells(rows, keep, self.features).join(broadcast_if_small(self.inputs), INPUT, how)
 
 
-def with_index_in_feature(numbered_inputs: DataFrame, name: str) -> DataFrame:
-    """Add each input's zero-based position within the block of its own feature."""
-    # One row per feature.
-    block_starts = F.broadcast(numbered_inputs.groupBy("feature").agg(F.min("index").alias("block_start")))
-    located = numbered_inputs.join(block_starts, "feature")
-    return located.withColumn(name, F.col("index") - F.col("block_start")).drop("block_start")
-
-
 def estimate_feature_widths(train: DataFrame) -> DataFrame:
     """Per feature, the exact number of values and a HyperLogLog estimate of the distinct ones (0.4% typical error)."""
     cells = input_cells(train, []).where(F.col("feature") != BIAS)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.times import from_micros
+from hourbook.learning.encoding import ALL_FEATURES
 from hourbook.learning.models import LinearModels
 from hourbook.scale.bounds import collect_bounded
 from hourbook.sources import schemas
@@ -88,6 +89,8 @@ class ModelStore:
         The version row is written last. A run that stops earlier leaves rows under an id that no reader
         asks for, and its restart takes a new id.
         """
+        if not ALL_FEATURES.covers(model.features):
+            raise ValueError("Stored models are scored on the standard features, but this one reads others.")
         model_id = max([time.time_ns() // 1_000, *(known.model_id + 1 for known in self.history())])
         identity = {"model_id": F.lit(model_id), "stored_at": F.lit(stored_at)}
         self.features.append(model.to_stored().withColumns(identity))

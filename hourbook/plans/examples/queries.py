@@ -76,8 +76,8 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted distinct values of every categorical feature in the train examples."""
     train, _ = train_and_test(Inputs(spark, data_dir))
-    categories = encoding.with_index_in_feature(Encoder.fit(train, CATEGORIES).numbered().inputs, "category_index")
-    return categories.selectExpr("feature", "token AS category", "category_index", "doc_freq AS example_count")
+    values = Encoder.fit(train, CATEGORIES).numbered().inputs
+    return values.selectExpr("feature", "token AS category", "position AS category_index", "doc_freq AS example_count")
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:

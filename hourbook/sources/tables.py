@@ -30,7 +30,7 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer removes from the plans that use it."""
-    return conform(spark.range(0).select().limit(0), schema)
+    return conform(spark.range(1).select().where(F.lit(False)), schema)
 
 
 def _file_system(spark: SparkSession, location: str):

@@ -12,7 +12,9 @@ from hourbook.operators.matching import unlogged_events
 from hourbook.plans.catalog import catalog
 from hourbook.scale.bounds import BROADCAST_LIMIT_SETTING
 from hourbook.sources import schemas
-from hourbook.sources.tables import conform
+from hourbook.sources.inputs import Inputs
+from hourbook.sources.tables import conform, empty_frame
+from hourbook.streaming.sync import UnloggedSightings
 from tests.support.rows import keyword_model
 
 
@@ -47,6 +49,19 @@ def test_a_top_ten_is_cut_before_its_shuffle(planned):
     assert re.search(r"WindowGroupLimit .* 10, Partial", planned("review_queue"))
 
 
+def test_an_empty_table_leaves_no_trace_in_a_join(spark):
+    rows = empty_frame(spark, "id bigint").union(spark.range(5))
+    assert not re.search("Union|NestedLoop", plan_of(rows.join(spark.range(3), "id", "left_anti")))
+
+
+def test_the_joins_of_a_micro_batch_run_with_adaptive_execution(spark, awkward_dir, output):
+    plans = []
+    job = UnloggedSightings(Inputs(spark, awkward_dir), output)
+    job.sightings.append = lambda rows: plans.append(plan_of(rows))
+    job.catch_up()
+    assert "AdaptiveSparkPlan" in plans[0] and "NestedLoop" not in plans[0]
+
+
 @pytest.fixture
 def hot_slot(spark, configure, many_slices):
     """Events and entries, a third of each in one slot, under thresholds scaled down to their size."""

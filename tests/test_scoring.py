@@ -1,5 +1,7 @@
 """Encoding, scoring, metrics and the model store, on values worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
 from hourbook.learning.encoding import TERMS, Encoder, FeatureSet
@@ -79,6 +81,8 @@ def test_registering_adds_a_whole_version_or_none(spark, make_inputs, output):
     original = store.fetch([7])
     with crash_at(store.versions, committed=False):
         store.register(original, inputs.projects.read(), at("00:00"))
+    with pytest.raises(ValueError, match="standard features"):
+        store.register(replace(original, features=FeatureSet("summary")), inputs.projects.read(), at("00:00"))
     assert [version.model_id for version in store.history()] == [7]
 
     added = store.register(original, inputs.projects.read(), at("00:00"))
