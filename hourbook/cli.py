@@ -17,7 +17,7 @@ from hourbook.jobs.retrain import Retrainer
 from hourbook.jobs.sync import backfill, replay, sync
 from hourbook.learning.store import ModelStore
 from hourbook.learning.validation import TRIAL_BUDGET
-from hourbook.operators.lookback import TRAINING_LOOKBACK_HOURS
+from hourbook.operators.lookback import SYNC_LOOKBACK_HOURS, TRAINING_LOOKBACK_HOURS
 from hourbook.plans.catalog import catalog
 from hourbook.session import build_session
 from hourbook.sources.inputs import Inputs
@@ -46,8 +46,8 @@ def _show_outcomes(attempts: DataFrame) -> None:
 
 def _sync(inputs: Inputs, args: argparse.Namespace) -> None:
     """Log the recent accepted events that have no time entry."""
-    events = inputs.calendar_events.read()
-    _show_outcomes(sync(events, _ledger(inputs, args), _store(inputs, args), args.as_of, args.lookback_hours))
+    events, ledger, store = inputs.calendar_events.read(), _ledger(inputs, args), _store(inputs, args)
+    _show_outcomes(sync(events, ledger, store, args.as_of, args.lookback_hours, args.cover_long_events))
 
 
 def _backfill(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -92,9 +92,9 @@ def _merge(inputs: Inputs, args: argparse.Namespace) -> None:
 
 
 _STREAMS: dict[str, Callable[[Inputs, argparse.Namespace], StreamJob]] = {
-    "unlogged-events": lambda inputs, args: UnloggedSightings(inputs, args.output),
-    "log-once": lambda inputs, args: LogOnce(inputs, args.output, _store(inputs, args)),
-    "retrain-and-log": lambda inputs, args: RetrainAndLog(inputs, args.output, args.first_night),
+    "unlogged-events": lambda inputs, args: UnloggedSightings(inputs, args.output, args.lookback_hours),
+    "log-once": lambda inputs, args: LogOnce(inputs, args.output, args.lookback_hours, _store(inputs, args)),
+    "retrain-and-log": lambda inputs, args: RetrainAndLog(inputs, args.output, args.lookback_hours, args.first_night),
     "ingest-pages": lambda inputs, args: PageIngest(inputs, args.output),
     "current-events": lambda inputs, args: CurrentEvents(inputs, args.output),
     "model-switch": lambda inputs, args: SightingPredictions(inputs, args.output, _store(inputs, args)),
@@ -138,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="default: now")
         return added
 
-    command("sync", _sync, timed=True).add_argument("--lookback-hours", help="8 if absent or unreadable")
+    syncing = command("sync", _sync, timed=True)
+    syncing.add_argument("--lookback-hours", help=f"{SYNC_LOOKBACK_HOURS} if absent or unreadable")
+    syncing.add_argument("--cover-long-events", action="store_true", help="read entries back to the earliest event")
     command("backfill", _backfill, timed=True)
     command("replay", _replay)
     export = command("export", _export, timed=True)
@@ -152,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="how often to look for new files, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--lookback-hours", type=int, default=SYNC_LOOKBACK_HOURS, help="how far each poll looks back")
     stream.add_argument("--first-night", type=date.fromisoformat, help="retrain-and-log: the first night to train on")
     command("query", _query).add_argument("name", choices=catalog())
     return parser

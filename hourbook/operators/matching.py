@@ -13,6 +13,8 @@ from hourbook.functions import ColumnOrName
 from hourbook.functions.times import seconds_between
 from hourbook.operators.entries import parse_entries, records_work
 from hourbook.operators.events import EVENT_KEY, event_features, flatten_events
+from hourbook.operators.lookback import entries_between
+from hourbook.scale.bounds import value_range
 from hourbook.scale.joins import join_null_safe
 
 SLOT = ["owner_id", "start_tm", "summary"]
@@ -34,6 +36,12 @@ def drop_logged(features: DataFrame, entries: DataFrame) -> DataFrame:
     return join_null_safe(features, logged_slots(entries), SLOT, "left_anti")
 
 
+def drop_logged_nearby(features: DataFrame, entries: DataFrame) -> DataFrame:
+    """`drop_logged` for a materialized batch: only the entries from its stretch of time are read."""
+    span = value_range(features, "start_tm")
+    return drop_logged(features, entries_between(entries, *span)) if span else features
+
+
 def with_logged_flag(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Add `is_logged` to rows that have the slot columns."""
     logged = logged_slots(entries).withColumn("is_logged", F.lit(True))

@@ -1,5 +1,7 @@
 """The command line runs the jobs against one output folder."""
 
+from pathlib import Path
+
 import pytest
 
 from hourbook.cli import main
@@ -30,6 +32,22 @@ def test_retrain_then_sync_then_stream_without_any_given_model(spark, tmp_path,
     assert values(EntryLedger(spark, output).entries.read(), "event_id", "pid") == [("a", 2), ("b", 1)]
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("backfill", "time_entries"),
+        ("replay", "failed_uploads"),
+        ("export --wrap-days", "upload_requests"),
+        ("ingest entries", "loaded_entries"),
+        ("merge events", "merged_events"),
+        ("stream unlogged-events --lookback-hours 4", "unlogged_sightings"),
+    ],
+)
+def test_a_command_writes_its_table(spark, awkward_dir, output, command, table):
+    main([*command.split(), "--input", awkward_dir, "--output", output], spark)
+    assert any(Path(output, table).glob("*/_SUCCESS"))
+
+
 def test_a_query_can_be_written_to_parquet(spark, awkward_dir, output):
     main(["query", "duplicate_entries", "--input", awkward_dir, "--output", output], spark)
     assert "kept_entry_id" in spark.read.parquet(output).columns
