@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, TimestampType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType, TimestampType
 
 BROADCAST_LIMIT_SETTING = "spark.hourbook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure whether `rows` fit the broadcast limit.
-
-    This reads the rows once, so pass a stored or materialized frame, with no nesting beyond arrays of numbers.
-    """
+    """Measure whether `rows` fit the broadcast limit. This reads them, so pass a stored or materialized frame."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = " + ".join(_field_bytes(field) for field in rows.schema)
+    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
@@ -25,14 +22,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"16L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24L + 8L * coalesce(array_size(`{field.name}`), 0)"
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"24L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item_bytes = _value_bytes("item", kind.elementType)
+        return f"24L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item_bytes}), 0)"
     return "8L"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def value_range(rows: DataFrame, column: str) -> tuple[Column, Column] | None:
     """The least and greatest value of a column as literals, which a scan can skip files by. None without values."""
     is_instant = isinstance(rows.schema[column].dataType, TimestampType)
