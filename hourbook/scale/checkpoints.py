@@ -36,5 +36,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, so that every later use sees the same rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.logical().stats().sizeInBytes() < 2**63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop, the number of
+    # digits would grow exponentially until planning stalls, so an absurd estimate is dropped.
+    unestimated = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unestimated, spark)

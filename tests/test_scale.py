@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourbook.scale.bounds import BROADCAST_LIMIT_SETTING, broadcast_if_small, collect_bounded
-from hourbook.scale.checkpoints import shared_folder
+from hourbook.scale.checkpoints import materialize, shared_folder
 from hourbook.scale.joins import join_points_to_spans
 from hourbook.scale.ordered import OrderedGroups, after, before, look_around, with_position
 from tests.support.compare import values
@@ -90,3 +90,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+
+
+def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(6):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63 and rows.count() == 3
