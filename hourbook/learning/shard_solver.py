@@ -1,8 +1,8 @@
 """One task's share of training: the support vector machines of one bounded shard of examples.
 
 Spark splits the examples and reconciles the shards (see `svm`); this module is the arithmetic between.
-Arrays of weights have the shape (inputs, settings, labels), so one sweep over the examples advances
-every one-against-the-rest machine under every candidate setting.
+A shard is one row of arrays. Weights have the shape (inputs, labels), so one sweep over the examples
+advances every one-against-the-rest machine.
 """
 
 from __future__ import annotations
@@ -14,23 +14,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Sweeps over the examples per solve.
-_EPOCHS = 3
-# Solves, each anchored at the one before, that a shard runs before it hears from others, or if there are none.
-_OPENING_SOLVES = 2
-_LONE_SOLVES = 10
-# How firmly a weight is tied to its anchor, per unit of its input's Euclidean norm in the shard.
-_STIFFNESS = 2.0
-# Over-relaxation: how much further than its own solution a shard proposes to move while iterations remain.
+# A shard sweeps twice between moves of its anchors, measures its gap every fifth move, and reports after 20 of those.
+_SWEEPS, _MOVES, _MEASUREMENTS = 2, 5, 20
+# How firmly a weight is tied to its anchor, per root of the number of examples that hold its input.
+_STIFFNESS, _TERM_STIFFNESS = 1.0, 0.3
+# Over-relaxation: how much further than their own solution a step and a proposal go.
 _OVERSHOOT = 0.5
 
-_INPUT_ORDER = [("feature", "ascending"), ("token", "ascending")]
-
-POSTINGS_SCHEMA = "shard int, feature string, token string, rows array<int>, counts array<int>, label_nos array<int>"
-PROPOSAL_SCHEMA = (
-    "shard int, feature string, token string, idf double, settled boolean,"
-    " stiffness double, weights array<float>, duals array<float>"
-)
+# Per example `label_nos`; per cell `rows`, `input_nos` and `counts`; the other arrays are per input.
+SHARD_SCHEMA = """
+    shard int, example_count bigint, model_labels array<int>, label_nos array<int>,
+    rows array<int>, input_nos array<int>, counts array<int>,
+    features array<string>, tokens array<string>, doc_freqs array<bigint>, shares array<double>, input_ids array<bigint>
+"""
+STATE_SCHEMA = "idfs array<double>, weights array<float>, gap double, proposals array<float>, duals array<float>"
 
 
 class Settings(NamedTuple):
@@ -43,33 +40,64 @@ class Settings(NamedTuple):
 class Step(NamedTuple):
     """What all shards need to know about the current iteration."""
 
-    key: str
     label_count: int
-    settings: Sequence[Settings]
+    candidates: Sequence[Settings]
+    tolerance: float
     seed: int
-    is_last: bool
 
 
-def invert_shard(examples: pa.Table, key: str) -> pa.Table:
-    """Turn a shard's examples with their `cells` into its inputs with the `rows` that hold each."""
+def _with_arrays(shard: pa.Table, **arrays: pa.Array | np.ndarray) -> pa.Table:
+    lists = {name: pa.ListArray.from_arrays([0, len(values)], pa.array(values)) for name, values in arrays.items()}
+    return pa.table({**dict(zip(shard.column_names, shard.columns)), **lists})
+
+
+def _array(shard: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(shard[name]).to_numpy()
+
+
+def pack_shard(examples: pa.Table, key: str) -> pa.Table:
+    """Turn a shard's examples with their `cells` into one row, as if no other shard held any of its inputs."""
     examples = examples.sort_by("shuffled")
     rows = pc.list_parent_indices(examples["cells"]).cast(pa.int32())
     cells = pa.Table.from_struct_array(pc.list_flatten(examples["cells"])).append_column("row", rows)
-    for name in (key, "shard", "label_no"):
-        cells = cells.append_column(name, examples[name].take(rows))
-    by_input = cells.filter(cells["token"].is_valid()).group_by([key, "shard", "feature", "token"], use_threads=False)
-    listed = ("row", "count", "label_no")
-    postings = by_input.aggregate([(name, "list") for name in listed])
-    return postings.rename_columns({f"{name}_list": f"{name}s" for name in listed})
+    by_input = cells.filter(cells["token"].is_valid()).group_by(["feature", "token"], use_threads=False)
+    inputs = by_input.aggregate([("row", "list"), ("count", "list")])
+    doc_freqs = pc.list_value_length(inputs["row_list"]).to_numpy().astype(np.int64)
+    return _with_arrays(
+        examples.select([key, "shard", "example_count"]).take([0]),
+        model_labels=examples["model_labels"][0].values,
+        label_nos=examples["label_no"].to_numpy(),
+        rows=_array(inputs, "row_list"),
+        input_nos=np.repeat(np.arange(len(inputs), dtype=np.int32), doc_freqs),
+        counts=_array(inputs, "count_list"),
+        features=inputs["feature"].combine_chunks(),
+        tokens=inputs["token"].combine_chunks(),
+        doc_freqs=doc_freqs,
+        shares=np.ones(len(inputs)),
+        input_ids=(examples["shard"][0].as_py() << 32) + np.arange(len(inputs)),
+    )
+
+
+def note_shared_inputs(shard: pa.Table, shared: pa.Table) -> pa.Table:
+    """Enter the model-wide `doc_freq` and `input_id`, and this shard's `share`, of the inputs that others hold too."""
+    arrays = {}
+    for name in ("doc_freq", "share", "input_id"):
+        arrays[f"{name}s"] = values = _array(shard, f"{name}s").copy()
+        values[shared["input_no"].to_numpy()] = shared[name].to_numpy()
+    return _with_arrays(shard.drop_columns("place"), **arrays)
 
 
 class _Block:
     """A few consecutive examples, and the `inputs` that any of them holds."""
 
-    def __init__(self, row: np.ndarray, column: np.ndarray, value: np.ndarray):
+    def __init__(self, row: np.ndarray, column: np.ndarray, value: np.ndarray, give: np.ndarray):
         self.examples = slice(row[0], row[-1] + 1)
         self.inputs, own_column = np.unique(column, return_inverse=True)
         self._cells, self._value = (row - row[0], own_column), value
+        self.give = give[self.inputs]
+        # An example's step is shortened by its overlap with the rest of the block, which steps at the same time.
+        matrix = self.matrix()
+        self.step_size = (1 + _OVERSHOOT) / np.maximum((matrix * matrix.sum(axis=0)) @ self.give, 1e-12)
 
     def matrix(self) -> np.ndarray:
         """The examples by the block's inputs. It is built on demand, so that a shard stays sparse in memory."""
@@ -78,120 +106,120 @@ class _Block:
         return matrix
 
 
-def _times(matrix: np.ndarray, stack: np.ndarray) -> np.ndarray:
-    """The matrix product along the first axis of `stack`."""
-    return (matrix @ stack.reshape(len(stack), -1)).reshape(len(matrix), *stack.shape[1:])
+class _Problem:
+    """Hinge loss, plus the shard's share of the penalty, plus a spring from each weight to an anchor."""
 
-
-class _Shard:
-    """A shard's examples in blocks, with one dual variable per example and machine."""
-
-    def __init__(self, inputs: pa.Table, step: Step):
-        row, count, label_no = (pc.list_flatten(inputs[name]).to_numpy() for name in ("rows", "counts", "label_nos"))
-        column = pc.list_parent_indices(inputs["rows"]).to_numpy()
-        value = count * inputs["idf"].to_numpy()[column]
-        in_text = inputs["is_term"].to_numpy()[column]
+    def __init__(self, shard: pa.Table, step: Step):
+        regularisation, fit_intercept = step.candidates[shard["candidate"][0].as_py()]
+        row, column, count, features = (_array(shard, name) for name in ("rows", "input_nos", "counts", "features"))
+        is_term, is_bias, model_size = features == "term", features == "bias", shard["example_count"][0].as_py()
+        self.idfs = np.where(is_term, np.log((1 + model_size) / (1 + _array(shard, "doc_freqs"))) + 1, 1.0)
+        value, in_text = count * self.idfs[column], is_term[column]
         value[in_text] /= np.sqrt(np.bincount(row, value**2 * in_text))[row[in_text]]
 
+        shares = _array(shard, "shares")
+        self.is_shared = shares < 1
+        self.penalty = (regularisation * model_size * shares * ~is_bias).astype(np.float32)[:, None]
+        stiffness = np.where(is_term, _TERM_STIFFNESS, _STIFFNESS) * np.sqrt(np.bincount(column))
+        self.stiffness = stiffness.astype(np.float32)[:, None]
+        # How far a weight gives way to a unit of force from its spring or the examples.
+        self.give = (fit_intercept | ~is_bias)[:, None] / (self.penalty + self.stiffness)
+
+        self.labels, self.step = _array(shard, "model_labels"), step
+        self.targets = np.where(_array(shard, "label_nos")[:, None] == self.labels, 1, -1).astype(np.float32)
+        self.duals = np.zeros_like(self.targets)
         by_row = np.argsort(row, kind="stable")
         row_starts = np.flatnonzero(np.diff(row[by_row], prepend=-1))
         # Common inputs stiffen with the root of the shard's size, so that many examples can share a step.
         block_rows = int(np.sqrt(len(row_starts)) / 2) + 1
         block_cells = np.split(by_row, row_starts[block_rows::block_rows])
-        self.blocks = [_Block(row[cells], column[cells], value[cells]) for cells in block_cells]
-
-        self.is_bias = pc.list_value_length(inputs["model_labels"]).to_numpy() > 0
-        self.labels = pc.list_flatten(inputs["model_labels"]).to_numpy()
-        self.targets = np.where(label_no[by_row[row_starts], None, None] == self.labels, 1, -1).astype(np.float32)
-        self.duals = np.zeros((len(row_starts), len(step.settings), len(self.labels)), np.float32)
-        self.stiffness = _STIFFNESS * np.sqrt(np.bincount(column, value**2))
-
-        # A weight's penalty is divided among the shards that hold its input. The intercept has none.
-        share = inputs["example_count"].to_numpy() / inputs["holders"].to_numpy() * ~self.is_bias
-        self.penalty = np.outer(share, [settings.regularisation for settings in step.settings])
-        self.is_free = ~np.outer(self.is_bias, [not settings.fit_intercept for settings in step.settings])
-        self.random = np.random.default_rng(step.seed)
-        self.step = step
-
-    def solve(self, anchor: np.ndarray | float, stiffness: np.ndarray) -> np.ndarray:
-        """Weights that nearly minimise hinge loss + penalty + `stiffness` x squared distance from `anchor`.
-
-        This is dual coordinate descent (Hsieh et al., 2008) on a block of examples at a time, resumed from
-        the duals of the last call. An example's step is shortened by its overlap with the rest of its
-        block, so that their simultaneous steps cannot overshoot.
+        self.blocks = [_Block(row[cells], column[cells], value[cells], self.give) for cells in block_cells]
+
+    def solve(self, anchors: np.ndarray) -> tuple[np.ndarray, float]:
+        """Weights within half the tolerance of the best, and their `gap`. Anchors of unshared inputs follow along.
+
+        This is dual coordinate descent (Hsieh et al., 2008) on a block of examples at a time, resumed from `duals`.
         """
-        # How far a weight gives way to a unit of force from the anchor or the examples.
-        give = (self.is_free / (self.penalty + stiffness[:, None]))[:, :, None].astype(np.float32)
-        weights = np.zeros((len(give), *self.duals.shape[1:]), np.float32)
-        weights += give * stiffness[:, None, None] * anchor
-        visits = []
+        random, pull = np.random.default_rng(self.step.seed), self.give * self.stiffness
+        weights = pull * anchors
         for block in self.blocks:
-            matrix, own_give = block.matrix(), give.take(block.inputs, axis=0)
-            weights[block.inputs] += own_give * _times(matrix.T, self.duals[block.examples])
-            overlap = _times(matrix * matrix.sum(axis=0), own_give)
-            visits.append((block, own_give, 1 / np.maximum(overlap, 1e-12)))
-
-        for _ in range(_EPOCHS):
-            self.random.shuffle(visits)
-            for block, own_give, step_size in visits:
-                matrix, touched = block.matrix(), weights.take(block.inputs, axis=0)
-                targets, duals = self.targets[block.examples], self.duals[block.examples]
-                wanted = duals + step_size * (targets - _times(matrix, touched))
-                change = targets * (targets * wanted).clip(0, 1) - duals
-                duals += change
-                weights[block.inputs] = touched + own_give * _times(matrix.T, change)
-        return weights
-
-    def unpack(self, lists: pa.ChunkedArray) -> np.ndarray:
-        """Rows of weights over all labels as an array over this model's labels."""
-        flat = pc.list_flatten(lists).to_numpy().astype(np.float64)
-        return flat.reshape(-1, len(self.step.settings), self.step.label_count)[:, :, self.labels]
+            weights[block.inputs] += block.give * (block.matrix().T @ self.duals[block.examples])
+        for _ in range(_MEASUREMENTS):
+            for _ in range(_MOVES):
+                for _ in range(_SWEEPS):
+                    random.shuffle(self.blocks)
+                    self._sweep(weights)
+                move = (weights - anchors) * ~self.is_shared[:, None]
+                anchors += move
+                weights += pull * move
+            gap = self.gap(weights)
+            if gap <= self.step.tolerance / 2 * len(self.targets):
+                break
+        return weights, gap
+
+    def _sweep(self, weights: np.ndarray) -> None:
+        for block in self.blocks:
+            matrix, touched = block.matrix(), weights.take(block.inputs, axis=0)
+            targets, duals = self.targets[block.examples], self.duals[block.examples]
+            wanted = duals + block.step_size * (targets - matrix @ touched)
+            change = targets * (targets * wanted).clip(0, 1) - duals
+            duals += change
+            weights[block.inputs] = touched + block.give * (matrix.T @ change)
+
+    def gap(self, weights: np.ndarray, shared_imbalance: np.ndarray | float = 0.0) -> float:
+        """This shard's part of the duality gap, times the number of the model's examples.
+
+        No weights within a distance of 1 in every input cost less than these minus the gap. An input's imbalance is
+        the force of its penalty less that of the examples; for a shared input, it depends on the other shards.
+        """
+        slack, imbalance = 0.0, self.penalty * weights
+        for block in self.blocks:
+            matrix, duals = block.matrix(), self.duals[block.examples]
+            shortfall = 1 - self.targets[block.examples] * (matrix @ weights[block.inputs])
+            slack += float(np.sum(np.maximum(shortfall, 0) - np.abs(duals) * shortfall))
+            imbalance[block.inputs] -= matrix.T @ duals
+        imbalance[self.is_shared] = shared_imbalance
+        force = np.abs(imbalance) * (self.give > 0)
+        distance = np.minimum(force / np.maximum(self.penalty, 1e-12), 1)
+        return slack + float(np.sum(force * distance - self.penalty / 2 * distance**2))
+
+    def unpack(self, rows: pa.Table, name: str) -> np.ndarray:
+        """Weights that are listed over all labels, as an array over this model's labels."""
+        return _array(rows, name).reshape(-1, self.step.label_count).take(self.labels, axis=1)
 
     def pack(self, weights: np.ndarray) -> pa.Array:
         """The inverse of `unpack`, with null for the labels that this model does not have."""
-        full = np.full((len(weights), len(self.step.settings), self.step.label_count), np.nan, np.float32)
-        full[:, :, self.labels] = weights
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(full.ravel(), from_pandas=True), full[0].size)
-        return lists.cast(pa.list_(pa.float32()))
+        full = np.full((len(weights), self.step.label_count), np.nan, np.float32)
+        full[:, self.labels] = weights
+        return pa.array(full.ravel(), from_pandas=True)
 
 
-def advance_shard(inputs: pa.Table, previous: pa.Table | None, step: Step) -> pa.Table:
-    """Take one iteration on one shard and return its proposals for the weights.
+def advance_shard(shard: pa.Table, answers: pa.Table | None, step: Step) -> pa.Table:
+    """Take one iteration on one shard, and return it with its new state.
 
-    `inputs` has one row per input of the shard. `previous` holds the shard's last proposals for the
-    inputs that it shares, each beside the `consensus` of all shards. A proposal is `settled` if it is
-    the final weight; the other inputs that no second shard holds are left out until they are.
+    `answers` has the `consensus` on the last `proposals` for each shared input. The state's `weights` are the latest
+    that all shards agree on, and `gap` is this shard's part of their duality gap.
     """
-    inputs = inputs.sort_by(_INPUT_ORDER)
-    shard = _Shard(inputs, step)
-    is_lone = inputs["shard_count"][0].as_py() == 1
-    is_shared = ((inputs["holders"].to_numpy() > 1) | shard.is_bias) & (not is_lone)
-
-    if previous is None:
-        proposals = 0.0
-        for _ in range(_LONE_SOLVES if is_lone else _OPENING_SOLVES):
-            proposals = shard.solve(proposals, shard.stiffness)
-    else:
-        previous = previous.sort_by(_INPUT_ORDER)
-        shard.duals[:] = pc.list_flatten(previous["duals"]).to_numpy().reshape(shard.duals.shape)
-        consensus, dissent = np.zeros((2, len(inputs), *shard.duals.shape[1:]))
-        consensus[is_shared] = shard.unpack(previous["consensus"])
-        dissent[is_shared] = shard.unpack(previous["weights"]) - consensus[is_shared]
-        weights = shard.solve(consensus - dissent, shard.stiffness * is_shared)
-        proposals = weights + dissent
-        if not step.is_last:
-            proposals += _OVERSHOOT * (weights - consensus)
-
-    is_done = is_lone or step.is_last
-    is_sent = is_shared | is_done
-    # The duals ride along in the bias row, so that the next iteration can resume from them.
-    duals = shard.duals.ravel().astype(np.float32)[: 0 if is_done else None]
-    dual_offsets = np.cumsum([0, *(shard.is_bias[is_sent] * len(duals))], dtype=np.int32)
-    return (
-        inputs.select([step.key, "shard", "feature", "token", "idf"])
-        .filter(is_sent)
-        .append_column("settled", pa.array(~is_shared[is_sent]))
-        .append_column("stiffness", pa.array(shard.stiffness[is_sent]))
-        .append_column("weights", shard.pack(proposals[is_sent]))
-        .append_column("duals", pa.ListArray.from_arrays(dual_offsets, duals))
-    )
+    problem = _Problem(shard, step)
+    shared = problem.is_shared
+    agreed, gap, dissent = np.zeros((len(shared), len(problem.labels)), np.float32), np.inf, 0.0
+    if answers is not None:
+        problem.duals[:] = _array(shard, "duals").reshape(problem.duals.shape)
+        agreed, consensus = problem.unpack(shard, "proposals"), problem.unpack(answers.sort_by("input_no"), "consensus")
+        dissent = agreed[shared] - consensus
+        agreed[shared] = consensus
+        # Summed over the shards, their springs are stretched by just as much as the consensus has moved.
+        stretch = (consensus - problem.unpack(shard, "weights")[shared]) / (1 + _OVERSHOOT)
+        gap = problem.gap(agreed, (_OVERSHOOT * problem.penalty - problem.stiffness)[shared] * stretch)
+
+    anchors = agreed.copy()
+    anchors[shared] -= dissent
+    proposals, own_gap = problem.solve(anchors)
+    proposals[shared] += dissent + _OVERSHOOT * (proposals - agreed)[shared]
+    if not shared.any():
+        agreed, gap = proposals, own_gap
+
+    state = {"weights": problem.pack(agreed), "proposals": problem.pack(proposals), "duals": problem.duals.ravel()}
+    kept = shard.select([name for name in shard.column_names if name not in ("place", "gap")])
+    model_gap = pa.array([gap / shard["example_count"][0].as_py()])
+    return _with_arrays(kept, idfs=problem.idfs, **state).append_column("gap", model_gap)

@@ -24,6 +24,9 @@ def firm_tables() -> dict[str, list[dict]]:
         start = (AS_OF - timedelta(minutes=30 * number + 30)).isoformat()
         title = f"{make.choice(TOPICS[pid])} {make.choice(['sync', 'review', f'#{number}'])}"
         creator = {"email": f"lead{make.choice([pid, pid, 0])}@example.test"}
+        if 16 <= number < 20:
+            # These are four people's newest examples, so only a model that has seen the holdout knows their title.
+            pid, owner, title, creator = 7, number - 5, "Offsite", {"email": "lead0@example.test"}
         events.append(event(f"m{number}", start, title, owner_id=owner, creator=creator))
         if number >= 16:
             misfiled = make.random() < 0.03
