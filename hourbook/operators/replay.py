@@ -22,15 +22,27 @@ _RUN_KIND = ["owner_id", "lookback_hours", "model_id"]
 _ENTRY_SLOT = ["owner_id", "start_tm", "description"]
 
 
+def nearby_kinds(runs: DataFrame, pending: DataFrame) -> DataFrame:
+    """Pair each pending event with the kinds of run that were in use around it.
+
+    A kind reaches from the start of its first look-back to its last firing. Either the event becomes
+    visible (`at`) within that reach, or the reach opens between then and the event's end.
+    """
+    kinds = runs.groupBy(*_RUN_KIND).agg(F.min("fired_at").alias("earliest"), F.max("fired_at").alias("latest"))
+    kinds = kinds.withColumn("opens", plus_hours("earliest", -F.col("lookback_hours")))
+    events = pending.select(*EVENT_KEY, "end_tm", F.col("visible_after").alias("at"))
+    within = join_points_to_spans(events, kinds, ["owner_id"], "at", ("opens", "latest"))
+    opening = join_points_to_spans(kinds, events, ["owner_id"], "opens", ("at", "end_tm"))
+    return within.unionByName(opening.where(F.col("at") < F.col("opens")))
+
+
 def first_chances(runs: DataFrame, pending: DataFrame) -> DataFrame:
     """For each pending event and kind of run that sees it: the `first_run`, and the `last_moment` to fire.
 
     `runs` need their `model_id`, and `pending` their `visible_after`.
     """
-    kinds = runs.groupBy(*_RUN_KIND).agg(F.min("fired_at").alias("earliest"), F.max("fired_at").alias("latest"))
     candidates = (
-        pending.select(*EVENT_KEY, "end_tm", F.col("visible_after").alias("at"))
-        .join(kinds, "owner_id")
+        nearby_kinds(runs, pending)
         .withColumn("last_moment", plus_micros(plus_hours("end_tm", F.col("lookback_hours")), -1))
         .where((F.col("at") < F.least("latest", "last_moment")) & (F.col("earliest") <= F.col("last_moment")))
         .select(*_RUN_KIND, "event_id", "at", "last_moment")
