@@ -16,7 +16,7 @@ from hourbook.jobs.merge import EntryMerge, EventMerge
 from hourbook.jobs.retrain import Retrainer
 from hourbook.jobs.sync import backfill, replay, sync
 from hourbook.learning.store import ModelStore
-from hourbook.learning.validation import TRIAL_BUDGET
+from hourbook.learning.validation import MIN_GAIN, TRIAL_BUDGET
 from hourbook.operators.lookback import SYNC_LOOKBACK_HOURS, TRAINING_LOOKBACK_HOURS
 from hourbook.plans.catalog import catalog
 from hourbook.session import build_session
@@ -70,7 +70,7 @@ def _export(inputs: Inputs, args: argparse.Namespace) -> None:
 def _retrain(inputs: Inputs, args: argparse.Namespace) -> None:
     """Train a new model on recent entries, the sync's included, and register it."""
     retrainer = Retrainer(inputs, args.output, _given_models(inputs))
-    run = retrainer.run(args.as_of, args.lookback_hours, args.trials, entries=_ledger(inputs, args).training_entries())
+    run = retrainer.run(args.as_of, args.lookback_hours, args.trials, min_gain=args.min_gain)
     if run:
         retrainer.metrics.read().where(f"model_id = {run.version.model_id}").orderBy("subset").show(truncate=False)
 
@@ -148,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     retrain = command("retrain", _retrain, timed=True)
     retrain.add_argument("--lookback-hours", type=int, default=TRAINING_LOOKBACK_HOURS)
     retrain.add_argument("--trials", type=int, default=TRIAL_BUDGET, help="tuning budget; 0 turns tuning off")
+    retrain.add_argument("--min-gain", type=float, default=MIN_GAIN, help="stop tuning below this gain; 0 never stops")
     command("ingest", _ingest).add_argument("what", choices=["events", "entries"])
     command("merge", _merge).add_argument("what", choices=["events", "entries"])
     stream = command("stream", _stream)
@@ -165,4 +166,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hourbook").setLevel(logging.INFO)
-    args.handler(Inputs(spark or build_session(), args.input), args)
+    inputs = Inputs(spark or build_session(), args.input)
+    args.handler(inputs.merged_in(args.output) if args.output else inputs, args)

@@ -49,9 +49,11 @@ class FeatureSet:
         """Every column that is read, once."""
         return [name for name in dict.fromkeys((self.text, *self.categories)) if name]
 
-    def covers(self, other: FeatureSet) -> bool:
-        """Whether these features give every input that `other` gives."""
-        return other.text in (None, self.text) and set(other.categories) <= set(self.categories)
+    def __or__(self, other: FeatureSet) -> FeatureSet:
+        """The features that serve the models of both sets."""
+        if self.text and other.text and self.text != other.text:
+            raise ValueError("Models that read different text columns cannot be scored together.")
+        return FeatureSet(self.text or other.text, tuple(dict.fromkeys(self.categories + other.categories)))
 
 
 ALL_FEATURES = FeatureSet()

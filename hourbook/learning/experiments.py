@@ -61,9 +61,9 @@ def walk_forward(
     data = TrainingData.of(with_training_runs(examples, runs).withColumn("run_no", run_no), "run_no")
     models = data.fit()
     train_counts = dict(collect_bounded(data.sizes.select("run_no", "example_count"), len(runs), "runs"))
-    for number, run_at in enumerate(sorted(runs), 1):
-        if number in train_counts:
-            store.register(models.only(number), projects, run_at)
+    trained = {run_at: models.only(number) for number, run_at in enumerate(sorted(runs), 1) if number in train_counts}
+    if trained:
+        store.publish(store.stage(trained, projects))
 
     latest_run = F.array_max(F.filter(run_array, lambda run_at: run_at <= F.col("start_tm")))
     served = examples.where(F.col("start_tm") < until).withColumn("run_at", latest_run).dropna(subset="run_at")

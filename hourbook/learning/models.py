@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +24,14 @@ def collect_labels(rows: DataFrame, labels: Column) -> list[str]:
     return sorted(label for (label,) in collect_bounded(distinct, MAX_LABELS, "labels"))
 
 
-def _label_array(labels: Sequence[str]) -> Column:
-    return F.lit(list(labels)).cast("array<string>")
+def _string_array(values: Sequence[str]) -> Column:
+    """A constant array. As JSON it reaches Spark in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def label_no(labels: Sequence[str], label: Column) -> Column:
     """The zero-based position of `label` among `labels`."""
-    return F.array_position(_label_array(labels), label).cast("int") - 1
+    return F.array_position(_string_array(labels), label).cast("int") - 1
 
 
 @dataclass(frozen=True)
@@ -48,17 +51,24 @@ class LinearModels:
     @classmethod
     def from_stored(cls, stored: DataFrame, key: str) -> LinearModels:
         """Read rows whose `weights` are lists of label and weight, as the model store keeps them."""
-        labels = collect_labels(stored.where(F.col("feature") == BIAS), F.col("weights.label"))
+        biases = stored.where(F.col("feature") == BIAS).select("reads", F.explode("weights.label").alias("label"))
+        found = collect_bounded(biases.groupBy("label").agg(F.collect_set(F.struct("reads"))), MAX_LABELS, "labels")
+        labels = sorted(label for label, _ in found)
+        saved = (reads for _, sets in found for (reads,) in sets)
+        sets = {FeatureSet(reads.text, tuple(reads.categories)) if reads else ALL_FEATURES for reads in saved}
         by_label = stored.withColumn("weights", F.map_from_entries("weights"))
         dense = F.array(*(F.col("weights")[label] for label in labels)).cast("array<double>")
-        return cls(key, labels, by_label.select(key, *INPUT, "idf", dense.alias("weights")))
+        weights = by_label.select(key, *INPUT, "idf", dense.alias("weights"))
+        return cls(key, labels, weights, reduce(operator.or_, sets or [ALL_FEATURES]))
 
     def to_stored(self) -> DataFrame:
         """The inverse of `from_stored`. Zero weights are left out, apart from intercepts."""
-        pairs = F.arrays_zip(_label_array(self.labels), "weights").cast("array<struct<label: string, weight: double>>")
+        pairs = F.arrays_zip(_string_array(self.labels), "weights").cast("array<struct<label: string, weight: double>>")
         is_bias = F.col("feature") == BIAS
         kept = F.filter(pairs, lambda pair: pair["weight"].isNotNull() & (is_bias | (pair["weight"] != 0)))
-        return self.weights.withColumn("weights", kept)
+        text, categories = F.lit(self.features.text).cast("string"), _string_array(self.features.categories)
+        reads = F.when(is_bias, F.struct(text.alias("text"), categories.alias("categories")))
+        return self.weights.withColumns({"weights": kept, "reads": reads})
 
     def only(self, key_value: object) -> LinearModels:
         """The one model with this key."""
@@ -118,7 +128,7 @@ class LinearModels:
         best_no = F.array_position("scores", best).cast("int") - 1
         return summed.select(
             *group,
-            F.get(_label_array(self.labels), best_no).alias("predicted_name"),
+            F.get(_string_array(self.labels), best_no).alias("predicted_name"),
             best.alias("score"),
             (best - F.get(F.sort_array("scores", asc=False), 1)).alias("margin"),
             "text_length",

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.times import from_micros
-from hourbook.learning.encoding import ALL_FEATURES
 from hourbook.learning.models import LinearModels
 from hourbook.scale.bounds import collect_bounded
 from hourbook.sources import schemas
@@ -58,16 +58,20 @@ class ModelStore:
 
     def history(self) -> list[ModelVersion]:
         """The registered versions, oldest first."""
-        rows = self.versions.read().select(F.unix_micros("stored_at"), "model_id")
-        collected = collect_bounded(rows, MAX_VERSIONS, "model versions")
+        collected = collect_bounded(self._stamps(), MAX_VERSIONS, "model versions")
         return sorted(ModelVersion(from_micros(stored_at), model_id) for stored_at, model_id in collected)
 
+    def newest(self, count: int) -> list[ModelVersion]:
+        """Up to `count` versions, newest first, however many there are."""
+        top = self._stamps().orderBy(F.desc("stored_at"), F.desc("model_id")).take(count)
+        return [ModelVersion(from_micros(stored_at), model_id) for stored_at, model_id in top]
+
     def latest(self) -> ModelVersion:
         """The newest version."""
-        history = self.history()
-        if not history:
+        newest = self.newest(1)
+        if not newest:
             raise EmptyModelStoreError("The model store is empty; train and register a model first.")
-        return history[-1]
+        return newest[0]
 
     def fetch(self, model_ids: Sequence[int]) -> LinearModels:
         """The models with these ids."""
@@ -84,19 +88,32 @@ class ModelStore:
         return self.fetch([model_id]).narrowed_to(assigned).predict(assigned, keep)
 
     def register(self, model: LinearModels, projects: DataFrame, stored_at: datetime) -> ModelVersion:
-        """Add one model and its project list as a new version.
+        """Add one model and its project list as a new version."""
+        versions = self.stage({stored_at: model}, projects)
+        self.publish(versions)
+        return versions[0]
+
+    def stage(self, models: Mapping[datetime, LinearModels], projects: DataFrame) -> list[ModelVersion]:
+        """Write the weights and project lists of one or more models, by date, without making them visible.
 
-        The version row is written last. A run that stops earlier leaves rows under an id that no reader
-        asks for, and its restart takes a new id.
+        A run that stops before `publish` leaves rows under ids that no reader asks for, and its restart takes new ids.
         """
-        if not ALL_FEATURES.covers(model.features):
-            raise ValueError("Stored models are scored on the standard features, but this one reads others.")
-        model_id = max([time.time_ns() // 1_000, *(known.model_id + 1 for known in self.history())])
-        identity = {"model_id": F.lit(model_id), "stored_at": F.lit(stored_at)}
-        self.features.append(model.to_stored().withColumns(identity))
-        self.projects.append(projects.withColumns(identity))
-        self.versions.append(projects.sparkSession.range(1, numPartitions=1).withColumns(identity))
-        return ModelVersion(stored_at, model_id)
+        greatest_id = self.versions.read().agg(F.max("model_id")).first()[0] or 0
+        first_id = max(time.time_ns() // 1_000, greatest_id + 1)
+        versions = [ModelVersion(stored_at, model_id) for model_id, stored_at in enumerate(sorted(models), first_id)]
+        weights = (models[each.stored_at].to_stored().withColumn("model_id", F.lit(each.model_id)) for each in versions)
+        self.features.append(reduce(DataFrame.unionByName, weights))
+        self.projects.append(projects.withColumn("model_id", F.explode(F.lit([each.model_id for each in versions]))))
+        return versions
+
+    def publish(self, versions: Sequence[ModelVersion]) -> None:
+        """Make staged models visible, all at once."""
+        rows = F.array(*(F.struct(*map(F.lit, version)) for version in versions))
+        one_row = self.versions.spark.range(1, numPartitions=1)
+        self.versions.append(one_row.select(F.inline(rows).alias(*ModelVersion._fields)))
+
+    def _stamps(self) -> DataFrame:
+        return self.versions.read().select(F.unix_micros("stored_at").alias("stored_at"), "model_id")
 
 
 def model_current_at(history: Sequence[ModelVersion], instant: str) -> Column:
@@ -111,7 +128,7 @@ def with_newest_models(rows: DataFrame, store: ModelStore, count: int = 1) -> tu
 
     The rows gain `model_id` and `model_age`, which is 0 for the newest model.
     """
-    model_ids = [version.model_id for version in reversed(store.history())][:count]
+    model_ids = [version.model_id for version in store.newest(count)]
     newest_first = F.posexplode(F.lit(model_ids).cast("array<bigint>")).alias("model_age", "model_id")
     return rows.select("*", newest_first), store.fetch(model_ids)
 

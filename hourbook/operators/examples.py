@@ -44,11 +44,20 @@ def complete_entries(entries: DataFrame) -> DataFrame:
     return logging_entries(entries).where("summary IS NOT NULL AND duration IS NOT NULL AND pid IS NOT NULL")
 
 
+def complete_events(events: DataFrame) -> DataFrame:
+    """The feature row of each eligible event that has every field that training needs."""
+    return flatten_events(events).where(is_complete_event()).dropDuplicates(EVENT_KEY)
+
+
+def entry_labels(entries: DataFrame, projects: DataFrame, aliases: DataFrame, *extra: str) -> DataFrame:
+    """The slot, id, duration and label of each complete entry of a known project, plus `extra` columns."""
+    labels = with_labels(complete_entries(entries), projects, aliases).dropDuplicates(["entry_id"])
+    return labels.select(*SLOT, "entry_id", "duration", "label", *extra)
+
+
 def labelled_examples(events: DataFrame, entries: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
     """One example per complete event and complete entry of a known project that logs it."""
-    features = flatten_events(events).where(is_complete_event()).dropDuplicates(EVENT_KEY)
-    labels = with_labels(complete_entries(entries), projects, aliases).dropDuplicates(["entry_id"])
-    return features.join(labels.select(*SLOT, "entry_id", "duration", "label"), SLOT)
+    return complete_events(events).join(entry_labels(entries, projects, aliases), SLOT)
 
 
 def _newest_first() -> list[Column]:
@@ -101,16 +110,19 @@ def with_folds(ranked: DataFrame, folds: int = FOLD_COUNT) -> DataFrame:
     return ranked.withColumn("fold", F.when(F.col("split") == TRAIN, fold))
 
 
+def in_training_window(run_at: Column, lookback_hours: int = TRAINING_LOOKBACK_HOURS) -> Column:
+    """Whether the event and entry windows of a retraining hold an example."""
+    entries_from = plus_hours(run_at, -lookback_hours - ENTRY_MARGIN_HOURS)
+    return overlaps(plus_hours(run_at, -lookback_hours), run_at) & (F.col("start_tm") >= entries_from)
+
+
 def with_training_runs(
     examples: DataFrame, runs: Sequence[datetime], lookback_hours: int = TRAINING_LOOKBACK_HOURS
 ) -> DataFrame:
     """Repeat each example for every retraining (`run_at`) whose event and entry windows hold it."""
-
-    def in_windows(run_at: Column) -> Column:
-        entries_from = plus_hours(run_at, -lookback_hours - ENTRY_MARGIN_HOURS)
-        return overlaps(plus_hours(run_at, -lookback_hours), run_at) & (F.col("start_tm") >= entries_from)
-
-    return examples.withColumn("run_at", F.explode(F.filter(F.lit(list(runs)).cast("array<timestamp>"), in_windows)))
+    instants = F.lit(list(runs)).cast("array<timestamp>")
+    holding = F.filter(instants, lambda run_at: in_training_window(run_at, lookback_hours))
+    return examples.withColumn("run_at", F.explode(holding))
 
 
 def training_window_sizes(examples: DataFrame, runs: Sequence[datetime]) -> DataFrame:

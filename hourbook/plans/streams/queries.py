@@ -31,9 +31,9 @@ def stream_log_once(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def stream_retrain_and_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_night: date = date(2025, 4, 11)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_night: date | None = None
 ) -> DataFrame:
-    """The sync as a stream that retrains on every weekday night from `first_night` on.
+    """The sync as a stream that retrains on every weekday night, from the first poll or `first_night` on.
 
     Shows each logged or quarantined event with the night on which its model was trained.
     """

@@ -26,6 +26,10 @@ NIGHT_BEFORE = datetime(2025, 4, 15, 20, tzinfo=UTC)
 _ATTEMPT = [*EVENT_KEY, "start_tm", "end_tm", "description", "duration", "model_id", "predicted_name", "pid", "status"]
 
 
+def _inputs(spark: SparkSession, data_dir: str, output_dir: str | None) -> Inputs:
+    return Inputs(spark, data_dir).merged_in(output_dir) if output_dir else Inputs(spark, data_dir)
+
+
 def _ledger(inputs: Inputs, output_dir: str | None) -> EntryLedger:
     return EntryLedger(inputs.spark, output_dir or scratch_folder(inputs.spark), inputs.time_entries)
 
@@ -38,7 +42,7 @@ def auto_log_events(
     lookback_hours: int | str | None = None,
 ) -> DataFrame:
     """Run one sync with the newest stored model, and show what became of each pending event."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, output_dir)
     events, ledger = inputs.calendar_events.read(), _ledger(inputs, output_dir)
     return sync(events, ledger, ModelStore.of(inputs), as_of, lookback_hours).select(*_ATTEMPT)
 
@@ -51,7 +55,7 @@ def retrain_then_log(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """One day's cycle from an empty model store: retrain at night, then sync with that model."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, output_dir)
     retrainer = Retrainer(inputs, output_dir or scratch_folder(spark))
     events = inputs.calendar_events.read()
     if retrainer.run(retrain_at, trials=0) is None:
@@ -64,7 +68,7 @@ def backfill_time_entries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Run the sync over all past events and return the completed time-entry table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, output_dir)
     ledger = _ledger(inputs, output_dir)
     backfill(inputs.calendar_events.read(), ledger, ModelStore.of(inputs), as_of)
     key = ["owner_id", "entry_id", "event_id"]
@@ -80,7 +84,7 @@ def entry_write_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def replay_scheduled_syncs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work off all scheduler messages, and show each run's attempts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, output_dir)
     triggers, events = inputs.sync_triggers.read(), inputs.calendar_events.read()
     attempts = replay(triggers, events, _ledger(inputs, output_dir), ModelStore.of(inputs))
     return attempts.select("trigger_id", *EVENT_KEY, "start_tm", "model_id", "predicted_name", "pid", "status")
@@ -90,7 +94,7 @@ def export_entry_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF, wrap_days: bool = False
 ) -> DataFrame:
     """Write one JSON upload request per missing entry, and show the requests as read back."""
-    inputs = Inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir, output_dir)
     export = RequestExport(spark, output_dir or scratch_folder(spark))
     export.run(inputs.calendar_events.read(), inputs.time_entries.read(), ModelStore.of(inputs), as_of, wrap_days)
     return (

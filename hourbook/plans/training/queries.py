@@ -13,7 +13,7 @@ from hourbook.learning.encoding import INPUT
 from hourbook.learning.metrics import SCORE_GRID_SCHEMA, confusion_counts, fold_report
 from hourbook.learning.store import ModelStore, predict_with_newest
 from hourbook.learning.svm import train_classifier
-from hourbook.learning.validation import TRIAL_BUDGET, cross_validate, trial_report, tune
+from hourbook.learning.validation import MIN_GAIN, TRIAL_BUDGET, cross_validate, trial_report, tune
 from hourbook.operators.examples import EXAMPLE_KEY, split_train_test
 from hourbook.operators.schedule import retraining_runs
 from hourbook.plans import AS_OF
@@ -61,9 +61,11 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str, output_dir: st
     return predicted
 
 
-def tune_classifier(spark: SparkSession, data_dir: str, budget: int = TRIAL_BUDGET) -> DataFrame:
+def tune_classifier(
+    spark: SparkSession, data_dir: str, budget: int = TRIAL_BUDGET, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """Search for the settings with the best three-fold accuracy, and report every trial."""
-    return trial_report(spark, tune(_folded_train(spark, data_dir), budget))
+    return trial_report(spark, tune(_folded_train(spark, data_dir), budget, min_gain=min_gain))
 
 
 def retrain_and_register(
@@ -72,11 +74,12 @@ def retrain_and_register(
     output_dir: str | None = None,
     as_of: datetime = AS_OF,
     trials: int = TRIAL_BUDGET,
+    min_gain: float = MIN_GAIN,
 ) -> DataFrame:
     """Run the nightly retraining, then predict its examples with the model fetched back from the store."""
     inputs = Inputs(spark, data_dir)
     retrainer = Retrainer(inputs, output_dir or scratch_folder(spark))
-    run = retrainer.run(as_of, trials=trials)
+    run = retrainer.run(as_of, trials=trials, min_gain=min_gain)
     if run is None:
         return empty_frame(spark, _RETRAINED)
     example = [*EXAMPLE_KEY, "label", "split"]

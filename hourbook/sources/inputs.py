@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 from hourbook.sources import schemas
-from hourbook.sources.tables import SourceTable
+from hourbook.sources.tables import MergedSource, SourceTable
+
+MERGED_EVENTS, MERGED_ENTRIES = "merged_events", "merged_entries"
 
 
 class Inputs:
@@ -31,3 +35,14 @@ class Inputs:
         self.model_versions = table("model_versions", schemas.MODEL_VERSIONS)
         self.model_projects = table("model_projects", schemas.MODEL_PROJECTS)
         self.model_features = table("model_features", schemas.MODEL_FEATURES)
+
+    def merged_in(self, folder: str) -> Inputs:
+        """These inputs, with the calendar and the time entries as the merges into `folder` have left them."""
+
+        def merged(source: SourceTable, name: str, keys: list[str]) -> MergedSource:
+            return MergedSource(self.spark, source.path, source.schema, f"{folder}/{name}", keys)
+
+        current = copy(self)
+        current.calendar_events = merged(self.calendar_events, MERGED_EVENTS, ["owner_id", "event_id"])
+        current.time_entries = merged(self.time_entries, MERGED_ENTRIES, ["entry_id"])
+        return current

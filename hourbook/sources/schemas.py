@@ -38,5 +38,9 @@ PROJECT_ALIASES = "project_name string, alias_name string"
 
 MODEL_VERSIONS = "model_id bigint, stored_at timestamp"
 MODEL_PROJECTS = f"model_id bigint, {PROJECTS}"
-MODEL_INPUT = "feature string, token string, idf double, weights array<struct<label: string, weight: double>>"
+# A model's bias row may name the columns that the model `reads`; otherwise it reads the standard ones.
+MODEL_INPUT = """
+    feature string, token string, idf double, weights array<struct<label: string, weight: double>>,
+    reads struct<text: string, categories: array<string>>
+"""
 MODEL_FEATURES = f"model_id bigint, {MODEL_INPUT}"

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from hourbook.functions.times import parse_instant, utc_date
 from hourbook.scale.bounds import value_range
 from hourbook.scale.checkpoints import materialize
 from hourbook.scale.joins import join_null_safe
@@ -18,7 +20,9 @@ from hourbook.scale.joins import join_null_safe
 # A large backlog is worked off in batches of this many files, so that a stop loses little work.
 DEFAULT_FILES_PER_BATCH = 10_000
 
-_SNAPSHOT = "snapshot"
+_SNAPSHOT, _MERGED, _BATCH = "snapshot", "merged", "batch"
+_PART_NAME = re.compile(r"/((\d+)-([a-z]+)(\d*)-\w+)(?:,|}$)")
+_DAY = "utc_day"
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
@@ -33,7 +37,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return conform(spark.range(1).select().where(F.lit(False)), schema)
 
 
-def _file_system(spark: SparkSession, location: str):
+def file_system_of(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and the location as its path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
@@ -48,7 +53,7 @@ class SourceTable:
 
     def exists(self) -> bool:
         """Whether there is anything at the table's path."""
-        file_system, path = _file_system(self.spark, self.path)
+        file_system, path = file_system_of(self.spark, self.path)
         return file_system.exists(path)
 
     def read(self) -> DataFrame:
@@ -59,7 +64,7 @@ class SourceTable:
         """The table's present and future files as a stream."""
         limit = files_per_batch or DEFAULT_FILES_PER_BATCH
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", limit)
-        file_system, path = _file_system(self.spark, self.path)
+        file_system, path = file_system_of(self.spark, self.path)
         if file_system.getFileStatus(path).isDirectory():
             return reader.parquet(self.path)
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
@@ -67,24 +72,34 @@ class SourceTable:
 
 
 class _Part(NamedTuple):
+    """A table's subfolder. Its `mark` is the id of its batch, or the number of the first part that it has merged."""
+
     number: int
-    tag: str
+    kind: str
+    mark: int
     path: str
 
+    @property
+    def first_number(self) -> int:
+        """This part stands for all parts from that number on."""
+        return {_SNAPSHOT: 0, _MERGED: self.mark}.get(self.kind, self.number)
+
 
 class Table:
     """A Parquet table that a job can stop writing at any moment without harm.
 
     Every write goes to a new subfolder, and readers only see subfolders that Spark has marked with
-    `_SUCCESS`. Nothing is overwritten, renamed or deleted. A table has one writer at a time.
+    `_SUCCESS`. Nothing is overwritten, renamed or deleted. A table has one writer at a time. Every
+    `merge_every` parts are merged into one, and so are those, so readers open logarithmically many.
 
     With a `base`, the table starts out with that source's rows without copying them. `sorted_by` names
     a column that is never null and roughly follows time: files are sorted by it, so that looking up a
-    few new rows skips most of them.
+    few new rows skips most of them. If that is a time, a `daily` table is also partitioned by its UTC date.
     """
 
     file_format = "parquet"
     write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    merge_every = 16
 
     def __init__(
         self,
@@ -93,37 +108,45 @@ class Table:
         schema: str,
         base: SourceTable | Table | None = None,
         sorted_by: str | None = None,
+        daily: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.base = base
         self.sorted_by = sorted_by
+        self.daily = daily
 
     def read(self) -> DataFrame:
         """The rows committed so far. Later writes do not change the returned frame."""
-        parts = self._parts()
-        snapshots = [index for index, part in enumerate(parts) if part.tag == _SNAPSHOT]
-        if parts:
-            live = [part.path for part in parts[max(snapshots, default=0) :]]
-            rows = self.spark.read.load(live, self.file_format, self.schema)
-        else:
-            rows = empty_frame(self.spark, self.schema)
-        if self.base is None or snapshots:
-            return rows
-        return conform(self.base.read(), self.schema).unionByName(rows)
+        return self._read_days(F.lit(True))
 
-    def is_written(self) -> bool:
-        """Whether any write has been committed."""
-        return bool(self._parts())
+    def read_between(self, first: Column, last: Column) -> DataFrame:
+        """At least the rows between two constant instants; partitions of other dates are not opened."""
+        return self._read_days(F.col(_DAY).between(utc_date(first), utc_date(last)))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The table within the range that the materialized `rows` span in the `sorted_by` column."""
+        """The table on the dates that the materialized `rows` hold, or if it is not `daily`, within their range."""
+        if self.daily:
+            return self._read_days(F.col(_DAY).isin(rows.agg(F.collect_set(self._day().cast("string"))).first()[0]))
         if self.sorted_by is None:
             return self.read()
         span = value_range(rows, self.sorted_by)
         return self.read().where(F.col(self.sorted_by).between(*span) if span else F.lit(False))
 
+    def read_batches_after(self, batch_id: int) -> DataFrame:
+        """The rows that later batches have appended."""
+        later = (part for part in self._parts() if part.kind == _BATCH and part.mark > batch_id)
+        return self._load([part for part in later if self._is_committed(part)], F.lit(True))
+
+    def last_batch_id(self) -> int:
+        """The id of the latest committed batch, or -1."""
+        return next((part.mark for part in self._parts() if part.kind == _BATCH and self._is_committed(part)), -1)
+
+    def is_written(self) -> bool:
+        """Whether any write has been committed."""
+        return any(map(self._is_committed, self._parts()))
+
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of the materialized `rows` whose `keys` the table does not hold yet."""
         if self.base is None and not self.is_written():
@@ -131,11 +154,10 @@ class Table:
         return materialize(join_null_safe(rows, self.read_around(rows).select(*keys).distinct(), keys, "left_anti"))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add all of `rows` or none. A `batch_id` that is already committed is skipped."""
-        if batch_id is None:
-            self._write(rows, "rows")
-        elif all(part.tag != f"batch{batch_id}" for part in self._parts()):
-            self._write(rows, f"batch{batch_id}")
+        """Add all of `rows` or none. Batch ids must rise; a `batch_id` that is already committed is skipped."""
+        if batch_id is None or batch_id > self.last_batch_id():
+            self._write(rows, "rows" if batch_id is None else f"{_BATCH}{batch_id}")
+            self._merge_small_parts()
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the `missing` rows, if there are any. Doing so again changes nothing."""
@@ -151,21 +173,71 @@ class Table:
         """Rewrite the table as one part, so that readers open fewer files."""
         self.replace(self.read())
 
+    def _day(self) -> Column:
+        is_text = isinstance(self.schema[self.sorted_by].dataType, StringType)
+        return utc_date(parse_instant(self.sorted_by) if is_text else self.sorted_by)
+
+    def _read_days(self, days: Column) -> DataFrame:
+        parts = self._live_parts()
+        rows = self._load(parts, days)
+        if self.base is None or any(part.kind == _SNAPSHOT for part in parts):
+            return rows
+        return conform(self.base.read(), self.schema).unionByName(rows)
+
+    def _load(self, parts: Sequence[_Part], days: Column) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, self.schema)
+        paths = [part.path for part in parts]
+        if not self.daily:
+            return self.spark.read.load(paths, self.file_format, self.schema)
+        schema = StructType(list(self.schema)).add(_DAY, "date")
+        # Each part has its own date folders, which Spark would otherwise take for a mistake.
+        rows = self.spark.read.load(paths, self.file_format, schema, ignoreInvalidPartitionPaths=True)
+        return rows.where(days).drop(_DAY)
+
     def _write(self, rows: DataFrame, tag: str) -> None:
         number = max((part.number for part in self._parts()), default=0) + 1
-        rows = conform(rows, self.schema)
+        rows, folders = conform(rows, self.schema), [_DAY] if self.daily else []
+        if self.daily:
+            rows = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY)
         if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.sorted_by)
-        rows.write.save(f"{self.path}/{number:08d}-{tag}-{uuid.uuid4().hex}", self.file_format, **self.write_options)
+            rows = rows.sortWithinPartitions(*folders, self.sorted_by)
+        path = f"{self.path}/{number:08d}-{tag}-{uuid.uuid4().hex}"
+        rows.write.save(path, self.file_format, partitionBy=folders, **self.write_options)
+
+    def _merge_small_parts(self) -> None:
+        """Merge the newest parts if the oldest of them stands for no more writes than the newest."""
+        while len(newest := self._live_parts()[: self.merge_every]) == self.merge_every:
+            if newest[-1].kind == _SNAPSHOT or self._tier(newest[-1]) > self._tier(newest[0]):
+                return
+            self._write(self._load(newest, F.lit(True)), f"{_MERGED}{newest[-1].first_number}")
+
+    def _tier(self, part: _Part) -> int:
+        writes = part.number - part.first_number + 1
+        return sum(writes >= self.merge_every**tier for tier in range(writes.bit_length()))
+
+    def _live_parts(self) -> list[_Part]:
+        """The committed parts that no later one stands for, newest first."""
+        live = []
+        for part in self._parts():
+            if (not live or part.number < live[-1].first_number) and self._is_committed(part):
+                live.append(part)
+        return live
+
+    def _is_committed(self, part: _Part) -> bool:
+        file_system, marker = file_system_of(self.spark, f"{part.path}/_SUCCESS")
+        return file_system.exists(marker)
 
     def _parts(self) -> list[_Part]:
-        file_system, markers = _file_system(self.spark, f"{self.path}/*-*-*/_SUCCESS")
-        parts = []
-        for marker in file_system.globStatus(markers) or []:
-            name = marker.getPath().getParent().getName()
-            number, tag, _ = name.split("-")
-            parts.append(_Part(int(number), tag, f"{self.path}/{name}"))
-        return sorted(parts)
+        """All parts, finished or not, newest first. Their names are fetched from the JVM as one text."""
+        file_system, folder = file_system_of(self.spark, self.path)
+        if not file_system.exists(folder):
+            return []
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(folder))
+        found = _PART_NAME.findall(apache.commons.lang3.ArrayUtils.toString(paths))
+        parts = (_Part(int(number), kind, int(mark or 0), f"{self.path}/{name}") for name, number, kind, mark in found)
+        return sorted(parts, reverse=True)
 
 
 class JsonTable(Table):
@@ -178,13 +250,23 @@ class JsonTable(Table):
 class KeyedTable(Table):
     """A table with one current row per key, for streams that keep revising their results.
 
-    An upsert writes only the changed rows and `read` picks each key's latest. Every `compact_every`
+    An upsert writes only the changed rows, and `read` picks each key's latest. The columns in `combine`
+    are instead folded over all of a key's upserts, by `F.sum`, `F.min` or `F.max`. Every `compact_every`
     batches the table is compacted, which bounds the outdated rows that readers must skip.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 100):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Mapping[str, Callable[[str], Column]] | None = None,
+        compact_every: int = 100,
+    ):
         super().__init__(spark, path, f"{schema}, _batch_id bigint")
         self.keys = list(keys)
+        self.combine = combine or {}
         self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -196,7 +278,24 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         """The current row of every key."""
         columns = [name for name in self.schema.names if name != "_batch_id"]
-        values = F.struct(*(name for name in columns if name not in self.keys))
+        values = F.struct("_batch_id", *(name for name in columns if name not in [*self.keys, *self.combine]))
         # Compacted rows have no batch id and are older than any that has.
         latest = F.max_by(values, F.coalesce("_batch_id", F.lit(-1))).alias("latest")
-        return super().read().groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*").select(*columns)
+        combined = (aggregate(name).alias(name) for name, aggregate in self.combine.items())
+        return super().read().groupBy(*self.keys).agg(latest, *combined).select("*", "latest.*").select(*columns)
+
+
+@dataclass(frozen=True)
+class MergedSource(SourceTable):
+    """A source whose rows, told apart by `keys`, a merge may have brought up to date at `merged_path`."""
+
+    merged_path: str
+    keys: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """The merged rows, and those that the source has gained since."""
+        given, merged = super().read(), Table(self.spark, self.merged_path, self.schema)
+        if not merged.is_written():
+            return given
+        current = merged.read()
+        return current.unionByName(given.join(current.select(*self.keys), list(self.keys), "left_anti"))

@@ -12,7 +12,7 @@ from hourbook.operators.events import EVENT_KEY, flatten_events, is_eligible, st
 from hourbook.sources.inputs import Inputs
 from hourbook.sources.pages import BAD_PAGE, LOADED, NO_ID, PAGE
 from hourbook.sources.tables import KeyedTable, Table
-from hourbook.streaming.job import StreamJob, drop_repeats
+from hourbook.streaming.job import RunningSummary, StreamJob
 
 
 class PageIngest(StreamJob):
@@ -46,18 +46,24 @@ class PageIngest(StreamJob):
         )
 
 
-class CurrentEvents(StreamJob):
+class CurrentEvents(RunningSummary):
     """Keeps the newest version of every polled event, with when and how often it was seen."""
 
-    output_mode = "update"
+    row_id = "sighting_id"
 
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
-        schema = """
-            owner_id bigint, event_id string, sighting_id bigint, summary string, start_tm timestamp,
-            is_eligible boolean, first_seen timestamp, last_seen timestamp, sighting_count bigint
+        event = """
+            owner_id bigint, event_id string, version struct<
+                updated_tm: timestamp, polled_at: timestamp, sighting_id: bigint,
+                summary: string, start_tm: timestamp, is_eligible: boolean
+            >
         """
-        self.events = KeyedTable(self.spark, f"{folder}/current_events", schema, EVENT_KEY)
+        sighting = f"{event}, sighting_id bigint, polled_at timestamp"
+        current = f"{event}, first_seen timestamp, last_seen timestamp, sighting_count bigint"
+        combine = {"version": F.max, "first_seen": F.min, "last_seen": F.max, "sighting_count": F.sum}
+        self.seen = Table(self.spark, f"{folder}/seen_sightings", sighting, sorted_by="polled_at", daily=True)
+        self.summary = KeyedTable(self.spark, f"{folder}/current_events", current, EVENT_KEY, combine)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         # Versions sort by their first three fields; a null `updated` sorts first and so is oldest.
@@ -70,22 +76,19 @@ class CurrentEvents(StreamJob):
             is_eligible().alias("is_eligible"),
         )
         polls = self.inputs.event_polls.stream(files_per_batch)
-        return (
-            drop_repeats(polls.select(*EVENT_KEY, "sighting_id", "polled_at", version.alias("version")), "sighting_id")
-            .groupBy(*EVENT_KEY)
-            .agg(
-                F.max("version").alias("current"),
-                F.min("polled_at").alias("first_seen"),
-                F.max("polled_at").alias("last_seen"),
-                F.count("*").alias("sighting_count"),
-            )
+        return polls.select(*EVENT_KEY, "sighting_id", "polled_at", version.alias("version"))
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*EVENT_KEY).agg(
+            F.max("version").alias("version"),
+            F.min("polled_at").alias("first_seen"),
+            F.max("polled_at").alias("last_seen"),
+            F.count("*").alias("sighting_count"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.upsert(batch.select("*", "current.*"), batch_id)
-
     def result(self) -> DataFrame:
-        return self.events.read()
+        current = (f"version.{name}" for name in ("sighting_id", "summary", "start_tm", "is_eligible"))
+        return self.summary.read().select(*EVENT_KEY, *current, "first_seen", "last_seen", "sighting_count")
 
 
 class SightingPredictions(StreamJob):
@@ -101,7 +104,8 @@ class SightingPredictions(StreamJob):
             sighting_id bigint, owner_id bigint, event_id string, polled_at timestamp,
             model_id bigint, predicted_name string, score double
         """
-        self.predictions = Table(self.spark, f"{folder}/sighting_predictions", schema, sorted_by="polled_at")
+        path = f"{folder}/sighting_predictions"
+        self.predictions = Table(self.spark, path, schema, sorted_by="polled_at", daily=True)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return flatten_events(self.inputs.event_polls.stream(files_per_batch), "sighting_id", "polled_at")

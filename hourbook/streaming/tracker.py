@@ -16,44 +16,41 @@ from hourbook.scale.checkpoints import materialize
 from hourbook.scale.joins import join_null_safe
 from hourbook.sources.inputs import Inputs
 from hourbook.sources.tables import KeyedTable, Table
-from hourbook.streaming.job import StreamJob, drop_repeats
+from hourbook.streaming.job import RunningSummary, StreamJob
 
 # The time between two scheduled syncs.
 SYNC_INTERVAL_HOURS = 4
 
 
-class ProjectHours(StreamJob):
+class ProjectHours(RunningSummary):
     """Keeps each project's logged time per UTC day, and how much of it the sync wrote."""
 
-    output_mode = "update"
+    row_id = "entry_id"
 
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
-        schema = """
+        entry = "entry_id bigint, start_tm timestamp, pid bigint, duration bigint, created_with string"
+        totals = """
             work_day date, project_id bigint, project_name string,
             entry_count bigint, logged_seconds bigint, auto_seconds bigint
         """
-        self.totals = KeyedTable(self.spark, f"{folder}/project_hours", schema, ["work_day", "project_id"])
+        combine = dict.fromkeys(["entry_count", "logged_seconds", "auto_seconds"], F.sum)
+        self.seen = Table(self.spark, f"{folder}/counted_entries", entry, sorted_by="start_tm", daily=True)
+        self.summary = KeyedTable(self.spark, f"{folder}/project_hours", totals, ["work_day", "project_id"], combine)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         entries = parse_entries(self.inputs.time_entries.stream(files_per_batch))
         counted = entries.where("start_tm IS NOT NULL AND duration >= 0 AND pid IS NOT NULL")
+        return counted.select(*self.seen.schema.names)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
         by_sync = F.when(F.col("created_with") == SYNC_TOOL, F.col("duration")).otherwise(0)
-        return (
-            drop_repeats(counted.select("entry_id", "start_tm", "pid", "duration", "created_with"), "entry_id")
-            .groupBy(utc_date("start_tm").alias("work_day"), F.col("pid").alias("project_id"))
-            .agg(
-                F.count("*").alias("entry_count"),
-                F.sum("duration").alias("logged_seconds"),
-                F.sum(by_sync).alias("auto_seconds"),
-            )
+        totals = rows.groupBy(utc_date("start_tm").alias("work_day"), F.col("pid").alias("project_id")).agg(
+            F.count("*").alias("entry_count"),
+            F.sum("duration").alias("logged_seconds"),
+            F.sum(by_sync).alias("auto_seconds"),
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch.join(self.inputs.projects.read(), "project_id"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
+        return totals.join(self.inputs.projects.read(), "project_id")
 
 
 class LabelMatches(StreamJob):
@@ -67,7 +64,7 @@ class LabelMatches(StreamJob):
         super().__init__(inputs, folder)
 
         def table(name: str, schema: str) -> Table:
-            return Table(self.spark, f"{folder}/{name}", f"owner_id bigint, {schema}", sorted_by="start_tm")
+            return Table(self.spark, f"{folder}/{name}", f"owner_id bigint, {schema}", sorted_by="start_tm", daily=True)
 
         slot, label = "start_tm timestamp, summary string", "duration bigint, label string"
         self.seen = table("label_sightings", f"event_id string, {slot}, first_poll timestamp, last_poll timestamp")

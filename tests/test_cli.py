@@ -1,16 +1,26 @@
 """The command line runs the jobs against one output folder."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from hourbook.cli import main
 from hourbook.jobs.ledger import EntryLedger
+from hourbook.jobs.retrain import Retrainer
+from hourbook.learning.store import ModelStore
 from tests.support.compare import values
-from tests.support.rows import add_rows, entry, event, projects, sighting
+from tests.support.rows import add_rows, at, entry, event, keyword_model, pages, projects, sighting
 
+NOW = "2025-04-16T16:00:00Z"
 
-def test_retrain_then_sync_then_stream_without_any_given_model(spark, tmp_path, output, capsys):
+
+@pytest.fixture
+def run(spark, tmp_path, output):
+    return lambda *command: main([*command, "--input", str(tmp_path / "inputs"), "--output", output], spark)
+
+
+def test_retrain_then_sync_then_stream_without_any_given_model(spark, tmp_path, output, run, capsys):
     titles = {"2025-04-15T09:00:00Z": "Standup", "2025-04-15T11:00:00Z": "Hiring"}
     logged = [event(title, start, title) for start, title in titles.items()]
     add_rows(
@@ -22,9 +32,6 @@ def test_retrain_then_sync_then_stream_without_any_given_model(spark, tmp_path,
         event_polls=[sighting(1, "16:00", event("a", "11:00", "Hiring")), sighting(2, "16:00", event("b", "09:00"))],
     )
 
-    def run(*command):
-        main([*command, "--input", str(tmp_path / "inputs"), "--output", output], spark)
-
     run("retrain", "--as-of", "2025-04-15T22:00:00+02:00", "--trials", "0")
     run("sync", "--as-of", "2025-04-16T16:00:00Z")
     assert "uploaded" in capsys.readouterr().out
@@ -32,6 +39,33 @@ def test_retrain_then_sync_then_stream_without_any_given_model(spark, tmp_path,
     assert values(EntryLedger(spark, output).entries.read(), "event_id", "pid") == [("a", 2), ("b", 1)]
 
 
+def test_a_merged_correction_reaches_the_next_training(spark, make_inputs, tmp_path, output, run):
+    record = {"id": 1, "start": "2025-04-16T09:00:00Z", "description": "Standup", "duration": 60, "pid": 2, "at": NOW}
+    make_inputs(
+        projects=projects("Old", "Corrected", "Delivered later"),
+        calendar_events=[event("a", "09:00"), event("b", "11:00")],
+        time_entries=[entry(1, "09:00")],
+        entry_pages=pages(json.dumps([record])),
+    )
+    run("merge", "entries")
+    add_rows(tmp_path / "inputs", time_entries=[entry(2, "11:00", pid=3)])
+    run("retrain", "--as-of", NOW, "--min-gain", "0")
+    store = ModelStore.at(spark, output)
+    assert store.fetch([store.latest().model_id]).labels == ["Corrected", "Delivered later"]
+
+
+def test_a_sync_sees_a_merged_event_whose_entry_trains_once_when_it_comes_back(make_inputs, tmp_path, output, run):
+    polls = [sighting(1, "10:00", event("polled", "09:00"))]
+    inputs = make_inputs(**keyword_model(), projects=projects("Delivery", "Corrected"), event_polls=polls)
+    run("merge", "events")
+    run("sync", "--as-of", NOW)
+    retrainer = Retrainer(inputs, output)
+    assert values(retrainer.ledger.written.read(), "event_id", "pid") == [("polled", 1)]
+
+    add_rows(tmp_path / "inputs", time_entries=[entry(5, "09:00", pid=2, created_with="calendar_sync")])
+    assert values(retrainer.run(at(NOW), trials=0).examples, "entry_id", "label") == [(5, "Corrected")]
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [

@@ -5,17 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hourbook.jobs.ledger import EntryLedger
 from hourbook.learning.store import ModelStore, predict_with_newest
 from hourbook.operators.audits import duplicate_entries
 from hourbook.operators.events import EVENT_KEY, event_features
+from hourbook.operators.lookback import Lookback
 from hourbook.operators.matching import unlogged_events
+from hourbook.operators.replay import nearby_kinds
 from hourbook.plans.catalog import catalog
 from hourbook.scale.bounds import BROADCAST_LIMIT_SETTING
 from hourbook.sources import schemas
 from hourbook.sources.inputs import Inputs
 from hourbook.sources.tables import conform, empty_frame
 from hourbook.streaming.sync import UnloggedSightings
-from tests.support.rows import keyword_model
+from tests.support.rows import at, entry, frame, keyword_model
 
 
 def plan_of(result):
@@ -33,6 +36,30 @@ def test_look_back_bounds_reach_the_parquet_scan(planned):
     assert "LessThan(entry_start,2025-04-17T11)" in planned("entries_in_lookback")
 
 
+def test_a_sync_opens_only_the_dates_of_its_window(spark, output, configure):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    ledger = EntryLedger(spark, output)
+    ledger.written.append(frame([entry(1, "09:00"), entry(2, "2025-04-01T09:00:00Z")], schemas.TIME_ENTRIES))
+    recent = ledger.entries_in(Lookback(at("16:00"), 8))
+    assert re.search(r"PartitionFilters: \[[^]]*utc_day#\d+ >= 2025-04-16", plan_of(recent)) and recent.count() == 1
+
+
+def test_replay_meets_no_more_kinds_of_run_per_event_after_a_year_of_nightly_models(spark):
+    def pairs_per_event(days):
+        def hour(offset):
+            return f"timestamp_seconds(86400 * id + 3600 * {offset})"
+
+        calendar = spark.range(days).withColumn("owner_id", F.lit(1))
+        runs = calendar.selectExpr("owner_id", "8 AS lookback_hours", "id AS model_id", f"{hour(14)} AS fired_at")
+        times = f"{hour(9)} AS visible_after", f"{hour(33)} AS end_tm"
+        pairs = nearby_kinds(runs.checkpoint(), calendar.selectExpr("owner_id", "id AS event_id", *times).checkpoint())
+        joins = re.findall(r"Join .*", plan_of(pairs))
+        assert joins and all("_bucket" in join for join in joins)
+        return pairs.groupBy("event_id").count().agg(F.max("count")).first()[0]
+
+    assert pairs_per_event(365) == pairs_per_event(10) == 2
+
+
 def test_only_the_columns_in_use_are_read(planned):
     read = " ".join(re.findall(r"ReadSchema: (\S+)", planned("daily_reconciliation")))
     assert "is_self" in read

@@ -6,7 +6,7 @@ import pytest
 
 from hourbook.learning.encoding import TERMS, Encoder, FeatureSet
 from hourbook.learning.metrics import METRICS, fold_report
-from hourbook.learning.store import ModelStore, predict_with_newest
+from hourbook.learning.store import MAX_VERSIONS, ModelStore, predict_with_newest
 from hourbook.operators.events import EVENT_KEY, event_features
 from hourbook.plans.catalog import catalog
 from hourbook.scale.bounds import BROADCAST_LIMIT_SETTING
@@ -81,8 +81,6 @@ def test_registering_adds_a_whole_version_or_none(spark, make_inputs, output):
     original = store.fetch([7])
     with crash_at(store.versions, committed=False):
         store.register(original, inputs.projects.read(), at("00:00"))
-    with pytest.raises(ValueError, match="standard features"):
-        store.register(replace(original, features=FeatureSet("summary")), inputs.projects.read(), at("00:00"))
     assert [version.model_id for version in store.history()] == [7]
 
     added = store.register(original, inputs.projects.read(), at("00:00"))
@@ -92,6 +90,21 @@ def test_registering_adds_a_whole_version_or_none(spark, make_inputs, output):
     assert values(store.projects.read().where(f"model_id = {added.model_id}"), "project_name") == ["Delivery"]
 
 
+def test_the_newest_version_is_found_however_long_the_history(make_inputs):
+    versions = [{"model_id": number, "stored_at": at("00:00")} for number in range(MAX_VERSIONS + 1)]
+    assert ModelStore.of(make_inputs(model_versions=versions)).latest() == (at("00:00"), MAX_VERSIONS)
+
+
+def test_models_that_read_different_texts_are_not_scored_together(spark, make_inputs, output):
+    inputs = make_inputs(**keyword_model(7))
+    store = ModelStore.at(spark, output, ModelStore.of(inputs))
+    by_title = replace(store.fetch([7]), features=FeatureSet("summary"))
+    added = store.register(by_title, inputs.projects.read(), at("00:00"))
+    assert store.fetch([added.model_id]).features == by_title.features
+    with pytest.raises(ValueError, match="different text columns"):
+        store.fetch([7, added.model_id])
+
+
 @pytest.mark.parametrize(("name", "models"), [("predict_projects", {}), ("prediction_changes", keyword_model())])
 def test_too_few_models_give_no_rows(spark, tmp_path, name, models):
     assert catalog()[name](spark, write_tables(tmp_path, **models, calendar_events=[event("a", "09:00")])).isEmpty()

@@ -1,8 +1,14 @@
 """A stream's result does not depend on arrival order, batches, repeated deliveries or restarts."""
 
+from datetime import date, timedelta
+
 import pytest
 
+from hourbook.learning.store import ModelStore
+from hourbook.operators.schedule import retraining_runs
+from hourbook.plans.streams.queries import stream_retrain_and_log
 from hourbook.sources.inputs import Inputs
+from hourbook.streaming import sync
 from hourbook.streaming.calendar import CurrentEvents, PageIngest, SightingPredictions
 from hourbook.streaming.sync import LogOnce, RetrainAndLog, UnloggedSightings
 from hourbook.streaming.tracker import LabelMatches, OverdueEvents, ProjectHours
@@ -33,11 +39,11 @@ def run_in_pieces(spark, folder, job_type, streamed, crash_table):
     [
         ("stream_unlogged_events", UnloggedSightings, ["event_polls"], lambda job: job.sightings),
         ("stream_ingest_pages", PageIngest, STREAMED, lambda job: job.loader.rejected),
-        ("stream_current_events", CurrentEvents, STREAMED, lambda job: job.events),
+        ("stream_current_events", CurrentEvents, STREAMED, lambda job: job.summary),
         ("stream_model_switch", SightingPredictions, STREAMED, lambda job: job.predictions),
         ("stream_label_matches", LabelMatches, STREAMED, lambda job: job.examples),
         ("stream_overdue_events", OverdueEvents, STREAMED, lambda job: job.first_times),
-        ("stream_project_hours", ProjectHours, STREAMED, lambda job: job.totals),
+        ("stream_project_hours", ProjectHours, STREAMED, lambda job: job.summary),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -53,6 +59,21 @@ def test_each_piece_of_work_is_logged_once_from_one_of_its_sightings(spark, tmp_
     assert set(values(logged, *logged.column_names)) <= set(values(allowed, *logged.column_names))
 
 
+def test_a_new_checkpoint_gives_the_full_result_even_after_a_crash(make_inputs, tmp_path, output):
+    job = ProjectHours(make_inputs(projects=projects("Delivery"), time_entries=[entry(1, "09:00")]), output)
+    assert values(job.catch_up(), "entry_count") == [1]
+    add_rows(tmp_path / "inputs", time_entries=[entry(2, "10:00")])
+    with crash_at(job.summary, committed=False):
+        job.catch_up()
+
+    add_rows(tmp_path / "inputs", time_entries=[entry(3, "11:00")])
+    job.checkpoint = str(tmp_path / "another-checkpoint")
+    query = job.start()
+    query.awaitTermination()
+    assert values(job.result(), "entry_count", "logged_seconds") == [(3, 5400)]
+    assert query.lastProgress["stateOperators"] == []
+
+
 def test_a_running_stream_picks_up_a_new_model(make_inputs, tmp_path, output):
     standup = event("a", "09:00")
     polls = [sighting(1, "07:00", standup), sighting(2, "10:00", standup)]
@@ -108,3 +129,27 @@ def test_the_loop_learns_from_its_own_entries_and_switches_models(make_inputs, t
     store = job.store
     assert [version.stored_at for version in store.history()] == [friday_night, monday_night]
     assert values(store.features.read().where("token = 'zebra'"), "model_id") == [store.latest().model_id]
+
+
+def test_the_loop_retrains_on_every_weekday_night_from_the_first_poll(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(sync, "NIGHTS_PER_COMMIT", 3)
+    days = range(9, 17)
+    events = [event(f"day{day}", f"2025-04-{day:02}T09:00:00Z", f"word{day}") for day in (7, 8, *days)]
+    data_dir = write_tables(
+        tmp_path / "inputs",
+        projects=projects("Delivery", "Resourcing"),
+        calendar_events=events,
+        time_entries=[entry(day, f"2025-04-0{day}T09:00:00Z", f"word{day}", pid=day - 6) for day in (7, 8)],
+        event_polls=[sighting(day, f"2025-04-{day:02}T12:00:00Z", seen) for day, seen in zip(days, events[2:])],
+    )
+    logged = values(stream_retrain_and_log(spark, data_dir, output), "polled_at", "logged_at", "trained_at")
+
+    store, nights = ModelStore.at(spark, output), retraining_runs(date(2025, 4, 9), date(2025, 4, 15))
+    assert [version.stored_at for version in store.history()] == nights and len(nights) == 5
+    polls = [at("2025-04-09T12:00:00Z") + timedelta(days=offset) for offset in range(len(days))]
+    assert logged[0] == (polls[0], nights[0], nights[0])
+    assert logged[1:] == [(poll, poll, max(night for night in nights if night <= poll)) for poll in polls[1:]]
+    words = values(store.features.read().where("feature = 'term'"), "model_id", "token")
+    for night, model_id in store.history()[1:]:
+        learned = {word for known_to, word in words if known_to == model_id}
+        assert learned == {f"word{day}" for day in range(7, night.day + 1)}

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from hourbook.sources.tables import KeyedTable, Table
 from tests.support.compare import values
-from tests.support.rows import frame, projects
+from tests.support.rows import at, frame, projects
 
 
 def test_a_failed_or_unfinished_write_stays_invisible(spark, output):
@@ -59,3 +59,24 @@ def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, output):
     table.upsert(frame([("a", 9)], ddl), 1)
     table.upsert(frame([(None, 3)], ddl), 2)
     assert values(table.read(), "name", "total") == [(None, 3), ("a", None), ("b", 1)]
+
+
+def test_small_parts_are_merged_and_their_batches_stay_committed(spark, output):
+    table = Table(spark, output, "id bigint")
+    table.merge_every = 3
+    for batch_id in [*range(20), 4, 19]:
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert values(table.read(), "id") == list(range(20))
+    # Twenty writes are two merges of nine and two single ones.
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+    assert values(table.read_batches_after(16), "id") == [17, 18, 19]
+
+
+def test_a_late_row_adds_only_its_own_date_to_a_lookup(spark, output):
+    ddl = "day int, seen timestamp"
+    table = Table(spark, output, ddl, sorted_by="seen", daily=True)
+    for days in (range(10, 15), range(15, 20)):
+        table.append(frame([(day, at(f"2025-04-{day}T00:30:00Z")) for day in days], ddl))
+    batch = frame([(0, at("2025-04-11T23:00:00Z")), (0, at("2025-04-19T00:00:00Z"))], ddl)
+    assert values(table.read_around(batch), "day") == [11, 19]
+    assert table.read_around(batch.limit(0)).isEmpty()
