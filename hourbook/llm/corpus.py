@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourbook.scale.bounds import broadcast_if_small
 from hourbook.scale.checkpoints import materialize
 from hourbook.scale.joins import join_null_safe
-from hourbook.sources.tables import conform
+from hourbook.sources.tables import SourceTable, conform, empty_frame
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -33,6 +33,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(f"{folder}/{name}.parquet"), SCHEMAS[name])
 
 
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of a folder, which has none if it lacks that table."""
+    is_labelled = SourceTable(spark, f"{folder}/labels.parquet", SCHEMAS["labels"]).exists()
+    return read_table(spark, folder, "labels") if is_labelled else empty_frame(spark, SCHEMAS["labels"])
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(column, F.lit(""))

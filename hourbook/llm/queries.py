@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.llm.corpus import read_table, whole_text
+from hourbook.llm.corpus import read_labels, read_table, whole_text
 from hourbook.llm.html_extraction import extract_text, learn_weights, self_labelled
 from hourbook.llm.line_dedup import LineDedup
 from hourbook.llm.mixing import Mixture
@@ -51,7 +51,7 @@ def replace_personal_data(spark: SparkSession, sf_dir: str, key: str | None = No
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and its verdict, under cutoffs that the labels certify for its language."""
-    verdicts = QUALITY_RULES.verdicts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    verdicts = QUALITY_RULES.verdicts(read_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir))
     return verdicts.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "failed_rules")
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from hourbook.llm import queries, statements
 from hourbook.llm.quality import BASE_COUNTS
-from tests.llm.support import bag
+from tests.llm.support import bag, document_table, prose
 
 
 @pytest.fixture
@@ -32,6 +32,11 @@ def test_quality_counts_match_sql_and_the_cutoffs_catch_junk_only(spark, sample_
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, False] > 0
 
 
+def test_an_unlabelled_corpus_is_judged_by_the_base_rules(spark, tmp_path):
+    pq.write_table(document_table([(1, prose(1, 30)), (2, "too short")]), tmp_path / "documents.parquet")
+    assert set(bag(queries.judge_quality(spark, str(tmp_path)), "doc_id", "kept")) == {(1, True), (2, False)}
+
+
 def test_the_sample_pages_yield_exactly_their_articles(spark, sample_dir):
     expected = Counter()
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
