@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.llm.corpus import SCHEMAS, read_table
+from hourbook.llm.corpus import SCHEMAS, read_labels, read_table
 from hourbook.llm.pieces import PieceTokenizer
 from hourbook.llm.queries import LINE_DEDUP, MIXTURE, QUALITY_RULES, SIMHASH
 from hourbook.scale.checkpoints import scratch_folder
@@ -19,7 +19,7 @@ from hourbook.sources.tables import conform
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, calibrated on the folder's labels. Null and empty texts fail."""
     docs = _as_documents(docs)
-    return QUALITY_RULES.keep(docs, QUALITY_RULES.calibrate(docs, read_table(spark, sf_dir, "labels")))
+    return QUALITY_RULES.keep(docs, QUALITY_RULES.calibrate(docs, read_labels(spark, sf_dir)))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
