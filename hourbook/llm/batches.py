@@ -7,13 +7,26 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 Item = TypeVar("Item")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 1024 * 1024
+
+
+def use_small_batches() -> None:
+    """Bound the Arrow batches of the active session, unless its owner has.
+
+    A Python worker holds a batch several times over and keeps that memory while it idles between stages.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def rows_of(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     """A batch's rows as Python values, converted one at a time so that texts are not held twice."""
@@ -22,6 +35,7 @@ def rows_of(columns: Sequence[pa.Array]) -> Iterator[tuple]:
 
 def column_function(function: Callable[..., object], return_type: str) -> Callable[..., Column]:
     """An Arrow UDF that calls `function` with the values of each row of a batch."""
+    use_small_batches()
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hourbook.llm.batches import column_function, in_groups, rows_of
+from hourbook.llm.batches import column_function, rows_of
 from hourbook.llm.corpus import DOCUMENT, document_key, whole_text
 from hourbook.llm.piece_lattice import SPACE_MARK, Lattice, best_leads
 from hourbook.scale.joins import join_null_safe
@@ -32,7 +32,6 @@ from hourbook.scale.joins import join_null_safe
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
 
-_BATCH_CHARS = 1 << 21
 _CHUNK = [*DOCUMENT, "n_rows", "chunk"]
 _CHUNK_SCHEMA = "doc_id bigint, text_hash bigint, chunk bigint, window string, low bigint, high bigint"
 
@@ -50,11 +49,7 @@ class PieceTokenizer:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """The `doc_id`, `text_hash` and `token_ids` of each row."""
-        texts = docs.select(*document_key(), whole_text().alias("text"))
-        is_giant = F.length("text") > self.chunk_chars
-        schema = "doc_id bigint, text_hash bigint, token_ids array<int>"
-        single = texts.where(~is_giant).mapInArrow(partial(_trace_documents, model=self.model), schema)
-        return single.unionByName(self._encode_in_chunks(texts.where(is_giant)))
+        return self._encode(docs, verify=False).drop("round_trip")
 
     def decode(self, token_ids: Column) -> Column:
         """The text of an array of ids. It is the encoded text, but for what the model's normalization changes."""
@@ -64,18 +59,23 @@ class PieceTokenizer:
             processor = SentencePieceProcessor(model_proto=model)
             for batch in batches:
                 rows = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in batch)
-                yield pa.array((processor.decode(ids) if ids else "" for ids in rows), pa.string(), size=len(batch))
+                yield pa.array((_decoded(processor, ids) for ids in rows), pa.string(), size=len(batch))
 
         return F.arrow_udf(texts, "string")(token_ids)
 
     def encode_and_verify(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_tokens` and `token_ids`, and whether they decode to its text (`round_trip`)."""
-        return self.encode(docs).select(
-            "doc_id",
-            F.array_size("token_ids").cast("bigint").alias("n_tokens"),
-            "token_ids",
-            (F.xxhash64(self.decode(F.col("token_ids"))) == F.col("text_hash")).alias("round_trip"),
-        )
+        n_tokens = F.array_size("token_ids").cast("bigint").alias("n_tokens")
+        return self._encode(docs, verify=True).select("doc_id", n_tokens, "token_ids", "round_trip")
+
+    def _encode(self, docs: DataFrame, verify: bool) -> DataFrame:
+        """Single chunks are decoded where they are encoded, so that a task needs one Python worker and not two."""
+        texts = docs.select(*document_key(), whole_text().alias("text"))
+        is_giant = F.length("text") > self.chunk_chars
+        schema = "doc_id bigint, text_hash bigint, token_ids array<int>, round_trip boolean"
+        single = texts.where(~is_giant).mapInArrow(partial(_trace_documents, model=self.model, verify=verify), schema)
+        round_trip = F.xxhash64(self.decode(F.col("token_ids"))) == F.col("text_hash") if verify else F.lit(False)
+        return single.unionByName(self._encode_in_chunks(texts.where(is_giant)).withColumn("round_trip", round_trip))
 
     def _encode_in_chunks(self, texts: DataFrame) -> DataFrame:
         cut = partial(_cut, model=self.model, chunk_chars=self.chunk_chars, margin=self.margin)
@@ -122,24 +122,27 @@ def _id_lists(rows: Sequence[np.ndarray]) -> pa.Array:
     return pa.array(rows, pa.list_(pa.int32()))
 
 
-def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    rows = (row for batch in batches for row in rows_of(batch.columns))
-    return in_groups(rows, lambda row: len(row[-1]) + 100, _BATCH_CHARS)
+def _decoded(processor: SentencePieceProcessor, ids: list[int]) -> str:
+    return processor.decode(ids) if ids else ""
 
 
-def _trace_documents(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+def _trace_documents(batches: Iterator[pa.RecordBatch], model: bytes, verify: bool) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model)
-    for rows in _text_groups(batches):
-        doc_ids, hashes, texts = zip(*rows)
-        ids = _id_lists([np.array(processor.encode(text), np.int32) for text in texts])
-        yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "text_hash": hashes, "token_ids": ids})
+    for batch in batches:
+        paths, round_trips = [], []
+        for (text,) in rows_of([batch["text"]]):
+            ids = processor.encode(text)
+            paths.append(np.array(ids, np.int32))
+            round_trips.append(verify and _decoded(processor, ids) == text)
+        encoded = batch.select(DOCUMENT).append_column("token_ids", _id_lists(paths))
+        yield encoded.append_column("round_trip", pa.array(round_trips, pa.bool_()))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], model: bytes, chunk_chars: int, margin: int) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model)
-    for rows in _text_groups(batches):
+    for batch in filter(len, batches):
         chunks = []
-        for doc_id, text_hash, text in rows:
+        for doc_id, text_hash, text in rows_of(batch.columns):
             text = processor.normalize(text).replace(SPACE_MARK, " ")
             count = max(-(-len(text) // chunk_chars), 1)
             for chunk, (low, high) in enumerate(pairwise(len(text) * cut // count for cut in range(count + 1))):
