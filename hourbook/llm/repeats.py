@@ -217,21 +217,33 @@ def _recurring_anchors(bucket: pa.Table) -> pa.Table:
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    """The text of each run of windows, `lead` bytes of it before the anchor. A block yields equal segments once."""
-
-    def segments() -> Iterator[tuple]:
-        for doc_id, text_hash, offset, text in (row for batch in batches for row in rows_of(batch.columns)):
-            for runs in anchored_runs(text, length, anchor_length):
-                seen = set()
-                for anchor, at, start, size in zip(*(column.tolist() for column in runs)):
-                    segment = text[start : start + size + length - 1]
-                    if segment not in seen:
-                        seen.add(segment)
-                        yield anchor, at - start, doc_id, text_hash, offset + start, segment
-
-    schema = pa.schema({**dict.fromkeys(["anchor", "lead", *DOCUMENT, "start"], pa.int64()), "bytes": pa.binary()})
-    for rows in in_groups(segments(), lambda _: 1, _BATCH_SEGMENTS):
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
+    """The text of each run of windows, `lead` bytes of it before the anchor. A block yields equal segments once.
+
+    The stretches of a batch are anchored as one text, and each run is then cut back to the stretch of its anchor.
+    """
+    for stretches in batches:
+        text = b"".join(stretches["bytes"].to_pylist())
+        bounds = np.append(0, np.cumsum(pc.binary_length(stretches["bytes"]).to_numpy()))
+        for runs in anchored_runs(text, length, anchor_length):
+            stretch = np.searchsorted(bounds, runs.at, side="right") - 1
+            start = np.maximum(runs.start, bounds[stretch])
+            stop = np.minimum(runs.start + runs.size + length - 1, bounds[stretch + 1])
+            whole = np.flatnonzero(stop - start >= length)
+            spans = map(slice, start[whole].tolist(), stop[whole].tolist())
+            segments = pa.array([text[span] for span in spans], pa.binary())
+            codes = segments.dictionary_encode().indices.to_numpy()
+            _, first = np.unique(_packed(stretch[whole], codes), return_index=True)
+            kept = whole[first]
+            origins = stretches.select([*DOCUMENT, "start"]).take(stretch[kept])
+            yield pa.record_batch(
+                {
+                    "anchor": runs.anchor[kept],
+                    "lead": (runs.at - start)[kept],
+                    **{name: origins[name] for name in DOCUMENT},
+                    "start": origins["start"].to_numpy() + (start - bounds[stretch])[kept],
+                    "bytes": segments.take(first),
+                }
+            )
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
