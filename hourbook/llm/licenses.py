@@ -103,7 +103,9 @@ def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
 
 def _template_index(templates: DataFrame) -> tuple[DataFrame, float]:
     """Each `term` with its `idf` and its `postings` in the templates, and the idf of a term that none of them has."""
-    templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
+    # A list of licences is short and does not grow with the corpus, so it is not worth a shuffle.
+    listed = templates.select("license", "text").coalesce(1).dropna().distinct()
+    templates = materialize(listed.withColumn("template", F.xxhash64("text"))).coalesce(1)
     rarest = 1 + log(1 + templates.count())
     weighted = (
         _term_frequencies(templates, ["license", "template"])
