@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.learning import monitoring
+from hourbook.learning.corrections import correction_rates
 from hourbook.learning.metrics import confusion_matrix
 from hourbook.learning.store import ModelStore, predict_with_newest
 from hourbook.operators import uploads
@@ -15,6 +16,7 @@ from hourbook.operators.examples import EXAMPLE_KEY
 from hourbook.plans import AS_OF
 from hourbook.plans.shared import all_examples, pending_events
 from hourbook.sources.inputs import Inputs
+from hourbook.sources.pages import entry_versions
 
 
 def predict_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +85,10 @@ def outdated_project_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pending events are bound for unknown, ambiguous, deleted or renamed projects."""
     inputs = Inputs(spark, data_dir)
     return monitoring.outdated_project_targets(pending_events(inputs), ModelStore.of(inputs), inputs.projects.read())
+
+
+def model_correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often people moved the entries that the sync wrote in each model's time to another project."""
+    inputs = Inputs(spark, data_dir)
+    records = entry_versions(inputs.entry_pages.read()).where("reason IS NULL")
+    return correction_rates(inputs.time_entries.read(), records, ModelStore.of(inputs).history())
