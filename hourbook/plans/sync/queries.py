@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.times import wrap_to_day
 from hourbook.jobs.export import RequestExport
 from hourbook.jobs.ledger import EntryLedger
+from hourbook.jobs.refresh import events_with_source, refresh
 from hourbook.jobs.retrain import Retrainer
 from hourbook.jobs.sync import attempt_uploads, backfill, replay, sync
 from hourbook.learning.store import ModelStore
@@ -47,6 +49,25 @@ def auto_log_events(
     return sync(events, ledger, ModelStore.of(inputs), as_of, lookback_hours).select(*_ATTEMPT)
 
 
+def refresh_and_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    lookback_hours: int | None = None,
+) -> DataFrame:
+    """Merge all raw responses and polls, then log what is still missing: of all time, or of the last `lookback_hours`.
+
+    `event_source` says whether an event's current version is the stored one, from a page or from a poll.
+    """
+    folder = output_dir or scratch_folder(spark)
+    current = refresh(Inputs(spark, data_dir), folder)
+    run = backfill if lookback_hours is None else partial(sync, lookback_hours=lookback_hours)
+    events, ledger = events_with_source(current), _ledger(current, folder)
+    attempts = run(events, ledger, ModelStore.of(current), as_of, keep=["event_source"])
+    return attempts.select(*EVENT_KEY, "event_source", *_ATTEMPT[len(EVENT_KEY) :])
+
+
 def retrain_then_log(
     spark: SparkSession,
     data_dir: str,
