@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.attendees import attendee_count
 from hourbook.functions.times import parse_instant
+from hourbook.jobs.daily import DailyStore
 from hourbook.jobs.ingest import PageLoader
 from hourbook.jobs.merge import EventMerge
 from hourbook.operators import events, lookback, recurrence
@@ -99,3 +100,10 @@ def merge_polled_events(spark: SparkSession, data_dir: str, output_dir: str | No
         "color_id",
         attendee_count(F.col("attendees")).alias("attendee_cnt"),
     )
+
+
+def store_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store events and entries by day, apply the polls and tracker responses, and sum up each day as read back."""
+    store = DailyStore(spark, output_dir or scratch_folder(spark))
+    store.run(Inputs(spark, data_dir))
+    return store.summary()

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,13 @@ def file_system_of(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+class Readable(Protocol):
+    """Any kind of table."""
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+
+
 @dataclass(frozen=True)
 class SourceTable:
     """A Parquet file or folder that something else maintains."""
@@ -106,7 +113,7 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: str,
-        base: SourceTable | Table | None = None,
+        base: Readable | None = None,
         sorted_by: str | None = None,
         daily: bool = False,
     ):
