@@ -7,6 +7,7 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ from hourbook.scale.checkpoints import materialize
 MAX_LABELS = 2_000
 
 
+class Target(NamedTuple):
+    """The column that a model predicts. The model's labels are that column's values as text."""
+
+    name: str = "label"
+    data_type: str = "string"
+
+    def prediction(self) -> Column:
+        """The `predicted_name` of a scored row as a value of this column, called `predicted_<name>`."""
+        return F.col("predicted_name").cast(self.data_type).alias(f"predicted_{self.name}")
+
+
 def collect_labels(rows: DataFrame, labels: Column) -> list[str]:
     """The different labels in an array column, in code point order. There is at most one per project."""
     distinct = rows.select(F.explode(labels)).distinct()
@@ -47,19 +59,24 @@ class LinearModels:
     labels: Sequence[str]
     weights: DataFrame
     features: FeatureSet = ALL_FEATURES
+    target: Target = Target()
 
     @classmethod
     def from_stored(cls, stored: DataFrame, key: str) -> LinearModels:
         """Read rows whose `weights` are lists of label and weight, as the model store keeps them."""
-        biases = stored.where(F.col("feature") == BIAS).select("reads", F.explode("weights.label").alias("label"))
-        found = collect_bounded(biases.groupBy("label").agg(F.collect_set(F.struct("reads"))), MAX_LABELS, "labels")
+        biases = stored.where(F.col("feature") == BIAS).withColumn("label", F.explode("weights.label"))
+        choices = F.collect_set(F.struct("reads", "predicts"))
+        found = collect_bounded(biases.groupBy("label").agg(choices), MAX_LABELS, "labels")
         labels = sorted(label for label, _ in found)
-        saved = (reads for _, sets in found for (reads,) in sets)
-        sets = {FeatureSet(reads.text, tuple(reads.categories)) if reads else ALL_FEATURES for reads in saved}
+        saved = [choice for _, of_label in found for choice in of_label]
+        sets = {FeatureSet(reads.text, tuple(reads.categories)) if reads else ALL_FEATURES for reads, _ in saved}
+        targets = {Target(*predicts) if predicts else Target() for _, predicts in saved}
+        if len(targets) > 1:
+            raise ValueError("Models that predict different columns cannot be scored together.")
         by_label = stored.withColumn("weights", F.map_from_entries("weights"))
         dense = F.array(*(F.col("weights")[label] for label in labels)).cast("array<double>")
         weights = by_label.select(key, *INPUT, "idf", dense.alias("weights"))
-        return cls(key, labels, weights, reduce(operator.or_, sets or [ALL_FEATURES]))
+        return cls(key, labels, weights, reduce(operator.or_, sets or [ALL_FEATURES]), *targets)
 
     def to_stored(self) -> DataFrame:
         """The inverse of `from_stored`. Zero weights are left out, apart from intercepts."""
@@ -68,7 +85,8 @@ class LinearModels:
         kept = F.filter(pairs, lambda pair: pair["weight"].isNotNull() & (is_bias | (pair["weight"] != 0)))
         text, categories = F.lit(self.features.text).cast("string"), _string_array(self.features.categories)
         reads = F.when(is_bias, F.struct(text.alias("text"), categories.alias("categories")))
-        return self.weights.withColumns({"weights": kept, "reads": reads})
+        predicts = F.when(is_bias, F.struct(*(F.lit(value).alias(key) for key, value in self.target._asdict().items())))
+        return self.weights.withColumns({"weights": kept, "reads": reads, "predicts": predicts})
 
     def only(self, key_value: object) -> LinearModels:
         """The one model with this key."""

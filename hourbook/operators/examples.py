@@ -55,9 +55,11 @@ def entry_labels(entries: DataFrame, projects: DataFrame, aliases: DataFrame, *e
     return labels.select(*SLOT, "entry_id", "duration", "label", *extra)
 
 
-def labelled_examples(events: DataFrame, entries: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One example per complete event and complete entry of a known project that logs it."""
-    return complete_events(events).join(entry_labels(entries, projects, aliases), SLOT)
+def labelled_examples(
+    events: DataFrame, entries: DataFrame, projects: DataFrame, aliases: DataFrame, *extra: str
+) -> DataFrame:
+    """One example per complete event and complete entry of a known project that logs it, plus `extra` entry columns."""
+    return complete_events(events).join(entry_labels(entries, projects, aliases, *extra), SLOT)
 
 
 def _newest_first() -> list[Column]:

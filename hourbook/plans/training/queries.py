@@ -7,24 +7,28 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.jobs.retrain import Retrainer
+from hourbook.jobs.refresh import refresh
+from hourbook.jobs.retrain import Retrainer, Retraining
+from hourbook.jobs.targets import TargetTrainer
 from hourbook.learning import experiments
 from hourbook.learning.encoding import INPUT
 from hourbook.learning.metrics import SCORE_GRID_SCHEMA, confusion_counts, fold_report
+from hourbook.learning.models import Target
 from hourbook.learning.store import ModelStore, predict_with_newest
 from hourbook.learning.svm import train_classifier
 from hourbook.learning.validation import MIN_GAIN, TRIAL_BUDGET, cross_validate, trial_report, tune
-from hourbook.operators.examples import EXAMPLE_KEY, split_train_test
+from hourbook.operators.examples import EXAMPLE_KEY, split_train_test, with_labels
+from hourbook.operators.lookback import TRAINING_LOOKBACK_HOURS
 from hourbook.operators.schedule import retraining_runs
 from hourbook.plans import AS_OF
 from hourbook.plans.shared import all_examples, folded_examples, output_table, train_and_test
 from hourbook.scale.checkpoints import materialize, scratch_folder
 from hourbook.sources import schemas
 from hourbook.sources.inputs import Inputs
-from hourbook.sources.tables import empty_frame
+from hourbook.sources.tables import conform, empty_frame
 
 _RETRAINED = """
-    owner_id bigint, event_id string, entry_id bigint, label string, split string,
+    owner_id bigint, event_id string, entry_id bigint, summary string, label string, split string,
     holdout_prediction string, final_prediction string
 """
 
@@ -34,6 +38,15 @@ def _folded_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(train)
 
 
+def _retrained_examples(retrainer: Retrainer, run: Retraining | None) -> DataFrame:
+    if run is None:
+        return empty_frame(retrainer.inputs.spark, _RETRAINED)
+    predicted = predict_with_newest(run.examples, retrainer.store, EXAMPLE_KEY)
+    final = predicted.select(*EXAMPLE_KEY, F.col("predicted_name").alias("final_prediction"))
+    holdout = run.holdout.select(*EXAMPLE_KEY, F.col("predicted_name").alias("holdout_prediction"))
+    return conform(run.examples.join(final, EXAMPLE_KEY).join(holdout, EXAMPLE_KEY, "left"), _RETRAINED)
+
+
 def train_project_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the shared classifier, save it, and predict the held-out examples with the saved copy."""
     inputs = Inputs(spark, data_dir)
@@ -65,7 +78,7 @@ def tune_classifier(
     spark: SparkSession, data_dir: str, budget: int = TRIAL_BUDGET, min_gain: float = MIN_GAIN
 ) -> DataFrame:
     """Search for the settings with the best three-fold accuracy, and report every trial."""
-    return trial_report(spark, tune(_folded_train(spark, data_dir), budget, min_gain=min_gain))
+    return trial_report(spark, tune(_folded_train(spark, data_dir), budget, min_gain=min_gain)).drop("fold_accuracies")
 
 
 def retrain_and_register(
@@ -77,16 +90,53 @@ def retrain_and_register(
     min_gain: float = MIN_GAIN,
 ) -> DataFrame:
     """Run the nightly retraining, then predict its examples with the model fetched back from the store."""
-    inputs = Inputs(spark, data_dir)
-    retrainer = Retrainer(inputs, output_dir or scratch_folder(spark))
-    run = retrainer.run(as_of, trials=trials, min_gain=min_gain)
+    retrainer = Retrainer(Inputs(spark, data_dir), output_dir or scratch_folder(spark))
+    return _retrained_examples(retrainer, retrainer.run(as_of, trials=trials, min_gain=min_gain)).drop("summary")
+
+
+def retrain_on_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    lookback_hours: int = TRAINING_LOOKBACK_HOURS,
+    trials: int = TRIAL_BUDGET,
+    min_gain: float = MIN_GAIN,
+) -> DataFrame:
+    """Merge all fetched events and entries and retrain on the result. `min_gain=0` spends all trials.
+
+    Beside its current label, each example has the `stored_label` that its entry had before the merge, if any.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_dir or scratch_folder(spark)
+    retrainer = Retrainer(refresh(inputs, folder), folder)
+    examples = _retrained_examples(retrainer, retrainer.run(as_of, lookback_hours, trials, min_gain=min_gain))
+    stored = inputs.time_entries.read().select("entry_id", "pid").dropDuplicates(["entry_id"])
+    labels = with_labels(stored, inputs.projects.read(), inputs.project_aliases.read())
+    return examples.join(labels.select("entry_id", F.col("label").alias("stored_label")), "entry_id", "left").select(
+        *EXAMPLE_KEY, "summary", "label", "stored_label", "split", "holdout_prediction", "final_prediction"
+    )
+
+
+def train_chosen_target(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: Target = Target("billable", "boolean"),
+    text_column: str = "summary",
+    trials: int = TRIAL_BUDGET,
+    use_attendee_count: bool = False,
+) -> DataFrame:
+    """Learn another column than the project, with every trial of the search, and predict the held-out examples."""
+    trainer = TargetTrainer(Inputs(spark, data_dir), output_dir or scratch_folder(spark))
+    run = trainer.run(target.name, AS_OF, text_column, trials, use_attendee_count)
+    schema = f"""
+        owner_id bigint, event_id string, entry_id bigint, {target.name} {target.data_type},
+        input_count bigint, trial_count int, predicted_{target.name} {target.data_type}
+    """
     if run is None:
-        return empty_frame(spark, _RETRAINED)
-    example = [*EXAMPLE_KEY, "label", "split"]
-    predicted = predict_with_newest(run.examples, retrainer.store, example)
-    final = predicted.withColumnRenamed("predicted_name", "final_prediction")
-    holdout = run.holdout.select(*EXAMPLE_KEY, F.col("predicted_name").alias("holdout_prediction"))
-    return final.join(holdout, EXAMPLE_KEY, "left").select(*example, "holdout_prediction", "final_prediction")
+        return empty_frame(spark, schema)
+    counts = {"input_count": F.lit(run.input_count), "trial_count": F.lit(len(run.search.trials))}
+    return conform(run.holdout.select("*", target.prediction()).withColumns(counts), schema)
 
 
 def per_owner_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

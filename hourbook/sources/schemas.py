@@ -33,14 +33,14 @@ EVENT_SERIES = """
 
 SYNC_TRIGGERS = "trigger_id bigint, owner_id bigint, fired_at timestamp, payload string"
 PAGES = "page_id bigint, owner_id bigint, fetched_at timestamp, body string"
-PROJECTS = "project_id bigint, project_name string"
+PROJECTS = "project_id bigint, project_name string, active boolean, billable boolean"
 PROJECT_ALIASES = "project_name string, alias_name string"
 
 MODEL_VERSIONS = "model_id bigint, stored_at timestamp"
-MODEL_PROJECTS = f"model_id bigint, {PROJECTS}"
-# A model's bias row may name the columns that the model `reads`; otherwise it reads the standard ones.
+MODEL_PROJECTS = "model_id bigint, project_id bigint, project_name string"
+# A model's bias row may name the columns that the model `reads` and `predicts`; otherwise they are the standard ones.
 MODEL_INPUT = """
     feature string, token string, idf double, weights array<struct<label: string, weight: double>>,
-    reads struct<text: string, categories: array<string>>
+    reads struct<text: string, categories: array<string>>, predicts struct<name: string, data_type: string>
 """
 MODEL_FEATURES = f"model_id bigint, {MODEL_INPUT}"

@@ -17,6 +17,8 @@ LEARNING_QUERIES = [
     "walk_forward_retraining",
     "compare_feature_blocks",
     "retrain_and_register",
+    "retrain_on_corrections",
+    "train_chosen_target",
     "retrain_then_log",
     "stream_retrain_and_log",
 ]
