@@ -9,15 +9,18 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourbook.jobs.daily import DailyStore
 from hourbook.jobs.export import RequestExport
 from hourbook.jobs.ingest import PageLoader
 from hourbook.jobs.ledger import EntryLedger
 from hourbook.jobs.merge import EntryMerge, EventMerge
+from hourbook.jobs.refresh import refresh
 from hourbook.jobs.retrain import Retrainer
 from hourbook.jobs.sync import backfill, replay, sync
+from hourbook.jobs.targets import TargetTrainer
 from hourbook.learning.store import ModelStore
 from hourbook.learning.validation import MIN_GAIN, TRIAL_BUDGET
-from hourbook.operators.lookback import SYNC_LOOKBACK_HOURS, TRAINING_LOOKBACK_HOURS
+from hourbook.operators.lookback import SYNC_LOOKBACK_HOURS, TRAINING_LOOKBACK_HOURS, Lookback, read_hours
 from hourbook.plans.catalog import catalog
 from hourbook.session import build_session
 from hourbook.sources.inputs import Inputs
@@ -46,8 +49,15 @@ def _show_outcomes(attempts: DataFrame) -> None:
 
 def _sync(inputs: Inputs, args: argparse.Namespace) -> None:
     """Log the recent accepted events that have no time entry."""
-    events, ledger, store = inputs.calendar_events.read(), _ledger(inputs, args), _store(inputs, args)
-    _show_outcomes(sync(events, ledger, store, args.as_of, args.lookback_hours, args.cover_long_events))
+    window = Lookback(args.as_of, read_hours(args.lookback_hours, SYNC_LOOKBACK_HOURS))
+    if args.by_day:
+        daily = DailyStore(inputs.spark, args.output)
+        if not daily.entries.index.is_written():
+            raise SystemExit("Nothing is stored by day in the output folder; run store-by-day first.")
+        events, ledger = daily.events_in(window), daily.ledger_for(window)
+    else:
+        events, ledger = inputs.calendar_events.read(), _ledger(inputs, args)
+    _show_outcomes(sync(events, ledger, _store(inputs, args), args.as_of, window.hours, args.cover_long_events))
 
 
 def _backfill(inputs: Inputs, args: argparse.Namespace) -> None:
@@ -75,6 +85,25 @@ def _retrain(inputs: Inputs, args: argparse.Namespace) -> None:
         retrainer.metrics.read().where(f"model_id = {run.version.model_id}").orderBy("subset").show(truncate=False)
 
 
+def _train_target(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Train a model for another column, such as billable, and show the best trials."""
+    trainer = TargetTrainer(inputs, args.output)
+    run = trainer.run(args.target, args.as_of, args.text_column, args.trials, args.use_attendee_count)
+    if run:
+        trials = trainer.trials.read().where(f"model_id = {run.version.model_id}")
+        trials.orderBy(["mean_accuracy", "trial_no"], ascending=[False, True]).show(truncate=False)
+
+
+def _refresh(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Bring events and entries up to date from all raw responses and polls."""
+    refresh(Inputs(inputs.spark, args.input), args.output)
+
+
+def _store_by_day(inputs: Inputs, args: argparse.Namespace) -> None:
+    """Store events and entries by day, and rewrite the days that polls and tracker responses change."""
+    DailyStore(inputs.spark, args.output).run(Inputs(inputs.spark, args.input))
+
+
 def _ingest(inputs: Inputs, args: argparse.Namespace) -> None:
     """Load raw JSON responses into typed tables."""
     if args.what == "events":
@@ -140,7 +169,9 @@ def _parser() -> argparse.ArgumentParser:
 
     syncing = command("sync", _sync, timed=True)
     syncing.add_argument("--lookback-hours", help=f"{SYNC_LOOKBACK_HOURS} if absent or unreadable")
-    syncing.add_argument("--cover-long-events", action="store_true", help="read entries back to the earliest event")
+    reading = syncing.add_mutually_exclusive_group()
+    reading.add_argument("--cover-long-events", action="store_true", help="read entries back to the earliest event")
+    reading.add_argument("--by-day", action="store_true", help="read the window's days as store-by-day left them")
     command("backfill", _backfill, timed=True)
     command("replay", _replay)
     export = command("export", _export, timed=True)
@@ -149,6 +180,13 @@ def _parser() -> argparse.ArgumentParser:
     retrain.add_argument("--lookback-hours", type=int, default=TRAINING_LOOKBACK_HOURS)
     retrain.add_argument("--trials", type=int, default=TRIAL_BUDGET, help="tuning budget; 0 turns tuning off")
     retrain.add_argument("--min-gain", type=float, default=MIN_GAIN, help="stop tuning below this gain; 0 never stops")
+    target = command("train-target", _train_target, timed=True)
+    target.add_argument("target", help="a column of the examples or their projects")
+    target.add_argument("--text-column", default="event_text")
+    target.add_argument("--trials", type=int, default=TRIAL_BUDGET, help="tuning budget, which is spent in full")
+    target.add_argument("--use-attendee-count", action="store_true", help="add the number of attendees as an input")
+    command("refresh", _refresh)
+    command("store-by-day", _store_by_day)
     command("ingest", _ingest).add_argument("what", choices=["events", "entries"])
     command("merge", _merge).add_argument("what", choices=["events", "entries"])
     stream = command("stream", _stream)
