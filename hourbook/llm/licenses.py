@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourbook.llm.license_templates import ALL_RIGHTS_RESERVED, builtin_templates
-from hourbook.scale.bounds import broadcast_if_small
+from hourbook.scale.bounds import broadcast_if_small, shuffle_partitions
 from hourbook.scale.checkpoints import materialize
 from hourbook.scale.joins import join_null_safe
 
@@ -126,6 +126,8 @@ def _best_matches(scanned: DataFrame, templates: DataFrame, min_similarity: floa
     index, rarest = _template_index(templates)
     distinct = scanned.select("notices_hash", "notices").dropna().dropDuplicates(["notices_hash"])
     notices = distinct.select("notices_hash", F.posexplode("notices").alias("notice_no", "text"))
+    # A notice grows many times over as terms, so adaptive execution must not pack notices by their bytes.
+    notices = notices.repartition(shuffle_partitions(scanned.sparkSession), *_NOTICE)
     weighted = (
         _term_frequencies(notices, _NOTICE)
         .join(broadcast_if_small(index), "term", "left")
