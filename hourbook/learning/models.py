@@ -52,7 +52,8 @@ class LinearModels:
 
     `weights` has one row per model and input: `key`, `feature`, `token`, `idf` and an array `weights`
     with one element per entry of `labels`. A null element counts as 0, except in the bias row, where
-    it means that the model does not have that label.
+    it means that the model does not have that label. While settings are compared, the array holds
+    several `variants` of the model, one after the other.
     """
 
     key: str
@@ -60,6 +61,7 @@ class LinearModels:
     weights: DataFrame
     features: FeatureSet = ALL_FEATURES
     target: Target = Target()
+    variants: int = 1
 
     @classmethod
     def from_stored(cls, stored: DataFrame, key: str) -> LinearModels:
@@ -121,9 +123,17 @@ class LinearModels:
         return self.best_labels(self.match_inputs(rows, keep), [*keep, self.key]).drop("text_length")
 
     def best_labels(self, matched: DataFrame, group: Sequence[str]) -> DataFrame:
-        """Sum matched cells to one prediction per `group`; ties go to the first label.
+        """Sum matched cells to one prediction per `group`; ties go to the first label."""
+        return self._choose(self._sum_scores(matched, group), group)
 
-        Terms are summed apart from the other inputs, so that they can be scaled to unit length in the
+    def best_labels_by_variant(self, matched: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The same for each `variant`. The cells are summed once for all of them."""
+        summed = self._sum_scores(matched, group).withColumn("variant", F.explode(F.lit(list(range(self.variants)))))
+        scores = F.slice("scores", F.col("variant") * len(self.labels) + 1, len(self.labels))
+        return self._choose(summed.withColumn("scores", scores), [*group, "variant"])
+
+    def _sum_scores(self, matched: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Terms are summed apart from the other inputs, so that they can be scaled to unit length in the
         same pass that finds this `text_length`.
         """
         # Unknown inputs add nothing, but the bias cell keeps a row whose model does not exist.
@@ -137,11 +147,13 @@ class LinearModels:
         scores = (
             f"sum(other_value * get(weights, {no}))"
             f" + coalesce(try_divide(sum(term_value * get(weights, {no})), {text_length}), 0)"
-            for no in range(max(len(self.labels), 1))
+            for no in range(max(self.variants * len(self.labels), 1))
         )
-        summed = valued.groupBy(*group).agg(
+        return valued.groupBy(*group).agg(
             F.expr(f"array({', '.join(scores)})").alias("scores"), F.expr(text_length).alias("text_length")
         )
+
+    def _choose(self, summed: DataFrame, group: Sequence[str]) -> DataFrame:
         best = F.array_max("scores")
         best_no = F.array_position("scores", best).cast("int") - 1
         return summed.select(

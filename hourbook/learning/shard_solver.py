@@ -1,13 +1,15 @@
 """One task's share of training: the support vector machines of one bounded shard of examples.
 
 Spark splits the examples and reconciles the shards (see `svm`); this module is the arithmetic between.
-A shard is one row of arrays. Weights have the shape (inputs, labels), so one sweep over the examples
-advances every one-against-the-rest machine.
+A shard is one row of arrays. Weights have the shape (inputs, variants, labels), so one sweep over the examples
+advances every one-against-the-rest machine under each of a bundle of settings. Each variant stops at its own gap,
+so it comes out as if it had been fitted alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,9 @@ SHARD_SCHEMA = """
     rows array<int>, input_nos array<int>, counts array<int>,
     features array<string>, tokens array<string>, doc_freqs array<bigint>, shares array<double>, input_ids array<bigint>
 """
-STATE_SCHEMA = "idfs array<double>, weights array<float>, gap double, proposals array<float>, duals array<float>"
+STATE_SCHEMA = """
+    idfs array<double>, weights array<float>, gaps array<double>, proposals array<float>, duals array<float>
+"""
 
 
 class Settings(NamedTuple):
@@ -38,10 +42,10 @@ class Settings(NamedTuple):
 
 
 class Step(NamedTuple):
-    """What all shards need to know about the current iteration."""
+    """What all shards need to know about the current iteration. The `bundles` are equally long."""
 
     label_count: int
-    candidates: Sequence[Settings]
+    bundles: Sequence[Sequence[Settings]]
     tolerance: float
     seed: int
 
@@ -87,30 +91,45 @@ def note_shared_inputs(shard: pa.Table, shared: pa.Table) -> pa.Table:
     return _with_arrays(shard.drop_columns("place"), **arrays)
 
 
+def _product(matrix: np.ndarray, stacked: np.ndarray) -> np.ndarray:
+    """A matrix times an array with further axes for variants and labels, as one matrix product."""
+    return (matrix @ stacked.reshape(len(stacked), -1)).reshape(len(matrix), *stacked.shape[1:])
+
+
+def _by_variant(values: np.ndarray) -> np.ndarray:
+    return values.sum(axis=(0, 2), dtype=np.float64)
+
+
 class _Block:
     """A few consecutive examples, and the `inputs` that any of them holds."""
 
     def __init__(self, row: np.ndarray, column: np.ndarray, value: np.ndarray, give: np.ndarray):
         self.examples = slice(row[0], row[-1] + 1)
         self.inputs, own_column = np.unique(column, return_inverse=True)
-        self._cells, self._value = (row - row[0], own_column), value
+        self._cells, self._value = (row - row[0]) * len(self.inputs) + own_column, value.astype(np.float32)
         self.give = give[self.inputs]
         # An example's step is shortened by its overlap with the rest of the block, which steps at the same time.
         matrix = self.matrix()
-        self.step_size = (1 + _OVERSHOOT) / np.maximum((matrix * matrix.sum(axis=0)) @ self.give, 1e-12)
+        self.step_size = (1 + _OVERSHOOT) / np.maximum(_product(matrix * matrix.sum(axis=0), self.give), 1e-12)
 
     def matrix(self) -> np.ndarray:
         """The examples by the block's inputs. It is built on demand, so that a shard stays sparse in memory."""
         matrix = np.zeros((self.examples.stop - self.examples.start, len(self.inputs)), np.float32)
-        matrix[self._cells] = self._value
+        matrix.ravel()[self._cells] = self._value
         return matrix
 
 
 class _Problem:
-    """Hinge loss, plus the shard's share of the penalty, plus a spring from each weight to an anchor."""
+    """Hinge loss, plus the shard's share of the penalty, plus a spring from each weight to an anchor.
+
+    It holds the variants of the shard's bundle that are still open. Of two labels it fits only the first,
+    since the other's machine is its mirror image.
+    """
 
     def __init__(self, shard: pa.Table, step: Step):
-        regularisation, fit_intercept = step.candidates[shard["candidate"][0].as_py()]
+        self.is_open = _array(shard, "is_open")
+        variants = compress(step.bundles[shard["bundle"][0].as_py()], self.is_open)
+        regularisation, fit_intercept = map(np.array, zip(*variants))
         row, column, count, features = (_array(shard, name) for name in ("rows", "input_nos", "counts", "features"))
         is_term, is_bias, model_size = features == "term", features == "bias", shard["example_count"][0].as_py()
         self.idfs = np.where(is_term, np.log((1 + model_size) / (1 + _array(shard, "doc_freqs"))) + 1, 1.0)
@@ -119,15 +138,16 @@ class _Problem:
 
         shares = _array(shard, "shares")
         self.is_shared = shares < 1
-        self.penalty = (regularisation * model_size * shares * ~is_bias).astype(np.float32)[:, None]
+        self.penalty = np.outer(model_size * shares * ~is_bias, regularisation).astype(np.float32)[:, :, None]
         stiffness = np.where(is_term, _TERM_STIFFNESS, _STIFFNESS) * np.sqrt(np.bincount(column))
-        self.stiffness = stiffness.astype(np.float32)[:, None]
+        self.stiffness = stiffness.astype(np.float32)[:, None, None]
         # How far a weight gives way to a unit of force from its spring or the examples.
-        self.give = (fit_intercept | ~is_bias)[:, None] / (self.penalty + self.stiffness)
+        self.give = (fit_intercept | ~is_bias[:, None])[:, :, None] / (self.penalty + self.stiffness)
 
         self.labels, self.step = _array(shard, "model_labels"), step
-        self.targets = np.where(_array(shard, "label_nos")[:, None] == self.labels, 1, -1).astype(np.float32)
-        self.duals = np.zeros_like(self.targets)
+        self.fitted, self.signs = (self.labels[:1], [1, -1]) if len(self.labels) == 2 else (self.labels, [1])
+        self.targets = np.where(_array(shard, "label_nos")[:, None, None] == self.fitted, 1, -1).astype(np.float32)
+        self.duals = np.zeros((len(self.targets), len(regularisation), len(self.fitted)), np.float32)
         by_row = np.argsort(row, kind="stable")
         row_starts = np.flatnonzero(np.diff(row[by_row], prepend=-1))
         # Common inputs stiffen with the root of the shard's size, so that many examples can share a step.
@@ -135,39 +155,54 @@ class _Problem:
         block_cells = np.split(by_row, row_starts[block_rows::block_rows])
         self.blocks = [_Block(row[cells], column[cells], value[cells], self.give) for cells in block_cells]
 
-    def solve(self, anchors: np.ndarray) -> tuple[np.ndarray, float]:
-        """Weights within half the tolerance of the best, and their `gap`. Anchors of unshared inputs follow along.
+    def solve(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weights within half the tolerance of the best, their duals and gaps. Anchors of unshared inputs follow along.
 
         This is dual coordinate descent (Hsieh et al., 2008) on a block of examples at a time, resumed from `duals`.
+        Variants leave the problem as they are solved.
         """
-        random, pull = np.random.default_rng(self.step.seed), self.give * self.stiffness
-        weights = pull * anchors
+        random = np.random.default_rng(self.step.seed)
+        weights = self.give * self.stiffness * anchors
         for block in self.blocks:
-            weights[block.inputs] += block.give * (block.matrix().T @ self.duals[block.examples])
+            weights[block.inputs] += block.give * _product(block.matrix().T, self.duals[block.examples])
+        unsolved = np.arange(weights.shape[1])
+        solution, duals, gaps = np.empty_like(weights), np.empty_like(self.duals), np.empty(len(unsolved))
         for _ in range(_MEASUREMENTS):
             for _ in range(_MOVES):
                 for _ in range(_SWEEPS):
                     random.shuffle(self.blocks)
                     self._sweep(weights)
-                move = (weights - anchors) * ~self.is_shared[:, None]
+                move = weights - anchors
+                move[self.is_shared] = 0
                 anchors += move
-                weights += pull * move
-            gap = self.gap(weights)
-            if gap <= self.step.tolerance / 2 * len(self.targets):
+                weights += self.give * self.stiffness * move
+            solution[:, unsolved], duals[:, unsolved], gaps[unsolved] = weights, self.duals, self.gaps(weights)
+            stays = gaps[unsolved] > self.step.tolerance / 2 * len(self.targets)
+            if not stays.any():
                 break
-        return weights, gap
+            if not stays.all():
+                unsolved, weights, anchors = unsolved[stays], weights.compress(stays, 1), anchors.compress(stays, 1)
+                self._narrow(stays)
+        return solution, duals, gaps
+
+    def _narrow(self, stays: np.ndarray) -> None:
+        self.penalty, self.give = self.penalty.compress(stays, 1), self.give.compress(stays, 1)
+        self.duals = self.duals.compress(stays, 1)
+        for block in self.blocks:
+            block.give, block.step_size = block.give.compress(stays, 1), block.step_size.compress(stays, 1)
 
     def _sweep(self, weights: np.ndarray) -> None:
         for block in self.blocks:
             matrix, touched = block.matrix(), weights.take(block.inputs, axis=0)
             targets, duals = self.targets[block.examples], self.duals[block.examples]
-            wanted = duals + block.step_size * (targets - matrix @ touched)
+            wanted = duals + block.step_size * (targets - _product(matrix, touched))
             change = targets * (targets * wanted).clip(0, 1) - duals
             duals += change
-            weights[block.inputs] = touched + block.give * (matrix.T @ change)
+            touched += block.give * _product(matrix.T, change)
+            weights[block.inputs] = touched
 
-    def gap(self, weights: np.ndarray, shared_imbalance: np.ndarray | float = 0.0) -> float:
-        """This shard's part of the duality gap, times the number of the model's examples.
+    def gaps(self, weights: np.ndarray, shared_imbalance: np.ndarray | float = 0.0) -> np.ndarray:
+        """This shard's part of each variant's duality gap, times the number of the model's examples.
 
         No weights within a distance of 1 in every input cost less than these minus the gap. An input's imbalance is
         the force of its penalty less that of the examples; for a shared input, it depends on the other shards.
@@ -175,51 +210,64 @@ class _Problem:
         slack, imbalance = 0.0, self.penalty * weights
         for block in self.blocks:
             matrix, duals = block.matrix(), self.duals[block.examples]
-            shortfall = 1 - self.targets[block.examples] * (matrix @ weights[block.inputs])
-            slack += float(np.sum(np.maximum(shortfall, 0) - np.abs(duals) * shortfall))
-            imbalance[block.inputs] -= matrix.T @ duals
+            shortfall = 1 - self.targets[block.examples] * _product(matrix, weights[block.inputs])
+            slack += _by_variant(np.maximum(shortfall, 0) - np.abs(duals) * shortfall)
+            imbalance[block.inputs] -= _product(matrix.T, duals)
         imbalance[self.is_shared] = shared_imbalance
         force = np.abs(imbalance) * (self.give > 0)
         distance = np.minimum(force / np.maximum(self.penalty, 1e-12), 1)
-        return slack + float(np.sum(force * distance - self.penalty / 2 * distance**2))
+        return len(self.signs) * (slack + _by_variant(force * distance - self.penalty / 2 * distance**2))
 
     def unpack(self, rows: pa.Table, name: str) -> np.ndarray:
-        """Weights that are listed over all labels, as an array over this model's labels."""
-        return _array(rows, name).reshape(-1, self.step.label_count).take(self.labels, axis=1)
+        """Weights that are listed over all variants and labels, as an array over the open and fitted ones."""
+        listed = _array(rows, name).reshape(-1, len(self.is_open), self.step.label_count)
+        return listed.compress(self.is_open, 1).take(self.fitted, axis=2)
 
-    def pack(self, weights: np.ndarray) -> pa.Array:
-        """The inverse of `unpack`, with null for the labels that this model does not have."""
-        full = np.full((len(weights), self.step.label_count), np.nan, np.float32)
-        full[:, self.labels] = weights
-        return pa.array(full.ravel(), from_pandas=True)
+    def over_all_labels(self, weights: np.ndarray) -> np.ndarray:
+        """The weights of the fitted labels and their mirror images, and NaN for labels that this model lacks."""
+        full = np.full((*weights.shape[:2], self.step.label_count), np.nan, np.float32)
+        full[:, :, self.labels] = weights * np.float32(self.signs)
+        return full
+
+    def updated(self, shard: pa.Table, name: str, values: np.ndarray) -> pa.Array:
+        """An array of the shard's state, with `values` in the places of the open variants and null for NaN."""
+        if not self.is_open.all():
+            stored = _array(shard, name).reshape(len(values), len(self.is_open), -1).copy()
+            stored[:, self.is_open] = values
+            values = stored
+        return pa.array(values.ravel(), from_pandas=True)
 
 
 def advance_shard(shard: pa.Table, answers: pa.Table | None, step: Step) -> pa.Table:
-    """Take one iteration on one shard, and return it with its new state.
+    """Take one iteration on the open variants of one shard, and return it with its new state.
 
     `answers` has the `consensus` on the last `proposals` for each shared input. The state's `weights` are the latest
-    that all shards agree on, and `gap` is this shard's part of their duality gap.
+    that all shards agree on, and `gaps` are this shard's part of their duality gaps.
     """
     problem = _Problem(shard, step)
-    shared = problem.is_shared
-    agreed, gap, dissent = np.zeros((len(shared), len(problem.labels)), np.float32), np.inf, 0.0
+    shared, shape = problem.is_shared, problem.duals.shape[1:]
+    agreed, gaps, dissent = np.zeros((len(shared), *shape), np.float32), np.full(shape[0], np.inf), 0.0
     if answers is not None:
-        problem.duals[:] = _array(shard, "duals").reshape(problem.duals.shape)
+        problem.duals[:] = _array(shard, "duals").reshape(len(problem.duals), -1, shape[1])[:, problem.is_open]
         agreed, consensus = problem.unpack(shard, "proposals"), problem.unpack(answers.sort_by("input_no"), "consensus")
         dissent = agreed[shared] - consensus
         agreed[shared] = consensus
         # Summed over the shards, their springs are stretched by just as much as the consensus has moved.
         stretch = (consensus - problem.unpack(shard, "weights")[shared]) / (1 + _OVERSHOOT)
-        gap = problem.gap(agreed, (_OVERSHOOT * problem.penalty - problem.stiffness)[shared] * stretch)
+        gaps = problem.gaps(agreed, (_OVERSHOOT * problem.penalty - problem.stiffness)[shared] * stretch)
 
     anchors = agreed.copy()
     anchors[shared] -= dissent
-    proposals, own_gap = problem.solve(anchors)
+    proposals, duals, own_gaps = problem.solve(anchors)
     proposals[shared] += dissent + _OVERSHOOT * (proposals - agreed)[shared]
     if not shared.any():
-        agreed, gap = proposals, own_gap
-
-    state = {"weights": problem.pack(agreed), "proposals": problem.pack(proposals), "duals": problem.duals.ravel()}
-    kept = shard.select([name for name in shard.column_names if name not in ("place", "gap")])
-    model_gap = pa.array([gap / shard["example_count"][0].as_py()])
-    return _with_arrays(kept, idfs=problem.idfs, **state).append_column("gap", model_gap)
+        agreed, gaps = proposals, own_gaps
+
+    state = {
+        "weights": problem.over_all_labels(agreed),
+        "proposals": problem.over_all_labels(proposals),
+        "duals": duals,
+        "gaps": gaps[None, :, None] / shard["example_count"][0].as_py(),
+    }
+    arrays = {name: problem.updated(shard, name, values) for name, values in state.items()}
+    return _with_arrays(shard.drop_columns("place"), idfs=problem.idfs, is_open=problem.is_open, **arrays)
