@@ -21,15 +21,20 @@ _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
+_STREET_TYPE = "(?:Avenue|Boulevard|Drive|Lane|Road|Square|Street)"
 _SECRET_NAME = r"""(?i:api_?key|passw(?:or)?d|secret|token)["']? ?[=:] ?["']?"""
 
 
 class Dice(NamedTuple):
-    """The keyed randomness of one `attempt` at one entity, and the `key` itself for parts that entities share."""
+    """The keyed randomness of one `attempt` at one entity, and the `key` itself for parts that entities share.
+
+    `gender` is the one that most mentions suggest for a first name, and null for other entities.
+    """
 
     seed: Column
     attempt: Column
     key: Column
+    gender: Column
 
 
 def _as_written(mention: Column) -> Column:
@@ -68,7 +73,7 @@ def _scramble(value: Column, seed: Column, alphabets: Sequence[str] = _ALPHABETS
         other = F.when(character.rlike(r"[\p{L}\p{N}]"), draw(string.ascii_lowercase, seed, place))
         return F.coalesce(*same, other, character)
 
-    return F.array_join(F.transform(F.split(value, ""), replacement), "")
+    return F.array_join(F.transform(F.array_remove(F.split(value, ""), ""), replacement), "")
 
 
 def _lookalike(value: Column, dice: Dice) -> Column:
@@ -147,6 +152,15 @@ def _invent_ipv4(address: Column, dice: Dice) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _invent_street_address(address: Column, dice: Dice) -> Column:
+    """Houses in one street stay in one street, of the same type."""
+    number, street, kind = (F.regexp_extract(address, r"^(\d+)(.+)( \S+)$", group) for group in (1, 2, 3))
+    is_strict = dice.attempt < STRICT_ATTEMPTS
+    seed = F.when(is_strict, F.sha2(F.concat(dice.key, street), 256)).otherwise(dice.seed)
+    other_digits = _scramble(F.substr(number, F.lit(2)), dice.seed, [string.digits])
+    return F.concat(draw(string.digits[1:], dice.seed), other_digits, _scramble(street, seed), kind)
+
+
 # Where two kinds match at one place, the earlier wins.
 KINDS = (
     Kind(
@@ -183,6 +197,12 @@ KINDS = (
         identify=lambda mention: _phone_part(mention, 2),
         render=lambda mention, digits: _pour(mention, F.concat(_phone_part(mention, 1), digits)),
     ),
+    Kind(
+        "street_address",
+        "1-9",
+        rf"\d{{1,5}}+(?: \p{{Lu}}\p{{Ll}}{{1,20}}+){{1,3}} {_STREET_TYPE}",
+        _invent_street_address,
+    ),
     Kind(
         "iban",
         "A-Z",
@@ -208,4 +228,4 @@ KINDS = (
 )
 
 # Names are not searched by this pattern, but by the words that each document introduces as names.
-NAME = Kind("name", r"\p{Lu}", NAME_WORD, lambda name, dice: invent_name(name, dice.seed, dice.attempt))
+NAME = Kind("name", r"\p{Lu}", NAME_WORD, lambda name, dice: invent_name(name, dice.gender, dice.seed, dice.attempt))

@@ -57,44 +57,81 @@ SCRIPTS = (
     ),
 )
 
-_TITLE = r"(?:(?:Dr|Mme|Mr|Mrs|Ms|Prof|Sra?)\.?|Frau|Herr|Madame|Miss|Monsieur|Señora?)"
+GENDERS = ("female", "male")
+
+_FEMALE_TITLE = r"(?:(?:Mme|Mrs|Ms|Sra)\.?|Frau|Madame|Miss|Señora|Госпожа|Κυρία)"
+_MALE_TITLE = r"(?:(?:Mr|Sr)\.?|Herrn?|Monsieur|Señor|Господин|Κύριος)"
+_NEUTRAL_TITLE = r"(?:Dr|Mx|Prof)\.?"
+_TITLE = f"(?:{_FEMALE_TITLE}|{_MALE_TITLE}|{_NEUTRAL_TITLE})"
+# What people say before their name, and the small words that a surname can begin with.
+_INTRODUCTION = r"(?<=(?iu:my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут|signed-off-by:) )"
+_PARTICLE = r"(?:bin|da|de|del|di|du|ibn|van|von)(?: (?:den|der|la))?"
 _GIVEN_NAMES = [name for script in SCRIPTS for gender in script[2:] for name in gender.given_names.split()]
 _GIVEN = f"(?:{'|'.join(_GIVEN_NAMES)})"
 
 NAME_WORD = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 
-_PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_TITLE} |{_GIVEN} ){{1,4}}(?:\p{{Lu}}\. )?{NAME_WORD}(?!\p{{L}})"
+_NAME_PART = rf"(?:\p{{Lu}}\. ){{0,3}}(?:{_PARTICLE} )?(?!{_TITLE} ){NAME_WORD}(?!\p{{L}})"
+_LEAD = rf"(?:(?:{_TITLE} |{_GIVEN} ){{1,4}}|{_INTRODUCTION})"
+_PERSON = rf"(?=\p{{Lu}}\p{{Ll}})(?<!\p{{L}}){_LEAD}{_NAME_PART}(?: (?!{_GIVEN} \p{{Lu}}){_NAME_PART})?"
 
+_FIRST_NAME = rf"(?:{_TITLE} )*+({NAME_WORD}) "
+_SEEMS_FEMALE = rf"(?=(?:{_NEUTRAL_TITLE} )*+(?:{_FEMALE_TITLE}|\p{{L}}+[aаяαη]) )"
 
-def name_words(text: Column) -> Column:
-    """The given names and surnames of the people that a text introduces by a title or a known given name."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
-    words = F.array_distinct(F.split(people, " "))
+
+def find_people(text: Column) -> Column:
+    """The full names, with titles, that follow a title or an introduction or begin with a known given name."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
+
+
+def name_words(people: Column) -> Column:
+    """The given names and surnames of `people`."""
+    words = F.array_distinct(F.split(F.array_join(people, " "), " "))
     return F.filter(words, lambda word: word.rlike(f"^(?!{_TITLE}$){NAME_WORD}$"))
 
 
+def first_name_genders(people: Column) -> Column:
+    """A map from the first names of `people` to the gender that a title, or else the name's ending, suggests."""
+
+    def first_names(condition: str) -> Column:
+        names = F.transform(people, lambda person: F.regexp_extract(person, f"^{condition}{_FIRST_NAME}", 1))
+        return F.array_distinct(names)
+
+    female = first_names(_SEEMS_FEMALE)
+    by_gender = zip(GENDERS, (female, F.array_except(first_names(""), female)))
+    maps = (F.map_from_arrays(names, F.array_repeat(F.lit(gender), F.array_size(names))) for gender, names in by_gender)
+    return F.map_concat(*maps)
+
+
 def draw(choices: Sequence[str], *seed: Column) -> Column:
     """One of `choices`, decided by the hash of `seed`."""
     return F.split(F.lit(" ".join(choices)), " ")[F.pmod(F.xxhash64(*seed), F.lit(len(choices)))]
 
 
-def invent_name(name: Column, seed: Column, attempt: Column) -> Column:
-    """Another given name for a known one, or else a surname, of the same script and, where it shows, gender.
+def invent_name(name: Column, suggested: Column, seed: Column, attempt: Column) -> Column:
+    """Another name of the same script and, where it shows, gender.
 
-    The first attempt at a given name is a real one. Later ones are built from more and more syllables.
+    It is a given name for a known one or one with a `suggested` gender, and otherwise a surname. The first attempt at
+    a given name is a real one. Later ones are built from more and more syllables.
     """
-    given, surnames = [], []
+    for_known, for_suggested, surnames = [], [], []
     for script in SCRIPTS:
         stem = _stem(script, seed, 2 + F.floor(attempt / 3))
-        for gender in (script.female, script.male):
+        for label, gender in zip(GENDERS, (script.female, script.male)):
             known = gender.given_names.split()
             built = F.concat(stem, draw(gender.given_endings.split(), seed))
-            given.append(F.when(name.isin(known), F.when(attempt == 0, draw(known, seed)).otherwise(built)))
+            given = F.when(attempt == 0, draw(known, seed)).otherwise(built)
+            for_known.append(F.when(name.isin(known), given))
+            for_suggested.append(F.when((suggested == label) & _is_in(script, name), given))
         female, male = script.female.surname_endings.split(), script.male.surname_endings.split()
         is_female = F.right(name, F.lit(1)).isin([ending[-1] for ending in female])
         surnames.append(F.concat(stem, F.when(is_female, draw(female, seed)).otherwise(draw(male, seed))))
-    by_script = (F.when(name.rlike(rf"^\p{{Is{script.name}}}"), built) for script, built in zip(SCRIPTS, surnames))
-    return F.coalesce(*given, *by_script, surnames[0])
+    by_script = (F.when(_is_in(script, name), built) for script, built in zip(SCRIPTS, surnames))
+    return F.coalesce(*for_known, *for_suggested, *by_script, surnames[0])
+
+
+def _is_in(script: Script, name: Column) -> Column:
+    return name.rlike(rf"^\p{{Is{script.name}}}")
 
 
 def _stem(script: Script, seed: Column, length: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hourbook.llm.corpus import DOCUMENT, attach, document_key
 from hourbook.llm.entities import KINDS, NAME, Dice, Kind, interleave
-from hourbook.llm.person_names import name_words
+from hourbook.llm.person_names import GENDERS, find_people, first_name_genders, name_words
 from hourbook.scale.bounds import broadcast_if_small
 from hourbook.scale.checkpoints import materialize
 from hourbook.sources.tables import empty_frame
@@ -35,20 +35,30 @@ _ALL_KINDS = (*KINDS, NAME)
 def find_mentions(docs: DataFrame) -> DataFrame:
     """Each `mention` by document and `position`, with its `kind` and its entity's `original` value.
 
-    The value is null where a mention looks like its kind but fails the checksum.
+    The value is null where a mention looks like its kind but fails the checksum. A first name has a `gender`.
     """
-    found = F.posexplode(F.regexp_extract_all("text", _mention_pattern(F.col("text")), 0))
-    mentions = docs.select(*document_key(), "text").select(*DOCUMENT, found.alias("position", "mention"))
-    mention = F.col("mention")
+    people, mention = F.col("people"), F.col("mention")
+    texts = docs.select(*document_key(), "text", find_people(F.col("text")).alias("people"))
+    found = F.transform(
+        F.regexp_extract_all("text", _mention_pattern(people), 0),
+        lambda each: F.struct(each.alias("mention"), F.try_element_at("genders", each).alias("gender")),
+    )
+    mentions = (
+        texts.withColumn("genders", first_name_genders(people))
+        .select(*DOCUMENT, F.posexplode(found).alias("position", "found"))
+        .select(*DOCUMENT, "position", "found.*")
+    )
     kinds = F.coalesce(*(F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in _ALL_KINDS))
     return mentions.withColumn("kind", kinds).withColumn("original", _by_kind(lambda kind: kind.identify(mention)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A `surrogate` for each distinct `kind` and `original`: no two alike, and none that is an original."""
-    pending = materialize(entities.select(*_ENTITY).dropna().distinct().withColumn("attempt", F.lit(0)))
+    """A `surrogate` for each `kind` and `original` among mentions: no two alike, and none that is an original."""
+    voted = entities.dropna(subset=_ENTITY).groupBy(*_ENTITY).agg(_commonest_gender().alias("gender"))
+    pending = materialize(voted.withColumn("attempt", F.lit(0)))
     taken = pending.select("kind", F.col("original").alias("surrogate"))
-    dice = Dice(F.sha2(F.concat_ws("\0", F.lit(key), "attempt", *_ENTITY), 256), F.col("attempt"), F.lit(key))
+    seed = F.sha2(F.concat_ws("\0", F.lit(key), "attempt", *_ENTITY), 256)
+    dice = Dice(seed, F.col("attempt"), F.lit(key), F.col("gender"))
     surrogate = _by_kind(lambda kind: kind.invent(F.col("original"), dice), _kinds_among(pending))
 
     settled = [empty_frame(entities.sparkSession, "kind string, original string, surrogate string")]
@@ -94,7 +104,7 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     )
 
     text = F.col("row.text")
-    edited = interleave(F.split(text, _mention_pattern(text)), F.col("edits.replacement"))
+    edited = interleave(F.split(text, _mention_pattern(find_people(text))), F.col("edits.replacement"))
     kinds = F.coalesce(F.array_compact("edits.kind"), F.array())
     return attach(docs, edits).select(
         "doc_id",
@@ -104,11 +114,16 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     )
 
 
-def _mention_pattern(text: Column) -> Column:
-    """One expression for all mentions in a text: the fixed kinds, and the names that this text introduces."""
+def _commonest_gender() -> Column:
+    votes = (F.struct(F.count_if(F.col("gender") == each).alias("n"), F.lit(each).alias("gender")) for each in GENDERS)
+    return F.when(F.count("gender") > 0, F.greatest(*votes)["gender"])
+
+
+def _mention_pattern(people: Column) -> Column:
+    """One expression for all mentions in a text: the fixed kinds, and the names of the `people` that it introduces."""
     fixed = "|".join(f"(?=[{kind.first}])(?:{kind.pattern})" for kind in KINDS)
     # In falling order, a double name comes before its first half. The last choice never matches.
-    names = F.array_join(F.array_append(F.sort_array(name_words(text), asc=False), "(?!)"), "|")
+    names = F.array_join(F.array_append(F.sort_array(name_words(people), asc=False), "(?!)"), "|")
     return F.concat(F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{fixed}|(?={NAME.first})(?:"), names, F.lit(r"))(?![\p{L}\p{N}])"))
 
 
