@@ -17,18 +17,44 @@ _PHRASES = (
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "Apache-2.0": ["Apache License, Version 2.0"],
+    "Artistic-1.0": ["Artistic License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "BSL-1.0": ["Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CDDL-1.0": ["Common Development and Distribution License, Version 1.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
+    "EUPL-1.2": ["European Union Public Licence v. 1.2"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
+}
+
+# The headings of full licence texts that differ much from the licence's name.
+_HEADINGS = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
 }
 
 _CREATIVE_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -69,12 +95,14 @@ _NOTICES = {
     """,
     "BSD-2-Clause": _BSD_TEXT.format(""),
     "BSD-3-Clause": _BSD_TEXT.format(_BSD_THIRD_CLAUSE),
+    "GPL-1.0": _GNU_NOTICE.format("General", "1"),
     "GPL-2.0": _GNU_NOTICE.format("General", "2"),
     "GPL-3.0": _GNU_NOTICE.format("General", "3"),
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.
     """,
+    "LGPL-2.0": _GNU_NOTICE.format("Library General", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
     "MIT": """
@@ -84,7 +112,10 @@ _NOTICES = {
         to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
         copyright notice and this permission notice shall be included in all copies or substantial portions of the
         Software. The Software is provided "as is", without warranty of any kind, express or implied, including but not
-        limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.
+        limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event
+        shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an action
+        of contract, tort or otherwise, arising from, out of or in connection with the Software or the use or other
+        dealings in the Software.
     """,
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
@@ -103,4 +134,4 @@ def builtin_templates() -> list[tuple[str, str]]:
         names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"Creative Commons {conditions} 4.0 International License"]
     references = [(key, phrase.format(name)) for key in names for name in names[key] for phrase in _PHRASES]
     tags = [(key, f"SPDX-License-Identifier: {key}") for key in names]
-    return [*_NOTICES.items(), *references, *tags]
+    return [*_NOTICES.items(), *_HEADINGS.items(), *references, *tags]

@@ -5,6 +5,9 @@ named like LICENSE or COPYING. Notices and templates are sparse TF-IDF vectors o
 is a join on the term. The idf is that of the templates, so what tells licences apart weighs most and a file's licence
 does not depend on the other files. Directories then find their nearest licensed ancestor by an equi-join on paths.
 
+Licence files often go on with the licences of bundled code. So a text is cut into sections at copyright lines and
+horizontal rules, each section takes its best match, and the first clear one is the file's own.
+
 Odd input: a null text has no notices. A null path lies at the top of its repository, and null is a repository like any
 other. A licence file that matches no template is `UNKNOWN`, and that is inherited too. Ties go to the licence and then
 the path that sorts first. Every row gets its own result, and an empty table gives an empty one.
@@ -24,13 +27,17 @@ from hourbook.scale.joins import join_null_safe
 
 UNKNOWN = "NOASSERTION"
 MIN_SIMILARITY = 0.6
+# A match is clear if it is this close, and gains this share of what the best rival licence lacks of a full match.
+CLEAR_SIMILARITY, CLEAR_LEAD = 0.8, 0.25
 
-_CUES = r"licen[cs]e|copyright|rights reserved|public domain|creative commons|redistribution|hereby granted"
+_CUES = r"licen[cs]e|copyright|rights reserved|public domain|creative commons|cc0|redistribution|hereby granted"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[^/]*|\.(?:md|rst|txt|lesser))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
+_SECTION_START = r"\n(?=[^\p{L}\p{N}\n]*+Copyright:? (?:\([cC]\)|©|\d{4})| *+[-=_]{4,}+\r?\n)"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
-_NOTICE = ["notices_hash", "notice_no"]
+_SECTION = ["notices_hash", "section"]
+_NOTICE = [*_SECTION, "notice_no"]
 _FOLDER = ["repo", "folder"]
 
 
@@ -40,7 +47,8 @@ def scan_licenses(
     """The `license` of each of `files`, which have `doc_id`, `repo`, `path` and `text`; null if none is found.
 
     `similarity` is the cosine of the match, `license_path` the file that it was found in, and `is_inherited` says
-    whether that is another file. `templates` has a `license` and a `text`, and replaces the built-in ones.
+    whether that is another file. `bundled_licenses` are the other clear grants in that file.
+    `templates` has a `license` and a `text`, and replaces the built-in ones.
     """
     if templates is None:
         templates = files.sparkSession.createDataFrame(builtin_templates(), "license string, text string")
@@ -57,11 +65,12 @@ def scan_licenses(
         ).withColumn("notices_hash", F.sha2(F.to_json("notices"), 256))
     )
 
-    matches = broadcast_if_small(materialize(_best_matches(scanned, templates, min_similarity)))
+    matches = broadcast_if_small(materialize(_best_matches(_closest_templates(scanned, templates, min_similarity))))
     unmatched = F.when(F.col("is_license_file"), F.lit(UNKNOWN))
     own = scanned.drop("notices").join(matches, "notices_hash", "left")
     own = own.withColumn("license", F.coalesce("license", unmatched))
-    own = own.withColumn("own", F.when(F.col("license").isNotNull(), F.struct("license", "similarity", "path")))
+    grant = F.struct("license", "similarity", "path", "bundled")
+    own = own.withColumn("own", F.when(F.col("license").isNotNull(), grant))
 
     inherited = broadcast_if_small(materialize(_nearest_license_files(own)))
     found = F.coalesce("own", "inherited")
@@ -73,18 +82,24 @@ def scan_licenses(
         found["similarity"].alias("similarity"),
         found["path"].alias("license_path"),
         (F.col("own").isNull() & F.col("inherited").isNotNull()).alias("is_inherited"),
+        F.coalesce(found["bundled"], F.array()).alias("bundled_licenses"),
     )
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """The distinct passages of a text that speak of licensing, or null if there are none."""
-    passages = F.concat(
-        F.split(text, r"\n|(?i)(?=all rights reserved)"),
-        F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"),
-        F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
-        F.array(F.when(is_license_file, text)),
-    )
-    return F.when(_has_cue(text), F.array_distinct(F.filter(passages, _has_cue)))
+    """For each section of a text, the distinct passages that speak of licensing; null if the text does not."""
+
+    def passages(section: Column) -> Column:
+        return F.concat(
+            F.split(section, r"\n|(?i)(?=all rights reserved)"),
+            F.split(section, r"\n[^\p{L}\p{N}\n]*+\n"),
+            F.regexp_extract_all(section, F.lit(_COMMENT_BLOCK), 0),
+            F.array(F.when(is_license_file, section)),
+        )
+
+    whole = F.array(F.when(is_license_file, text))
+    sections = F.array_append(F.transform(F.split(text, _SECTION_START), passages), whole)
+    return F.when(_has_cue(text), F.transform(sections, lambda each: F.array_distinct(F.filter(each, _has_cue))))
 
 
 def _has_cue(text: Column) -> Column:
@@ -117,15 +132,12 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, float]:
     return materialize(weighted.groupBy("term", "idf").agg(postings)), rarest
 
 
-def _best_matches(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The `license` and `similarity` for each distinct set of notices.
-
-    Each notice takes its closest template. Among a file's notices, a grant beats a mere reservation of rights,
-    and then the closest match to the longest template wins.
-    """
+def _closest_templates(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """The `license`, `similarity` and `length` of each distinct notice's closest template, and if that `is_clear`."""
     index, rarest = _template_index(templates)
     distinct = scanned.select("notices_hash", "notices").dropna().dropDuplicates(["notices_hash"])
-    notices = distinct.select("notices_hash", F.posexplode("notices").alias("notice_no", "text"))
+    sections = distinct.select("notices_hash", F.posexplode("notices").alias("section", "notices"))
+    notices = sections.select(*_SECTION, F.posexplode("notices").alias("notice_no", "text"))
     # A notice grows many times over as terms, so adaptive execution must not pack notices by their bytes.
     notices = notices.repartition(shuffle_partitions(scanned.sparkSession), *_NOTICE)
     weighted = (
@@ -140,11 +152,34 @@ def _best_matches(scanned: DataFrame, templates: DataFrame, min_similarity: floa
         .agg(F.expr("round(sum(own_weight * weight / own_norm / norm), 6)").alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    closest = F.min(F.struct(-F.col("similarity"), "license", "similarity", "length")).alias("match")
-    by_notice = cosines.groupBy(*_NOTICE).agg(closest).select("notices_hash", "match.*")
-    evidence = F.col("similarity") ** 2 * F.col("length")
-    best = F.min(F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -evidence, "license", "similarity")).alias("match")
-    return by_notice.groupBy("notices_hash").agg(best).select("notices_hash", "match.license", "match.similarity")
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("similarity"), "license", "similarity", "length")))
+    ranked = cosines.groupBy(*_NOTICE).agg(ranking.alias("ranking")).withColumn("match", F.col("ranking")[0])
+    rival = F.get(F.filter("ranking", lambda other: other["license"] != F.col("match.license")), 0)["similarity"]
+    needed = F.greatest(F.lit(CLEAR_SIMILARITY), rival + CLEAR_LEAD * (1 - rival))
+    return ranked.select(*_SECTION, "match.*", (F.col("match.similarity") >= needed).alias("is_clear"))
+
+
+def _best_matches(notices: DataFrame) -> DataFrame:
+    """The `license`, its `similarity` and the `bundled` licences for each distinct set of matched notices.
+
+    A grant beats a mere reservation of rights. Within a section the closest match to the longest template wins,
+    and so it does among sections if none is clear.
+    """
+    is_grant = F.col("license") != ALL_RIGHTS_RESERVED
+    candidates = notices.groupBy(*_SECTION, "license").agg(
+        F.max(F.col("similarity") ** 2 * F.col("length")).alias("evidence"),
+        F.max("similarity").alias("similarity"),
+        F.bool_or(F.col("is_clear") & is_grant).alias("is_clear"),
+    )
+    by_evidence = [~is_grant, -F.col("evidence"), "license", "similarity", "evidence", "is_clear"]
+    sections = candidates.groupBy(*_SECTION).agg(F.min(F.struct(*by_evidence)).alias("match"))
+
+    is_clear = F.col("is_clear")
+    first_clear = F.min(F.struct(~is_clear, F.when(is_clear, F.col("section")), *by_evidence)).alias("match")
+    clear = F.sort_array(F.collect_set(F.when(is_clear, F.col("license")))).alias("clear")
+    files = sections.select(*_SECTION, "match.*").groupBy("notices_hash").agg(first_clear, clear)
+    bundled = F.array_remove("clear", F.col("match.license")).alias("bundled")
+    return files.select("notices_hash", "match.license", "match.similarity", bundled)
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:

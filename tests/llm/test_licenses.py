@@ -50,6 +50,23 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
     assert bag(scan_licenses(files), "repo", "path", "license", "license_path", "is_inherited") == expected
 
 
+def test_the_first_clear_licence_is_a_files_own_and_the_rest_are_bundled(spark):
+    bundle = "\n----\n".join([notice("ISC"), prose(3, 2_000), notice("BSD-3-Clause"), notice("GPL-3.0")])
+    rows = [
+        (1, "a", "LICENSE", bundle),
+        (2, "a", "src/main.py", None),
+        (3, "b", "LICENSE", "BSD License\n\n" + notice("BSD-3-Clause") + notice("MIT")),
+        (4, "c", "COPYING", notice("LGPL-2.0")),
+        (5, "d", "main.py", None),
+        (6, "e", "COPYING", "GNU GENERAL PUBLIC LICENSE\n\n" + notice("GPL-3.0")),
+    ]
+    scanned = scan_licenses(spark.createDataFrame(rows, FILES)).collect()
+    found = {row.doc_id: (row.license, row.bundled_licenses) for row in scanned}
+    assert found[1] == found[2] == ("ISC", ["BSD-3-Clause", "GPL-3.0"])
+    assert [found[3], found[4], found[5]] == [("BSD-3-Clause", ["MIT"]), ("LGPL-2.0", []), (None, [])]
+    assert found[6] == ("GPL-3.0", [])
+
+
 def test_similarity_is_the_cosine_of_tfidf_vectors(spark):
     templates = {"Tea": "license to drink tea and more tea", "Cake": "license to eat cake", "Nap": "no license to nap"}
     text = "A license to drink green tea"
