@@ -17,6 +17,7 @@ empty result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -25,20 +26,25 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.batches import column_function, in_groups, is_repeated, rows_of, run_heads
-from hourbook.llm.corpus import DOCUMENT, attach, document_key, document_order, whole_text
+from hourbook.llm.corpus import DOCUMENT, document_key, document_order, whole_text
 from hourbook.llm.suffix_sort import SHALLOW_DEPTH, WORD_BYTES, Runs, SuffixArray, anchored_runs
-from hourbook.scale.bounds import broadcast_if_small, shuffle_partitions
+from hourbook.scale.bounds import broadcast_if_small, is_small, shuffle_partitions
 from hourbook.scale.checkpoints import materialize
+from hourbook.scale.joins import join_null_safe
 
 # What a task holds at a time: the anchors of so many bytes of text, so many anchors, and so many segments.
 _BUCKET_BYTES = 1 << 26
 _BATCH_ANCHORS = 1 << 19
 _BATCH_SEGMENTS = 1 << 11
 
+# An id is crowded if more rows than this have it.
+_CROWDED_ID = 1_000
+
 # The anchor of windows that are already known to be suspects.
 _SUSPECT = 0
 
@@ -64,19 +70,15 @@ class RepeatRemover:
 
     def spans(self, docs: DataFrame) -> DataFrame:
         """The maximal byte ranges [`start`, `stop`) to remove, as the sorted `spans` of each document with suspects."""
-        suspects = materialize(self._suspects(docs.select(*document_key(), whole_text().cast("binary").alias("bytes"))))
-        ranges = self._windows_of(suspects).withColumnRenamed("windows", "suspect")
-        ranges = ranges.unionByName(self._first_windows(suspects), allowMissingColumns=True)
-        removed = column_function(partial(_removed_spans, length=self.length), _SPANS)
-        return ranges.groupBy(*DOCUMENT).agg(removed(F.collect_set("suspect"), F.collect_set("windows")).alias("spans"))
+        texts = _texts(docs)
+        return self._spans(texts.join(broadcast_if_small(self._suspect_ranges(texts, _bucket_count(texts))), "holder"))
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, `n_bytes`, removed `spans` and `kept` bytes. A span may cut through a character."""
-        found = attach(docs, self.spans(docs)).select(
-            "doc_id",
-            whole_text("row.text").cast("binary").alias("bytes"),
-            F.coalesce("spans", F.array()).alias("spans"),
-        )
+        """Each row's `doc_id`, `n_bytes`, removed `spans` and `kept` bytes. A span may cut through a character.
+
+        A large corpus stays in Spark's cache; `spark.catalog.clearCache()` releases it once the result is written.
+        """
+        found = self._with_spans(_texts(docs)).withColumn("spans", F.coalesce("spans", F.array()))
         starts = F.array_prepend("spans.stop", F.lit(0).cast("bigint"))
         stops = F.array_append("spans.start", F.length("bytes").cast("bigint"))
         pieces = F.zip_with(starts, stops, lambda start, stop: _between(start, stop).cast("string"))
@@ -89,16 +91,33 @@ class RepeatRemover:
         in_words = (max(int(self.length * share) // WORD_BYTES, 1) for share in (1 / 3, 5 / 6))
         return sorted({*(WORD_BYTES * words for words in in_words), self.length})
 
-    def _suspects(self, texts: DataFrame) -> DataFrame:
-        """The maximal stretches of suspect windows, each with its document, `start` and `bytes`.
+    def _with_spans(self, texts: DataFrame) -> DataFrame:
+        """The texts meet first their suspects and then their spans. If no broadcast will do, they are shuffled once.
 
-        Anchors name their `holder` by its id alone. If texts share an id, that only makes for more suspects.
+        That takes a fixed partitioning, so a table with a crowded id is left to joins that adaptive execution splits.
         """
-        texts = texts.withColumn("holder", F.coalesce(*DOCUMENT))
-        total_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
-        buckets = max(shuffle_partitions(texts.sparkSession), total_bytes // _BUCKET_BYTES)
+        buckets = _bucket_count(texts)
+        ranges = self._suspect_ranges(texts, buckets)
+        if is_small(ranges) or not texts.groupBy("doc_id").count().where(F.col("count") > _CROWDED_ID).isEmpty():
+            spans = materialize(self._spans(texts.join(broadcast_if_small(ranges), "holder")))
+            return join_null_safe(texts, broadcast_if_small(spans), DOCUMENT, "left")
+
+        def beside_texts(findings: DataFrame) -> DataFrame:
+            return findings.repartition(buckets, "holder").hint("shuffle_hash")
+
+        # What this cache cannot hold is read from the same shuffle files again. The mark keeps later calls from it.
+        marked = texts.repartition(buckets, "holder").withColumn("mark", F.lit(uuid.uuid4().hex))
+        placed = marked.persist(StorageLevel.MEMORY_ONLY)
+        spans = materialize(self._spans(placed.join(beside_texts(ranges), "holder")))
+        by_holder = beside_texts(spans.select(_holder(), F.struct(*DOCUMENT).alias("document"), "spans"))
+        # As an equality, this would become part of the join key and so call for another shuffle.
+        is_own = F.struct(*DOCUMENT).between(F.col("document"), F.col("document"))
+        return placed.join(by_holder, (placed["holder"] == by_holder["holder"]) & is_own, "left")
+
+    def _suspect_ranges(self, texts: DataFrame, buckets: int) -> DataFrame:
+        """The maximal `ranges` of suspect windows of each `holder`."""
         deal = partial(_deal_anchors, length=self.length, anchor_length=self._anchor_lengths[0], buckets=buckets)
-        ranges = materialize(
+        return materialize(
             texts.select("holder", "bytes")
             .mapInArrow(deal, _BUCKET_SCHEMA)
             .repartitionById(buckets, "bucket")
@@ -108,13 +127,19 @@ class RepeatRemover:
             .agg(column_function(_merged_ranges, _SPANS)(F.collect_set("windows")).alias("ranges"))
         )
 
+    def _spans(self, texts: DataFrame) -> DataFrame:
+        """The `spans` of the texts that come with `ranges` of suspects."""
+
         def stretch(windows: Column) -> Column:
             start = windows["start"]
             return F.struct(start.alias("start"), _between(start, windows["stop"] + self.length - 1).alias("bytes"))
 
-        joined = texts.join(broadcast_if_small(ranges), "holder")
-        stretches = joined.select(*DOCUMENT, F.inline(F.transform("ranges", stretch)))
-        return stretches.where(F.length("bytes") >= self.length)
+        stretches = texts.select(*DOCUMENT, F.inline(F.transform("ranges", stretch)))
+        suspects = materialize(stretches.where(F.length("bytes") >= self.length))
+        ranges = self._windows_of(suspects).withColumnRenamed("windows", "suspect")
+        ranges = ranges.unionByName(self._first_windows(suspects), allowMissingColumns=True)
+        removed = column_function(partial(_removed_spans, length=self.length), _SPANS)
+        return ranges.groupBy(*DOCUMENT).agg(removed(F.collect_set("suspect"), F.collect_set("windows")).alias("spans"))
 
     def _first_windows(self, stretches: DataFrame) -> DataFrame:
         """The ranges of `windows` in the materialized stretches that no earlier window equals."""
@@ -141,6 +166,20 @@ class RepeatRemover:
         return stretches.select(*DOCUMENT, _packed(F.col("start"), stop).alias("windows"))
 
 
+def _holder() -> Column:
+    """Anchors name their document by its id alone. If texts share an id, that only makes for more suspects."""
+    return F.coalesce(*DOCUMENT).alias("holder")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*document_key(), whole_text().cast("binary").alias("bytes")).select("*", _holder())
+
+
+def _bucket_count(texts: DataFrame) -> int:
+    total_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    return max(shuffle_partitions(texts.sparkSession), total_bytes // _BUCKET_BYTES)
+
+
 def _between(start: Column, stop: Column) -> Column:
     return F.substring("bytes", (start + 1).cast("int"), (stop - start).cast("int"))
 

@@ -9,7 +9,7 @@ import pytest
 from hourbook.llm.repeats import RepeatRemover
 from hourbook.llm.suffix_sort import SuffixArray
 from hourbook.scale.bounds import BROADCAST_LIMIT_SETTING
-from tests.llm.support import ODD_TEXTS, documents, in_corpus_order, prose
+from tests.llm.support import ODD_TEXTS, documents, in_corpus_order, plan_of, prose
 
 
 def brute_force(rows: list[tuple], length: int) -> Counter:
@@ -27,6 +27,10 @@ def brute_force(rows: list[tuple], length: int) -> Counter:
     return Counter(outcomes[doc_id, text or ""] for doc_id, text in rows)
 
 
+def outcomes_of(result) -> Counter:
+    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect())
+
+
 def tangled_corpus() -> list[tuple]:
     chance, passages = random.Random(1), [prose(seed, 70) for seed in range(4)]
 
@@ -46,9 +50,18 @@ def tangled_corpus() -> list[tuple]:
 def test_spans_are_those_of_brute_force(spark, configure, length, max_segments, broadcast_bytes):
     configure({BROADCAST_LIMIT_SETTING: broadcast_bytes})
     rows = tangled_corpus()
-    result = RepeatRemover(length, max_segments).apply(documents(spark, rows)).collect()
-    found = Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result)
-    assert found == brute_force(rows, length)
+    assert outcomes_of(RepeatRemover(length, max_segments).apply(documents(spark, rows))) == brute_force(rows, length)
+
+
+@pytest.mark.parametrize("deliveries", [1, 1_500])
+def test_texts_are_shuffled_once_unless_an_id_is_crowded(spark, configure, deliveries):
+    configure({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(1, prose(1, 40)), (2, prose(2, 40)), *[(3, prose(1, 60))] * deliveries]
+    result = RepeatRemover().apply(documents(spark, rows))
+    above_texts, cache, _ = plan_of(result).partition("InMemoryTableScan")
+    assert (bool(cache), "Exchange" in above_texts) == (deliveries == 1, deliveries > 1)
+    assert outcomes_of(result) == brute_force(rows, 100)
+    spark.catalog.clearCache()
 
 
 @pytest.mark.parametrize("seed", range(6))
