@@ -1,10 +1,14 @@
 """Finding the licence of every file: from its own notices, or else from the nearest licence file above it.
 
-A notice is any line, paragraph or comment block that speaks of licensing, wherever it stands, and the whole of a file
+A notice is any line, paragraph or comment block that is close to a template, wherever it stands, or the whole of a file
 named like LICENSE or COPYING. Notices and templates are sparse TF-IDF vectors of words and word pairs, and their cosine
 is a join on the term. The idf is that of the templates, so what tells licences apart weighs most and a file's licence
 does not depend on the other files. Directories then find their nearest licensed ancestor by an equi-join on paths.
 
+A passage goes unscored only if the templates' own terms prove that it cannot reach the least similarity. Outside
+licence files, numbers and a lone word are no passage unless they are a whole template: neither "version 1.1" nor the
+German "mit" grants anything.
+
 Licence files often go on with the licences of bundled code. So a text is cut into sections at copyright lines and
 horizontal rules, each section takes its best match, and the first clear one is the file's own.
 
@@ -15,7 +19,10 @@ the path that sorts first. Every row gets its own result, and an empty table giv
 
 from __future__ import annotations
 
-from math import log
+from collections import defaultdict
+from collections.abc import Callable
+from math import e, log
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +37,10 @@ MIN_SIMILARITY = 0.6
 # A match is clear if it is this close, and gains this share of what the best rival licence lacks of a full match.
 CLEAR_SIMILARITY, CLEAR_LEAD = 0.8, 0.25
 
-_CUES = r"licen[cs]e|copyright|rights reserved|public domain|creative commons|cc0|redistribution|hereby granted"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[^/]*|\.(?:md|rst|txt|lesser))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 _SECTION_START = r"\n(?=[^\p{L}\p{N}\n]*+Copyright:? (?:\([cC]\)|©|\d{4})| *+[-=_]{4,}+\r?\n)"
+_PHRASE = r"\p{L}(?:\d|\P{L}++\p{L})"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 _SECTION = ["notices_hash", "section"]
@@ -41,6 +48,31 @@ _NOTICE = [*_SECTION, "notice_no"]
 _FOLDER = ["repo", "folder"]
 
 
+class _Sieve(NamedTuple):
+    """Two conditions that every passage meets whose cosine with some template is at least `floor`."""
+
+    floor: float
+    cues: list[str]
+    vocabulary: list[str]
+
+    def has_cue(self, terms: Column) -> Column:
+        """The terms of a template that are not `cues` make up less than `floor` of its norm."""
+        return F.exists(terms, lambda term: term.isin(self.cues))
+
+    def admits(self, terms: Column) -> Column:
+        """Whether there is a cue, and terms of the `vocabulary` can make up `floor` of the passage's norm.
+
+        A foreign term weighs at least the highest idf. A known one has a lower idf, and (1 + ln n)² <= 4n / e.
+        """
+
+        def is_familiar(foreign: Column) -> Column:
+            known = (F.array_size(terms) - F.array_size(foreign)) * (4 / e)
+            return known >= self.floor**2 * (known + F.array_size(F.array_distinct(foreign)))
+
+        foreign = F.filter(terms, lambda term: ~term.isin(self.vocabulary))
+        return self.has_cue(terms) & _once(foreign, is_familiar)
+
+
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -52,6 +84,15 @@ def scan_licenses(
     """
     if templates is None:
         templates = files.sparkSession.createDataFrame(builtin_templates(), "license string, text string")
+    # A list of licences is short and does not grow with the corpus, so it is not worth a shuffle.
+    listed = templates.select("license", "text").coalesce(1).dropna().distinct()
+    listed = listed.select("license", F.xxhash64("text").alias("template"), _words(F.col("text")).alias("words"))
+    templates = materialize(listed).coalesce(1)
+    wordings = [" ".join(words) for (words,) in templates.select("words").collect()]
+    rarest = 1 + log(1 + len(wordings))
+    index = _template_index(templates, rarest)
+    sieve = _sieve(index, min_similarity)
+
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     steps = F.filter(F.split(F.coalesce("path", F.lit("")), "/"), lambda step: ~step.isin("", "."))
     scanned = materialize(
@@ -61,11 +102,12 @@ def scan_licenses(
             "path",
             F.slice(steps, 1, F.greatest(F.array_size(steps) - 1, F.lit(0))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            _notices(F.col("text"), is_license_file).alias("notices"),
+            _notices(F.col("text"), is_license_file, sieve, wordings).alias("notices"),
         ).withColumn("notices_hash", F.sha2(F.to_json("notices"), 256))
     )
 
-    matches = broadcast_if_small(materialize(_best_matches(_closest_templates(scanned, templates, min_similarity))))
+    closest = _closest_templates(scanned, index, rarest, min_similarity)
+    matches = broadcast_if_small(materialize(_best_matches(closest)))
     unmatched = F.when(F.col("is_license_file"), F.lit(UNKNOWN))
     own = scanned.drop("notices").join(matches, "notices_hash", "left")
     own = own.withColumn("license", F.coalesce("license", unmatched))
@@ -86,42 +128,55 @@ def scan_licenses(
     )
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    """For each section of a text, the distinct passages that speak of licensing; null if the text does not."""
+def _notices(text: Column, is_license_file: Column, sieve: _Sieve, wordings: list[str]) -> Column:
+    """For each section of a text, the words of the distinct passages that could match; null if none can."""
 
     def passages(section: Column) -> Column:
         return F.concat(
-            F.split(section, r"\n|(?i)(?=all rights reserved)"),
+            F.split(section, r"\n|(?i)(?=all rights reserved)(?<!\p{L})"),
             F.split(section, r"\n[^\p{L}\p{N}\n]*+\n"),
             F.regexp_extract_all(section, F.lit(_COMMENT_BLOCK), 0),
             F.array(F.when(is_license_file, section)),
         )
 
+    def is_passage(piece: Column) -> Column:
+        return is_license_file | piece.rlike(_PHRASE) | F.array_join(_words(piece), " ").isin(wordings)
+
+    def notices(pieces: Column) -> Column:
+        split = F.transform(F.filter(F.array_distinct(F.array_compact(pieces)), is_passage), _words)
+        admitted = F.filter(split, lambda words: _once(_terms(words), sieve.admits))
+        return F.array_distinct(F.transform(admitted, lambda words: F.array_join(words, " ")))
+
     whole = F.array(F.when(is_license_file, text))
     sections = F.array_append(F.transform(F.split(text, _SECTION_START), passages), whole)
-    return F.when(_has_cue(text), F.transform(sections, lambda each: F.array_distinct(F.filter(each, _has_cue))))
+    return F.when(is_license_file | sieve.has_cue(_once(_words(text), _terms)), F.transform(sections, notices))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once. Spark shares no subexpressions inside array functions."""
+    return F.transform(F.array(value), lambda each: use(each))[0]
+
 
+def _words(text: Column) -> Column:
+    """The words and numbers of a text, in one spelling. Version 2.0 and version 2 are the same."""
+    spelled = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"\.0\b(?<=\d\.0)", "")
+    return F.regexp_extract_all(spelled, F.lit(_TERM), 0)
 
-def _has_cue(text: Column) -> Column:
-    return F.lower(text).rlike(_CUES)
+
+def _terms(words: Column) -> Column:
+    following = F.slice(words, 2, F.array_size(words))
+    pairs = F.transform(following, lambda successor, place: F.concat(words[place], F.lit(" "), successor))
+    return F.concat(words, pairs)
 
 
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """Each `term` of each `text` with its damped frequency `tf`. Version 2.0 and version 2 are the same."""
-    spelled = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    split = texts.select(*keys, F.regexp_extract_all(spelled, F.lit(_TERM), 0).alias("words"))
-    following = F.slice("words", 2, F.array_size("words"))
-    pairs = F.zip_with("words", following, lambda word, successor: F.concat(word, F.lit(" "), successor))
-    terms = split.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    """Each `term` of each row's `words` with its damped frequency `tf`."""
+    terms = texts.select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
-def _template_index(templates: DataFrame) -> tuple[DataFrame, float]:
-    """Each `term` with its `idf` and its `postings` in the templates, and the idf of a term that none of them has."""
-    # A list of licences is short and does not grow with the corpus, so it is not worth a shuffle.
-    listed = templates.select("license", "text").coalesce(1).dropna().distinct()
-    templates = materialize(listed.withColumn("template", F.xxhash64("text"))).coalesce(1)
-    rarest = 1 + log(1 + templates.count())
+def _template_index(templates: DataFrame, rarest: float) -> DataFrame:
+    """Each `term` with its `idf` and its `postings` in the templates. `rarest` is the idf of a term that none has."""
     weighted = (
         _term_frequencies(templates, ["license", "template"])
         .withColumn("idf", rarest - F.ln(1 + F.count("*").over(Window.partitionBy("term"))))
@@ -129,19 +184,35 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, float]:
         .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("license", "template"))))
     )
     postings = F.collect_list(F.struct("license", "template", "norm", "weight")).alias("postings")
-    return materialize(weighted.groupBy("term", "idf").agg(postings)), rarest
-
-
-def _closest_templates(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    return materialize(weighted.groupBy("term", "idf").agg(postings))
+
+
+def _sieve(index: DataFrame, min_similarity: float) -> _Sieve:
+    """Take cues from each template until the rest cannot match it. Long terms go first, being rare in other text."""
+    # Similarities are rounded to six places before they are compared.
+    floor = max(min_similarity - 1e-6, 0)
+    shares = defaultdict(dict)
+    for posting in index.select("term", F.inline("postings")).collect():
+        shares[posting.license, posting.template][posting.term] = (posting.weight / posting.norm) ** 2
+    cues = set()
+    for template in shares.values():
+        rest = 0
+        for term in sorted(template, key=lambda term: (len(term), term)):
+            rest += template[term]
+            if rest >= floor**2:
+                cues.add(term)
+    return _Sieve(floor, sorted(cues), sorted(set().union(*shares.values())))
+
+
+def _closest_templates(scanned: DataFrame, index: DataFrame, rarest: float, min_similarity: float) -> DataFrame:
     """The `license`, `similarity` and `length` of each distinct notice's closest template, and if that `is_clear`."""
-    index, rarest = _template_index(templates)
     distinct = scanned.select("notices_hash", "notices").dropna().dropDuplicates(["notices_hash"])
     sections = distinct.select("notices_hash", F.posexplode("notices").alias("section", "notices"))
     notices = sections.select(*_SECTION, F.posexplode("notices").alias("notice_no", "text"))
     # A notice grows many times over as terms, so adaptive execution must not pack notices by their bytes.
     notices = notices.repartition(shuffle_partitions(scanned.sparkSession), *_NOTICE)
     weighted = (
-        _term_frequencies(notices, _NOTICE)
+        _term_frequencies(notices.withColumn("words", F.split("text", " ")), _NOTICE)
         .join(broadcast_if_small(index), "term", "left")
         .withColumn("own_weight", F.col("tf") * F.coalesce("idf", F.lit(rarest)))
         .withColumn("own_norm", F.sqrt(F.sum(F.col("own_weight") ** 2).over(Window.partitionBy(*_NOTICE))))

@@ -67,6 +67,37 @@ def test_the_first_clear_licence_is_a_files_own_and_the_rest_are_bundled(spark):
     assert found[6] == ("GPL-3.0", [])
 
 
+def test_every_template_finds_itself_as_a_notice_and_as_a_licence_file(spark):
+    cases = [("a", "LICENSE", notice("MIT"), "MIT")]
+    for number, (key, text) in enumerate(builtin_templates()):
+        cases += [
+            ("a", f"{number}.txt", f"{prose(4, 50)}\n\n{text}\n\n{prose(5, 50)}", key),
+            ("a", f"{number}/LICENSE", text, key),
+            ("a", f"{number}/main.py", None, key),
+        ]
+    scanned = scan_licenses(spark.createDataFrame([(None, *case[:3]) for case in cases], FILES))
+    assert bag(scanned, "path", "license") == Counter((path, key) for _, path, _, key in cases)
+
+
+def test_own_templates_need_no_licensing_words(spark):
+    templates = [("Tea", "Buy me a tea"), ("Beer", "Beerware"), ("MIT", "MIT")]
+    rows = [(number, "a", key, f"{prose(6, 50)}\n{text}") for number, (key, text) in enumerate(templates)]
+    own_templates = spark.createDataFrame(templates, "license string, text string")
+    scanned = scan_licenses(spark.createDataFrame(rows, FILES), own_templates, min_similarity=1)
+    assert bag(scanned, "path", "license") == Counter((key, key) for key, _ in templates)
+
+
+def test_a_lone_word_names_a_licence_only_in_a_licence_file(spark):
+    cases = [
+        ("a", "brief.txt", "Wir kommen morgen\nmit.", None),
+        ("a", "main.py", '__version__ = "1.1.0"\n(0, 1)', None),
+        ("a", "photo.txt", "CC0 1.0", "CC0-1.0"),
+        ("b", "LICENSE", "MIT", "MIT"),
+    ]
+    scanned = scan_licenses(spark.createDataFrame([(None, *case[:3]) for case in cases], FILES))
+    assert bag(scanned, "path", "license") == Counter((path, key) for _, path, _, key in cases)
+
+
 def test_similarity_is_the_cosine_of_tfidf_vectors(spark):
     templates = {"Tea": "license to drink tea and more tea", "Cake": "license to eat cake", "Nap": "no license to nap"}
     text = "A license to drink green tea"
