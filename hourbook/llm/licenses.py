@@ -5,6 +5,9 @@ named like LICENSE or COPYING. Notices and templates are sparse TF-IDF vectors o
 is a join on the term. The idf is that of the templates, so what tells licences apart weighs most and a file's licence
 does not depend on the other files. Directories then find their nearest licensed ancestor by an equi-join on paths.
 
+Other words around a grant lower its cosine, so each sentence is scored as well, and so is each template that a text
+quotes word for word. The bare name of a licence is no such quotation: texts also name licences that they are not under.
+
 A passage goes unscored only if the templates' own terms prove that it cannot reach the least similarity. Outside
 licence files, numbers and a lone word are no passage unless they are a whole template: neither "version 1.1" nor the
 German "mit" grants anything.
@@ -19,6 +22,7 @@ the path that sorts first. Every row gets its own result, and an empty table giv
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from math import e, log
@@ -40,7 +44,10 @@ CLEAR_SIMILARITY, CLEAR_LEAD = 0.8, 0.25
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[^/]*|\.(?:md|rst|txt|lesser))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 _SECTION_START = r"\n(?=[^\p{L}\p{N}\n]*+Copyright:? (?:\([cC]\)|©|\d{4})| *+[-=_]{4,}+\r?\n)"
-_PHRASE = r"\p{L}(?:\d|\P{L}++\p{L})"
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+# The full stop in "v. 2.0" ends no sentence.
+_SENTENCE_END = rf"[.!?](?<!\b[vV]\.)\s|{_PARAGRAPH_END}"
+_PHRASE = r"\p{L}(?:\p{L}\d|\P{L}++\p{L})"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 _SECTION = ["notices_hash", "section"]
@@ -130,11 +137,14 @@ def scan_licenses(
 
 def _notices(text: Column, is_license_file: Column, sieve: _Sieve, wordings: list[str]) -> Column:
     """For each section of a text, the words of the distinct passages that could match; null if none can."""
+    quotation = _quotation_pattern(wordings)
 
     def passages(section: Column) -> Column:
         return F.concat(
             F.split(section, r"\n|(?i)(?=all rights reserved)(?<!\p{L})"),
-            F.split(section, r"\n[^\p{L}\p{N}\n]*+\n"),
+            F.split(section, _SENTENCE_END),
+            F.split(section, _PARAGRAPH_END),
+            F.regexp_extract_all(F.array_join(_words(section), " "), F.lit(quotation), 0),
             F.regexp_extract_all(section, F.lit(_COMMENT_BLOCK), 0),
             F.array(F.when(is_license_file, section)),
         )
@@ -152,15 +162,28 @@ def _notices(text: Column, is_license_file: Column, sieve: _Sieve, wordings: lis
     return F.when(is_license_file | sieve.has_cue(_once(_words(text), _terms)), F.transform(sections, notices))
 
 
+def _quotation_pattern(wordings: list[str]) -> str:
+    """Finds templates among words, the longest first. A bare name is part of another template and holds none itself."""
+    padded = {f" {wording} " for wording in wordings if wording}
+    endings = defaultdict(list)
+    for wording in sorted(padded, reverse=True):
+        others = padded - {wording}
+        if any(other in wording for other in others) or not any(wording in other for other in others):
+            first, space, rest = wording.strip().partition(" ")
+            endings[re.escape(first)].append(re.escape(space + rest))
+    choices = "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in endings.items())
+    return f"(?<![^ ])(?:{choices})(?![^ ])"
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once. Spark shares no subexpressions inside array functions."""
     return F.transform(F.array(value), lambda each: use(each))[0]
 
 
 def _words(text: Column) -> Column:
-    """The words and numbers of a text, in one spelling. Version 2.0 and version 2 are the same."""
+    """The words and numbers of a text, in one spelling. Version 2.0, version 2 and v2 are the same."""
     spelled = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"\.0\b(?<=\d\.0)", "")
-    return F.regexp_extract_all(spelled, F.lit(_TERM), 0)
+    return F.regexp_extract_all(F.regexp_replace(spelled, r"v(?<!\p{L}v)\.? ?(?=\d)", "version "), F.lit(_TERM), 0)
 
 
 def _terms(words: Column) -> Column:

@@ -79,6 +79,24 @@ def test_every_template_finds_itself_as_a_notice_and_as_a_licence_file(spark):
     assert bag(scanned, "path", "license") == Counter((path, key) for _, path, _, key in cases)
 
 
+def test_a_grant_is_found_among_other_words(spark):
+    # These headers are made up for the test.
+    headers = {
+        "Copyright (c) 2020 Example Corp. Licensed under the MIT License.": "MIT",
+        "Licensed under the MIT license. See LICENSE file in the project root for full license information.": "MIT",
+        "Licensed under the Apache License, Version 2.0. See License.txt in the project root for license"
+        " information.": "Apache-2.0",
+        "Widgets by Example Corp, released under the\n# MIT licence as the file in the project root explains": "MIT",
+        "Drawn by the staff of Example Corp in 2020. CC BY-NC 4.0. Ask us for prints.": "CC-BY-NC-4.0",
+        "Widgets by Example Corp. Mozilla Public License v. 2.0. Ask us for support.": "MPL-2.0",
+        "The painter took some artistic license with the colour of the harbour.": None,
+        "Our lawyers are still comparing the MIT License with several others.": None,
+    }
+    rows = [(number, "a", f"{number}.py", f"# {header}\n{prose(7, 50)}") for number, header in enumerate(headers)]
+    scanned = scan_licenses(spark.createDataFrame(rows, FILES))
+    assert bag(scanned, "doc_id", "license") == Counter(enumerate(headers.values()))
+
+
 def test_own_templates_need_no_licensing_words(spark):
     templates = [("Tea", "Buy me a tea"), ("Beer", "Beerware"), ("MIT", "MIT")]
     rows = [(number, "a", key, f"{prose(6, 50)}\n{text}") for number, (key, text) in enumerate(templates)]
