@@ -227,5 +227,5 @@ KINDS = (
     ),
 )
 
-# Names are not searched by this pattern, but by the words that each document introduces as names.
+# Names are not searched by this pattern, but by the words that are known to be names in each document.
 NAME = Kind("name", r"\p{Lu}", NAME_WORD, lambda name, dice: invent_name(name, dice.gender, dice.seed, dice.attempt))

@@ -71,9 +71,11 @@ _GIVEN = f"(?:{'|'.join(_GIVEN_NAMES)})"
 
 NAME_WORD = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 
-_NAME_PART = rf"(?:\p{{Lu}}\. ){{0,3}}(?:{_PARTICLE} )?(?!{_TITLE} ){NAME_WORD}(?!\p{{L}})"
+_NAME_PART = rf"(?:\p{{Lu}}\. )*+(?:{_PARTICLE} )?(?!{_TITLE} ){NAME_WORD}(?!\p{{L}})"
 _LEAD = rf"(?:(?:{_TITLE} |{_GIVEN} ){{1,4}}|{_INTRODUCTION})"
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}})(?<!\p{{L}}){_LEAD}{_NAME_PART}(?: (?!{_GIVEN} \p{{Lu}}){_NAME_PART})?"
+_PERSON = rf"(?=\p{{Lu}}\p{{Ll}})(?<!\p{{L}}){_LEAD}{_NAME_PART}(?: (?!{_GIVEN} \p{{Lu}}){_NAME_PART})*+"
+# The pair is captured ahead, so that pairs can overlap.
+_NEIGHBOURS = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?=({NAME_WORD} {_NAME_PART}))"
 
 _FIRST_NAME = rf"(?:{_TITLE} )*+({NAME_WORD}) "
 _SEEMS_FEMALE = rf"(?=(?:{_NEUTRAL_TITLE} )*+(?:{_FEMALE_TITLE}|\p{{L}}+[aаяαη]) )"
@@ -90,6 +92,22 @@ def name_words(people: Column) -> Column:
     return F.filter(words, lambda word: word.rlike(f"^(?!{_TITLE}$){NAME_WORD}$"))
 
 
+def name_pairs(person: Column) -> Column:
+    """The pairs of names by which a person is known in any text: each two neighbours, and the first with any other."""
+    words = name_words(F.array(person))
+    later = F.slice(words, 2, F.array_size(words))
+    neighbours = F.zip_with(words, later, lambda word, successor: F.concat(word, F.lit(" "), successor))
+    firsts = F.array_repeat(F.get(words, 0), F.array_size(later))
+    shortened = F.zip_with(firsts, later, lambda first, other: F.concat(first, F.lit(" "), other))
+    return F.array_compact(F.array_union(neighbours, shortened))
+
+
+def capitalised_pairs(text: Column) -> Column:
+    """Each two neighbouring words of a text that could be names, without the initials and particles between them."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(_NEIGHBOURS), 1))
+    return F.transform(found, lambda pair: F.regexp_replace(pair, " .* ", " "))
+
+
 def first_name_genders(people: Column) -> Column:
     """A map from the first names of `people` to the gender that a title, or else the name's ending, suggests."""
 

@@ -4,6 +4,8 @@ Every distinct entity of the corpus (see `entities`) draws a surrogate from a ke
 it equals any real entity of the corpus or another entity's surrogate, and the refused draw again. So different
 entities stay different, and all mentions of one entity, in any document and format, get the same surrogate. Given
 names and surnames are entities of their own: once a text has introduced a person, either name alone is replaced alike.
+The same holds in every other text that has two of that person's names together. A single name in a text that does
+neither stays, because many names are also ordinary words.
 
 Odd input: a null text stays null, and a text without personal data is unchanged. Every row gets its own result, and
 repeated rows the same one. When two entities draw the same value, the lesser keeps it. An empty table gives an empty
@@ -20,7 +22,14 @@ from pyspark.sql import functions as F
 
 from hourbook.llm.corpus import DOCUMENT, attach, document_key
 from hourbook.llm.entities import KINDS, NAME, Dice, Kind, interleave
-from hourbook.llm.person_names import GENDERS, find_people, first_name_genders, name_words
+from hourbook.llm.person_names import (
+    GENDERS,
+    capitalised_pairs,
+    find_people,
+    first_name_genders,
+    name_pairs,
+    name_words,
+)
 from hourbook.scale.bounds import broadcast_if_small
 from hourbook.scale.checkpoints import materialize
 from hourbook.sources.tables import empty_frame
@@ -38,9 +47,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     The value is null where a mention looks like its kind but fails the checksum. A first name has a `gender`.
     """
     people, mention = F.col("people"), F.col("mention")
-    texts = docs.select(*document_key(), "text", find_people(F.col("text")).alias("people"))
+    known = (F.coalesce(column, F.array()).alias(column) for column in ("people", "pairs"))
+    texts = attach(docs.select("doc_id", "text"), _people_by_document(docs)).select(*DOCUMENT, "row.text", *known)
     found = F.transform(
-        F.regexp_extract_all("text", _mention_pattern(people), 0),
+        F.regexp_extract_all("text", _mention_pattern(name_words(F.concat(people, "pairs"))), 0),
         lambda each: F.struct(each.alias("mention"), F.try_element_at("genders", each).alias("gender")),
     )
     mentions = (
@@ -95,6 +105,7 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
         "position",
         F.when(is_real, rendered).otherwise(F.col("mention")).alias("replacement"),
         F.when(is_real, F.col("kind")).alias("kind"),
+        F.when(F.col("kind") == NAME.name, F.col("mention")).alias("name"),
     )
     edits = (
         mentions.join(broadcast_if_small(surrogates), _ENTITY, "left")
@@ -104,7 +115,8 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     )
 
     text = F.col("row.text")
-    edited = interleave(F.split(text, _mention_pattern(find_people(text))), F.col("edits.replacement"))
+    names = F.array_distinct(F.array_compact("edits.name"))
+    edited = interleave(F.split(text, _mention_pattern(names)), F.col("edits.replacement"))
     kinds = F.coalesce(F.array_compact("edits.kind"), F.array())
     return attach(docs, edits).select(
         "doc_id",
@@ -114,16 +126,27 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     )
 
 
+def _people_by_document(docs: DataFrame) -> DataFrame:
+    """The `people` that a document introduces, and the `pairs` of names in it of people that any document does."""
+    texts = docs.select(*document_key(), "text")
+    introduced = materialize(texts.select(*DOCUMENT, F.explode(find_people(F.col("text"))).alias("person")))
+    known = materialize(introduced.select(F.explode(name_pairs(F.col("person"))).alias("pair")).distinct())
+    candidates = texts.select(*DOCUMENT, F.explode(capitalised_pairs(F.col("text"))).alias("pair"))
+    recognised = candidates.join(broadcast_if_small(known), "pair", "left_semi")
+    by_document = introduced.unionByName(recognised, allowMissingColumns=True).groupBy(*DOCUMENT)
+    return by_document.agg(F.collect_set("person").alias("people"), F.collect_set("pair").alias("pairs"))
+
+
 def _commonest_gender() -> Column:
     votes = (F.struct(F.count_if(F.col("gender") == each).alias("n"), F.lit(each).alias("gender")) for each in GENDERS)
     return F.when(F.count("gender") > 0, F.greatest(*votes)["gender"])
 
 
-def _mention_pattern(people: Column) -> Column:
-    """One expression for all mentions in a text: the fixed kinds, and the names of the `people` that it introduces."""
+def _mention_pattern(words: Column) -> Column:
+    """One expression for all mentions in a text: the fixed kinds, and the `words` that are names in it."""
     fixed = "|".join(f"(?=[{kind.first}])(?:{kind.pattern})" for kind in KINDS)
     # In falling order, a double name comes before its first half. The last choice never matches.
-    names = F.array_join(F.array_append(F.sort_array(name_words(people), asc=False), "(?!)"), "|")
+    names = F.array_join(F.array_append(F.sort_array(words, asc=False), "(?!)"), "|")
     return F.concat(F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{fixed}|(?={NAME.first})(?:"), names, F.lit(r"))(?![\p{L}\p{N}])"))
 
 
