@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
 
 def largest_shuffle_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """The most shuffled bytes that any one task of `work` reads."""
+    return max((task.shuffleReadMetrics().localBytesRead() for task in _task_metrics(spark, work)), default=0)
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that all tasks of `work` write to shuffles."""
+    return sum(task.shuffleWriteMetrics().bytesWritten() for task in _task_metrics(spark, work))
+
+
+def _task_metrics(spark: SparkSession, work: Callable[[], object]) -> Iterator:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -17,10 +26,9 @@ def largest_shuffle_read(spark: SparkSession, work: Callable[[], object]) -> int
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, largest = context.statusTracker(), context._jsc.sc().statusStore(), 0
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         tasks = store.taskList(stage, 0, 10_000)
         for index in range(tasks.size()):
             if (metrics := tasks.apply(index).taskMetrics()).isDefined():
-                largest = max(largest, metrics.get().shuffleReadMetrics().localBytesRead())
-    return largest
+                yield metrics.get()
