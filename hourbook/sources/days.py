@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.times import parse_instant, utc_date
 from hourbook.scale.bounds import broadcast_if_small
 from hourbook.scale.checkpoints import materialize
+from hourbook.scale.keyed import drop_repeats, split_by_keys
 from hourbook.sources.tables import Table, conform, empty_frame
 
 # The name of the day that holds the rows without a readable time.
@@ -65,10 +66,11 @@ class DayTable:
         """Store, once each, those of `rows` whose key is new."""
         rows = conform(rows, self.schema)
         if not self.index.is_written():
-            self._replace_days([], rows.dropDuplicates(self.keys))
+            self._replace_days([], drop_repeats(rows, self.keys))
             return
         new_keys = materialize(rows.select(*self.keys).subtract(self.read().select(*self.keys)))
-        new_rows = rows.join(broadcast_if_small(new_keys), self.keys, "left_semi").dropDuplicates(self.keys)
+        candidates, _ = split_by_keys(rows, new_keys)
+        new_rows = candidates.join(broadcast_if_small(new_keys), self.keys, "left_semi").dropDuplicates(self.keys)
         self._apply(materialize(new_rows), set())
 
     def update(self, keys: DataFrame, changes: Callable[[DataFrame], DataFrame]) -> None:
@@ -76,9 +78,15 @@ class DayTable:
 
         Finding the rows scans only the key and time columns. Just the days that a row enters or leaves are rewritten.
         """
-        wanted = broadcast_if_small(materialize(keys.select(*self.keys).distinct()))
-        located = materialize(self.read().join(wanted, self.keys, "left_semi").select(*self.keys, self._day()))
-        stored = self._named(_day_names(located)).join(wanted, self.keys, "left_semi")
+        wanted = materialize(keys.select(*self.keys).distinct())
+        listed = broadcast_if_small(wanted)
+
+        def pick(rows: DataFrame) -> DataFrame:
+            candidates, _ = split_by_keys(rows, wanted)
+            return candidates.join(listed, self.keys, "left_semi")
+
+        located = materialize(pick(self.read()).select(*self.keys, self._day()))
+        stored = pick(self._named(_day_names(located)))
         changed = materialize(conform(changes(stored), self.schema))
         self._apply(changed, _day_names(located.join(changed, self.keys, "left_semi")))
 
@@ -92,7 +100,9 @@ class DayTable:
     def _apply(self, changed: DataFrame, days_left: set[str]) -> None:
         days = days_left | _day_names(changed.select(self._day()))
         if days:
-            unchanged = self._named(days).join(broadcast_if_small(changed.select(*self.keys)), self.keys, "left_anti")
+            keys = changed.select(*self.keys)
+            candidates, others = split_by_keys(self._named(days), keys)
+            unchanged = others.unionByName(candidates.join(broadcast_if_small(keys), self.keys, "left_anti"))
             self._replace_days(days, unchanged.unionByName(changed))
 
     def _replace_days(self, days: Collection[str], rows: DataFrame) -> None:
