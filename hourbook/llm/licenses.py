@@ -28,9 +28,11 @@ from collections.abc import Callable
 from math import e, log
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourbook.llm.batches import column_function
 from hourbook.llm.license_templates import ALL_RIGHTS_RESERVED, builtin_templates
 from hourbook.scale.bounds import broadcast_if_small, shuffle_partitions
 from hourbook.scale.checkpoints import materialize
@@ -56,11 +58,31 @@ _FOLDER = ["repo", "folder"]
 
 
 class _Sieve(NamedTuple):
-    """Two conditions that every passage meets whose cosine with some template is at least `floor`."""
+    """Conditions that every passage meets whose cosine with some template is at least `floor`.
+
+    `shares` has, for each term of the `vocabulary`, the templates that hold it and its part of their squared norms.
+    """
 
     floor: float
     cues: list[str]
     vocabulary: list[str]
+    shares: dict[str, np.ndarray]
+
+    def known_terms(self, text: Column) -> Column:
+        """The distinct terms of a text that are in the `vocabulary`."""
+        return F.array_distinct(F.filter(_once(_words(text), _terms), lambda term: term.isin(self.vocabulary)))
+
+    def covers_template(self, known_terms: Column) -> Column:
+        """Whether the terms make up `floor` of some template's norm. If a text's do not, none of its passages' do."""
+        shares, needed = self.shares, self.floor**2
+
+        def covers(known: list[str] | None) -> bool:
+            if not known:
+                return False
+            templates, parts = np.concatenate([shares[term] for term in known]).T
+            return bool(np.bincount(templates.astype(int), parts).max() >= needed)
+
+        return column_function(covers, "boolean")(known_terms)
 
     def has_cue(self, terms: Column) -> Column:
         """The terms of a template that are not `cues` make up less than `floor` of its norm."""
@@ -102,6 +124,8 @@ def scan_licenses(
 
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     steps = F.filter(F.split(F.coalesce("path", F.lit("")), "/"), lambda step: ~step.isin("", "."))
+    # The generator keeps nested array functions out of a Python function's argument, where Spark fails on them.
+    files = files.withColumn("known_terms", F.explode_outer(F.array(sieve.known_terms(F.col("text")))))
     scanned = materialize(
         files.select(
             "doc_id",
@@ -109,7 +133,7 @@ def scan_licenses(
             "path",
             F.slice(steps, 1, F.greatest(F.array_size(steps) - 1, F.lit(0))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            _notices(F.col("text"), is_license_file, sieve, wordings).alias("notices"),
+            _notices(F.col("text"), F.col("known_terms"), is_license_file, sieve, wordings).alias("notices"),
         ).withColumn("notices_hash", F.sha2(F.to_json("notices"), 256))
     )
 
@@ -135,7 +159,7 @@ def scan_licenses(
     )
 
 
-def _notices(text: Column, is_license_file: Column, sieve: _Sieve, wordings: list[str]) -> Column:
+def _notices(text: Column, known_terms: Column, is_license_file: Column, sieve: _Sieve, wordings: list[str]) -> Column:
     """For each section of a text, the words of the distinct passages that could match; null if none can."""
     quotation = _quotation_pattern(wordings)
 
@@ -159,7 +183,7 @@ def _notices(text: Column, is_license_file: Column, sieve: _Sieve, wordings: lis
 
     whole = F.array(F.when(is_license_file, text))
     sections = F.array_append(F.transform(F.split(text, _SECTION_START), passages), whole)
-    return F.when(is_license_file | sieve.has_cue(_once(_words(text), _terms)), F.transform(sections, notices))
+    return F.when(is_license_file | sieve.covers_template(known_terms), F.transform(sections, notices))
 
 
 def _quotation_pattern(wordings: list[str]) -> str:
@@ -217,14 +241,15 @@ def _sieve(index: DataFrame, min_similarity: float) -> _Sieve:
     shares = defaultdict(dict)
     for posting in index.select("term", F.inline("postings")).collect():
         shares[posting.license, posting.template][posting.term] = (posting.weight / posting.norm) ** 2
-    cues = set()
-    for template in shares.values():
+    cues, by_term = set(), defaultdict(list)
+    for number, template in enumerate(shares.values()):
         rest = 0
         for term in sorted(template, key=lambda term: (len(term), term)):
+            by_term[term].append((number, template[term]))
             rest += template[term]
             if rest >= floor**2:
                 cues.add(term)
-    return _Sieve(floor, sorted(cues), sorted(set().union(*shares.values())))
+    return _Sieve(floor, sorted(cues), sorted(by_term), {term: np.array(parts) for term, parts in by_term.items()})
 
 
 def _closest_templates(scanned: DataFrame, index: DataFrame, rarest: float, min_similarity: float) -> DataFrame:

@@ -7,6 +7,7 @@ from math import hypot, log
 
 import pytest
 
+from hourbook.llm import licenses
 from hourbook.llm.license_templates import ALL_RIGHTS_RESERVED, builtin_templates
 from hourbook.llm.licenses import UNKNOWN, scan_licenses
 from tests.llm.support import ODD_TEXTS, bag, prose, with_clashes
@@ -138,3 +139,11 @@ def test_similarity_is_the_cosine_of_tfidf_vectors(spark):
 
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licenses(spark.createDataFrame([], FILES)).count() == 0
+
+
+def test_a_text_that_covers_no_template_is_not_cut_into_passages(spark, monkeypatch):
+    scans, closest = [], licenses._closest_templates
+    monkeypatch.setattr(licenses, "_closest_templates", lambda *given: scans.append(given[0]) or closest(*given))
+    texts = ["The software is distributed in the morning.", "Licensed under the MIT License."]
+    scan_licenses(spark.createDataFrame([(no, "a", "notes.txt", text) for no, text in enumerate(texts)], FILES))
+    assert [row.doc_id for row in scans[0].dropna(subset="notices").collect()] == [1]
