@@ -24,7 +24,7 @@ def per_owner_classifiers(train: DataFrame, test: DataFrame, owner_models: Table
     A small owner is one shard, and a large one is spread over as many as it needs.
     """
     data = TrainingData.of(train, "owner_id")
-    owner_models.replace(data.fit().to_stored())
+    owner_models.replace(data.fit_once().to_stored())
     models = LinearModels.from_stored(owner_models.read(), "owner_id")
     sizes = data.sizes.select(
         "owner_id", F.col("example_count").alias("train_count"), F.array_size("model_labels").alias("label_count")
@@ -41,7 +41,7 @@ def compare_feature_blocks(train: DataFrame, test: DataFrame) -> DataFrame:
         block = F.when(feature == TERM, "text").otherwise("categories")
         return (feature == BIAS) | F.col("variant").isin(block, "both")
 
-    models = TrainingData.of(train.withColumn("variant", variants), "variant", use_feature=in_variant).fit()
+    models = TrainingData.of(train.withColumn("variant", variants), "variant", use_feature=in_variant).fit_once()
     widths = models.weights.groupBy("variant").agg(F.count_if(F.col("feature") != BIAS).alias("input_count"))
     predicted = models.predict(test.withColumn("variant", variants), [*EXAMPLE_KEY, "label"])
     # One row per variant.
@@ -59,7 +59,7 @@ def walk_forward(
     examples, run_array = materialize(examples), F.lit(sorted(runs))
     run_no = F.array_position(run_array, F.col("run_at"))
     data = TrainingData.of(with_training_runs(examples, runs).withColumn("run_no", run_no), "run_no")
-    models = data.fit()
+    models = data.fit_once()
     train_counts = dict(collect_bounded(data.sizes.select("run_no", "example_count"), len(runs), "runs"))
     trained = {run_at: models.only(number) for number, run_at in enumerate(sorted(runs), 1) if number in train_counts}
     if trained:

@@ -26,3 +26,11 @@ def test_releasing_a_derived_frame_leaves_its_source(spark):
     assert len(stored.collect()) == 100
     release(stored)
     assert files.size() == 0
+
+
+def test_overlapping_windows_leave_only_their_weights_on_disk(spark):
+    rows, files = examples(spark, 200, 200, 4_096).selectExpr("*", "explode(array(1, 2)) AS run_no"), NewFiles(spark)
+    data = TrainingData.of(rows, "run_no", features=FEATURES, shard_rows=100)
+    models = data.fit_once()
+    assert files.size() < 1.3 * 2 * 200 * 4_096
+    assert (models.weights.count(), data.sizes.count()) == (2 * 207, 2)
