@@ -1,5 +1,7 @@
+import pyarrow as pa
 import pytest
 
+from hourbook.learning.shard_solver import each_shard
 from hourbook.learning.svm import ConvergenceWarning, TrainingData
 from tests.support.tasks import shuffled_bytes
 from tests.traffic.support import FEATURES, examples
@@ -13,3 +15,17 @@ def test_models_of_one_shard_iterate_inside_their_task(spark):
             return shuffled_bytes(spark, lambda: data.fit(tolerance=-1, max_iterations=iterations))
 
     assert moved(4) == moved(1)
+
+
+def test_small_models_are_fitted_where_they_were_packed(spark):
+    data = TrainingData.of(examples(spark, 400, 400, 4_096), "owner_id", features=FEATURES)
+    assert shuffled_bytes(spark, data.fit) < 400 * 4_096 / 100
+
+
+def test_shards_stay_whole_across_batches_and_answer_together():
+    def count(shard):
+        return shard.slice(0, 1).append_column("size", pa.array([len(shard)]))
+
+    batches = pa.table({"key": [None, None, None, 1, 2, 2, 2, 2, 2, 3]}).to_batches(2)
+    (answer,) = each_shard(iter(batches), ["key"], count)
+    assert answer.to_pydict() == {"key": [None, 1, 2, 3], "size": [3, 1, 5, 1]}
