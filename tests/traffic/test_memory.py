@@ -2,7 +2,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from hourbook.learning.shard_solver import Settings, Step, fit_shard, pack_shard
+from hourbook.learning.shard_solver import Settings, Step, compact_cells, fit_shard, pack_shard
 
 
 def test_a_shard_takes_few_bytes_per_cell_to_store_and_to_fit():
@@ -20,3 +20,12 @@ def test_a_shard_takes_few_bytes_per_cell_to_store_and_to_fit():
     finally:
         tracemalloc.stop()
     assert len(weights) == 2 * terms and peak < 40 * size * terms
+
+
+def test_waiting_rows_hold_each_token_once_and_pack_alike():
+    cells = [{"feature": "term", "token": f"{no:0100}" if no else None, "count": 1 + no % 3} for no in range(60)]
+    rows = [{"shuffled": -no, "kept": no, "cells": cells[no // 20 :][:10]} for no in range(1_000)]
+    table = pa.Table.from_pylist(rows)
+    compact = pa.Table.from_batches(compact_cells(pa.RecordBatch.from_pylist(rows[no:][:500])) for no in (0, 500))
+    assert compact.get_total_buffer_size() < table.nbytes / 5
+    assert pack_shard(compact, [], pa.int32()) == pack_shard(table, [], pa.int32())
